@@ -1,0 +1,80 @@
+"""Grouped aggregates.
+
+The helpers return aggregate *expressions* so that one table's features can be
+fused into a single ``groupBy().agg()`` (one scan, one shuffle, map-side
+partial aggregation).  NULL group keys are kept as their own group; callers
+that must drop them filter first.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loanlens.functions.expressions import qcol, safe_ratio
+
+
+def group_count(df: DataFrame, keys: list[str], c: str, name: str | None = None) -> DataFrame:
+    """Non-missing values of ``c`` per group."""
+    return df.groupBy(*keys).agg(F.count(qcol(c)).alias(name or f"{c}_COUNT"))
+
+
+def group_count_distinct(df: DataFrame, keys: list[str], c: str, name: str | None = None) -> DataFrame:
+    """Exact number of distinct non-missing values of ``c`` per group."""
+    return df.groupBy(*keys).agg(F.count_distinct(qcol(c)).alias(name or f"{c}_DISTINCT"))
+
+
+def group_sum(df: DataFrame, keys: list[str], c: str, name: str | None = None) -> DataFrame:
+    """Sum per group; a group whose values are all missing sums to 0."""
+    return df.groupBy(*keys).agg(F.coalesce(F.sum(qcol(c)), F.lit(0)).alias(name or f"{c}_SUM"))
+
+
+def group_mean(df: DataFrame, keys: list[str], cols: Iterable[str], suffix: str = "_MEAN") -> DataFrame:
+    """Mean of each column per group, skipping missing values."""
+    return df.groupBy(*keys).agg(*[F.avg(qcol(c)).alias(c + suffix) for c in cols])
+
+
+def group_max(df: DataFrame, keys: list[str], c: str, name: str | None = None) -> DataFrame:
+    """Maximum per group, skipping missing values."""
+    return df.groupBy(*keys).agg(F.max(qcol(c)).alias(name or f"{c}_MAX"))
+
+
+def two_level_agg(df: DataFrame, outer: list[str], inner: list[str], inner_aggs: Mapping[str, Column],
+                  outer_aggs: Mapping[str, Column]) -> DataFrame:
+    """Aggregate per (outer, inner) group, then aggregate those results per outer group.
+
+    Both levels combine map-side before their shuffle, so a hot outer key is
+    reduced to one partial row per task before it is moved.
+    """
+    first = df.groupBy(*outer, *inner).agg(*[a.alias(n) for n, a in inner_aggs.items()])
+    return first.groupBy(*outer).agg(*[a.alias(n) for n, a in outer_aggs.items()])
+
+
+def conditional_count(pred: Column) -> Column:
+    """Rows where ``pred`` is true (NULL counts as false)."""
+    return F.count_if(F.coalesce(pred, F.lit(False)))
+
+
+def conditional_share(pred: Column, scale: float = 100.0) -> Column:
+    """``scale`` times the share of rows where ``pred`` is true, over all rows."""
+    return F.lit(scale) * conditional_count(pred) / F.count(F.lit(1))
+
+
+def ratio_of_sums(num: str | Column, den: str | Column, scale: float = 1.0, absolute: bool = False,
+                  default: float | None = 0.0) -> Column:
+    """``scale * sum(num) / sum(den)`` with missing values summed as 0."""
+    n = qcol(num) if isinstance(num, str) else num
+    d = qcol(den) if isinstance(den, str) else den
+    return safe_ratio(F.coalesce(F.sum(n), F.lit(0.0)), F.coalesce(F.sum(d), F.lit(0.0)), scale,
+                      absolute, default)
+
+
+def category_shares(c: str, values: Iterable[str], name: str = "{c}_{v}_MEAN") -> list[Column]:
+    """Share of the group's rows equal to each value; missing stays in the denominator."""
+    out = []
+    for v in values:
+        label = name.format(c=c, v=v.replace(" ", "_"))
+        out.append(F.avg(F.when(qcol(c).eqNullSafe(F.lit(v)), 1.0).otherwise(0.0)).alias(label))
+    return out
