@@ -90,3 +90,14 @@ def approx_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10000) ->
         return {}
     row = df.agg(*[F.percentile_approx(qcol(c).cast("double"), 0.5, accuracy).alias(c) for c in cols]).first()
     return {c: row[c] for c in cols}
+
+
+def melt(df: DataFrame, ids: list[str], pairs: list[tuple[str, "F.Column"]], name: str = "FEATURE",
+         value: str = "VALUE") -> DataFrame:
+    """One row per id row and (name, expression) pair.
+
+    Names are carried as data, so they may hold any text (spaces, dots, names
+    that differ only by case) without clashing as column names.
+    """
+    packed = F.array(*[F.struct(F.lit(n).alias(name), e.alias(value)) for n, e in pairs])
+    return df.select(*[qcol(i) for i in ids], F.inline(packed))

@@ -1,0 +1,61 @@
+"""Group-state function for the point-of-sale snapshot stream.
+
+This module runs inside Python workers.  It is pickled by value, so executors
+need only pandas, not this package.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+
+POS_COLUMNS = ("SK_ID_PREV", "SK_ID_CURR", "MONTHS_BALANCE", "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE",
+               "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF")
+POS_ROW_SCHEMA = ("SK_ID_PREV long, SK_ID_CURR long, MONTHS_BALANCE long, CNT_INSTALMENT double, "
+                  "CNT_INSTALMENT_FUTURE double, NAME_CONTRACT_STATUS string, SK_DPD long, SK_DPD_DEF long")
+
+_POS_LONGS = ("SK_ID_PREV", "SK_ID_CURR", "MONTHS_BALANCE", "SK_DPD", "SK_DPD_DEF")
+_POS_DOUBLES = ("CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE")
+
+
+def _pos_frame(records: list) -> pd.DataFrame:
+    df = pd.DataFrame(records, columns=list(POS_COLUMNS))
+    for c in _POS_LONGS:
+        df[c] = pd.array(df[c].tolist(), dtype="Int64")
+    for c in _POS_DOUBLES:
+        df[c] = pd.to_numeric(df[c], errors="coerce").astype("float64")
+    return df
+
+
+def _records(df: pd.DataFrame) -> list:
+    return [[None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in row]
+            for row in df[list(POS_COLUMNS)].astype(object).itertuples(index=False, name=None)]
+
+
+def newest_month_rows(key, batches, state):
+    """Group-state function: keep only a loan's rows at its newest month (ties and repeats kept).
+
+    The state holds the newest month and its rows as JSON text; Python's JSON
+    writer keeps every double exactly.
+    """
+    new = pd.concat(list(batches), ignore_index=True)
+    new = new[new["MONTHS_BALANCE"].notna()]
+    if new.empty:
+        return
+    top = int(new["MONTHS_BALANCE"].max())
+    rows = _records(new[new["MONTHS_BALANCE"] == top])
+    if state.exists:
+        old_top, old_rows = state.get
+        if top < old_top:
+            return
+        if top == old_top:
+            rows = json.loads(old_rows) + rows
+    state.update((top, json.dumps(rows)))
+    yield _pos_frame(rows)
+
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
