@@ -8,43 +8,68 @@ the buckets below it, so no task ever sorts the whole table.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _score_counts(scored: DataFrame, score: str, label: str) -> DataFrame:
+def _score_counts(scored: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
     rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    return rows.groupBy(F.col(score).cast("double").alias("s")).agg(
+    return rows.groupBy(*by, F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
 
 
-def _auc_from_counts(counts: DataFrame, buckets: int) -> DataFrame:
+def _group_key(by: list[str]):
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by]) if by else F.lit("")
+
+
+def _auc_from_counts(counts: DataFrame, buckets: int, by: list[str]) -> DataFrame:
+    """Exact AUC per group from (group, score, positives, negatives) rows.
+
+    Distinct scores are cut into ``buckets`` ranges at approximate quantiles
+    (per group); a window within each range supplies the negatives below a
+    score, and the totals of lower ranges (a table of at most groups x
+    buckets numbers) supply the rest.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = counts.agg(F.percentile_approx("s", probs, 10000).alias("q")).first()["q"] or []
-    splits = [float("-inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="s", outputCol="b").transform(counts)
-    totals = bucketed.groupBy("b").agg(F.sum("neg").alias("nb")).collect()
-    offsets, running = {}, 0
-    for r in sorted(totals, key=lambda r: r["b"]):
-        offsets[float(r["b"])] = running
-        running += int(r["nb"])
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]) if offsets \
-        else F.create_map(F.lit(0.0), F.lit(0))
-    w = Window.partitionBy("b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.coalesce(offset_map[F.col("b")], F.lit(0))
-    contrib = bucketed.select("pos", "neg", (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("c"))
-    total = contrib.agg(F.sum("pos").cast("long").alias("N_POS"), F.sum("neg").cast("long").alias("N_NEG"),
-                        F.sum("c").alias("c"))
+    keyed = counts.withColumn("_g", _group_key(by))
+    cuts = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, 10000).alias("_cuts"))
+    # One row per group: bounded by the number of groups, so broadcasting it is safe.
+    bucketed = keyed.join(F.broadcast(cuts), "_g").withColumn(
+        "b", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col("s"))))
+    totals = bucketed.groupBy("_g", "b").agg(F.sum("neg").alias("nb")).collect()
+    offsets: dict[str, int] = {}
+    running: dict[str, int] = {}
+    for r in sorted(totals, key=lambda r: (r["_g"], r["b"])):
+        key = f"{r['_g']}\u0002{r['b']}"
+        offsets[key] = running.get(r["_g"], 0)
+        running[r["_g"]] = running.get(r["_g"], 0) + int(r["nb"])
+    pairs = [x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))] or [F.lit(""), F.lit(0)]
+    offset_of = F.create_map(*pairs)[F.concat_ws("\u0002", F.col("_g"), F.col("b").cast("string"))]
+    w = Window.partitionBy("_g", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.coalesce(offset_of, F.lit(0))
+    contrib = bucketed.select(*by, "pos", "neg", (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("c"))
+    total = contrib.groupBy(*by).agg(F.sum("pos").cast("long").alias("N_POS"),
+                                     F.sum("neg").cast("long").alias("N_NEG"), F.sum("c").alias("c"))
     return total.select(
+        *by,
         F.when((F.col("N_POS") > 0) & (F.col("N_NEG") > 0),
                F.col("c") / (F.col("N_POS").cast("double") * F.col("N_NEG"))).alias("AUC"),
-        F.coalesce(F.col("N_POS"), F.lit(0)).alias("N_POS"), F.coalesce(F.col("N_NEG"), F.lit(0)).alias("N_NEG"))
+        "N_POS", "N_NEG")
+
 
+def roc_auc(scored: DataFrame, score: str, label: str, by: list[str] | None = None,
+            buckets: int = 64) -> DataFrame:
+    """(by..., AUC, N_POS, N_NEG): exact area under the ROC curve, ties counting one half.
 
-def roc_auc(scored: DataFrame, score: str, label: str, buckets: int = 64) -> DataFrame:
-    """One row (AUC, N_POS, N_NEG): exact area under the ROC curve, ties counting one half."""
-    return _auc_from_counts(_score_counts(scored, score, label), buckets)
+    Without ``by`` the result is one row, also for an empty input (AUC NULL).
+    """
+    by = list(by or [])
+    result = _auc_from_counts(_score_counts(scored, score, label, by), buckets, by)
+    if by:
+        return result
+    empty = scored.sparkSession.createDataFrame([(None, 0, 0)], "AUC double, N_POS long, N_NEG long")
+    return result.unionByName(empty).groupBy().agg(F.max("AUC").alias("AUC"), F.max("N_POS").alias("N_POS"),
+                                                   F.max("N_NEG").alias("N_NEG"))
 
 
 def roc_auc_value(scored: DataFrame, score: str, label: str) -> float | None:

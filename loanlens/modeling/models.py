@@ -29,7 +29,7 @@ def train_boosted_trees(rows: DataFrame, seed: int, rounds: int = 100, step: flo
     """Gradient-boosted trees on log loss.  Depth 5 caps a tree at 32 leaves (about the intended 23)."""
     gbt = GBTClassifier(featuresCol="vec", labelCol="label", maxIter=rounds, stepSize=step, maxDepth=depth,
                         minInstancesPerNode=min_rows_per_leaf, lossType="logistic", seed=seed,
-                        checkpointInterval=10, cacheNodeIds=True)
+                        checkpointInterval=10, cacheNodeIds=False)
     return gbt.fit(rows)
 
 

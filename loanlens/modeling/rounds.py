@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.modeling.evaluation import roc_auc_value, stop_round
+from loanlens.modeling.evaluation import roc_auc, stop_round
 from loanlens.modeling.models import NETWORK_HIDDEN, class_probability, train_network
 from loanlens.modeling.sampling import class_counts, hard_examples, undersample
 
@@ -31,7 +31,7 @@ class RoundsResult:
 
 def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows: DataFrame, seed: int, width: int,
                         work_dir: str, hidden: tuple[int, ...] = NETWORK_HIDDEN, max_rounds: int = 100,
-                        iterations: int = 20, patience: int = 4, key: str = "SK_ID_CURR", label: str = "TARGET",
+                        iterations: int = 10, patience: int = 4, key: str = "SK_ID_CURR", label: str = "TARGET",
                         prior_history: list[tuple] | None = None, initial_weights=None,
                         hard_path: str | None = None) -> RoundsResult:
     """Train until the early-stopping rule fires or ``max_rounds`` rounds have run.
@@ -44,7 +44,6 @@ def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows:
     metrics = [h[2] for h in history]
     counts = class_counts(fit_rows, label)
     hard_keys = spark.read.parquet(hard_path) if hard_path else None
-    prev_hard = history[-1][4] if history else 0
     weights, model = initial_weights, None
     first = history[-1][0] + 1 if history else 0
     for r in range(first, first + max_rounds):
@@ -53,16 +52,18 @@ def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows:
         model = train_network(rows, seed, width, hidden, iterations, weights)
         weights = model.weights
         scored = class_probability(model, rows, [key, label])
-        train_auc = roc_auc_value(scored, "PROBABILITY", label)
         hard_path = f"{work_dir}/hard/round={r}"
         hard_examples(scored, "PROBABILITY", label).select(key).distinct().write.mode("overwrite").parquet(hard_path)
         hard_keys = spark.read.parquet(hard_path)
         hard_count = hard_keys.count()
-        holdout_auc = roc_auc_value(class_probability(model, holdout_rows, [key, label]), "PROBABILITY", label)
-        sample_rows = sample.count() + prev_hard
+        both = (scored.withColumn("_part", F.lit("train"))
+                .unionByName(class_probability(model, holdout_rows, [key, label]).withColumn("_part", F.lit("holdout"))))
+        aucs = {a["_part"]: a for a in roc_auc(both, "PROBABILITY", label, by=["_part"]).collect()}
+        train_auc = aucs["train"]["AUC"] if "train" in aucs else None
+        holdout_auc = aucs["holdout"]["AUC"] if "holdout" in aucs else None
+        sample_rows = (aucs["train"]["N_POS"] + aucs["train"]["N_NEG"]) if "train" in aucs else 0
         history.append((r, train_auc, holdout_auc, sample_rows, hard_count))
         metrics.append(holdout_auc if holdout_auc is not None else 0.0)
-        prev_hard = hard_count
         if stop_round(metrics, patience) is not None:
             break
     return RoundsResult(model, history, hard_path)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.relational import left_enrich
-from loanlens.plans.bureau import bureau_features
-from loanlens.plans.card import card_features
-from loanlens.plans.instalments import instalment_features
-from loanlens.plans.pos import pos_features
+from loanlens.plans.bureau import BUREAU_FEATURES_SQL, bureau_features
+from loanlens.plans.card import CARD_FEATURES_SQL, card_features
+from loanlens.plans.instalments import INSTALMENT_FEATURES_SQL, instalment_features
+from loanlens.plans.pos import POS_FEATURES_SQL, pos_features
 from loanlens.sources.tables import Tables
 
 STAGES = ("application", "bureau", "pos", "card", "instalments")
@@ -101,3 +101,30 @@ def shape_audit(t: Tables) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Reference SQL (DuckDB) for the applicant table, composed from the per-history reference SQL.
+def _cte(sql: str) -> str:
+    return "(" + sql + ")"
+
+
+APPLICANT_FEATURE_TABLE_SQL = (
+    "WITH b AS " + _cte(BUREAU_FEATURES_SQL) + ", p AS " + _cte(POS_FEATURES_SQL) + ", c AS "
+    + _cte(CARD_FEATURES_SQL) + ", i AS " + _cte(INSTALMENT_FEATURES_SQL) + """,
+apps AS (SELECT *, 'train' AS SPLIT FROM application_train
+         UNION ALL BY NAME SELECT *, 'test' AS SPLIT FROM application_test)
+SELECT apps.SK_ID_CURR, apps.SPLIT, apps.* EXCLUDE (SK_ID_CURR, SPLIT),
+  b.* EXCLUDE (SK_ID_CURR), p.* EXCLUDE (SK_ID_CURR) RENAME (PREV_COUNT AS PREV_COUNT_x),
+  c.* EXCLUDE (SK_ID_CURR), i.* EXCLUDE (SK_ID_CURR) RENAME (PREV_COUNT AS PREV_COUNT_y)
+FROM apps
+LEFT JOIN b ON apps.SK_ID_CURR = b.SK_ID_CURR LEFT JOIN p ON apps.SK_ID_CURR = p.SK_ID_CURR
+LEFT JOIN c ON apps.SK_ID_CURR = c.SK_ID_CURR LEFT JOIN i ON apps.SK_ID_CURR = i.SK_ID_CURR
+""")
+
+SHAPE_AUDIT_SQL = """
+WITH n AS (SELECT (SELECT count(*) FROM application_train) AS tr, (SELECT count(*) FROM application_test) AS te),
+stages(STAGE, added) AS (VALUES ('application', 0), ('bureau', 9), ('pos', 27), ('card', 34), ('instalments', 43))
+SELECT 'train' AS SPLIT, STAGE, tr AS ROWS, CAST(27 + added AS BIGINT) AS COLUMNS FROM n, stages
+UNION ALL
+SELECT 'test' AS SPLIT, STAGE, te AS ROWS, CAST(26 + added AS BIGINT) AS COLUMNS FROM n, stages
+"""

@@ -184,7 +184,10 @@ DUPLICATE_LOAN_IDS_SQL = """
 SELECT SK_ID_BUREAU, count(*) AS ROWS FROM bureau GROUP BY SK_ID_BUREAU HAVING count(*) > 1
 """
 
-
-def bureau_feature_sql(feature: str) -> str:
-    """Reference SQL for one of the seven aggregate bureau features."""
-    return BUREAU_APPLICANT_STATS_SQL + f"SELECT SK_ID_CURR, {feature} FROM s"
+BUREAU_LOANS_PER_TYPE_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, AVERAGE_LOAN_TYPE FROM s"
+BUREAU_ACTIVE_PCT_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, ACTIVE_LOANS_PERCENTAGE FROM s"
+BUREAU_MEAN_GAP_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, DAYS_DIFF_MEAN FROM s"
+BUREAU_UNEXPIRED_PCT_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, CREDIT_ENDDATE_PERCENTAGE FROM s"
+BUREAU_DEBT_CREDIT_RATIO_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, DEBT_CREDIT_RATIO FROM s"
+BUREAU_OVERDUE_DEBT_RATIO_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, OVERDUE_DEBT_RATIO FROM s"
+BUREAU_MEAN_PROLONGATIONS_SQL = BUREAU_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, AVG_CREDITDAYS_PROLONGED FROM s"

@@ -110,3 +110,14 @@ SELECT SK_ID_CURR, coalesce(INSTALLMENTS_PER_LOAN, 0) AS INSTALLMENTS_PER_LOAN,
   coalesce(CASH_CARD_RATIO, 0.0) AS CASH_CARD_RATIO, coalesce(DRAWINGS_RATIO, 0.0) AS DRAWINGS_RATIO
 FROM c
 """
+
+CARD_INSTALMENTS_PER_LOAN_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, INSTALLMENTS_PER_LOAN FROM c"
+CARD_CREDIT_LOAD_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, CREDIT_LOAD FROM c"
+CARD_LATE_MONTHS_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, DPD_COUNT FROM c"
+CARD_MEAN_DPD_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, AVG_DPD FROM c"
+CARD_MISSED_PAYMENT_PCT_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, PERCENTAGE_MISSED_PAYMENTS FROM c"
+CARD_CASH_RATIO_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, CASH_CARD_RATIO FROM c"
+CARD_DRAWINGS_RATIO_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, DRAWINGS_RATIO FROM c"
+
+# Late months and mean days past due as kept current by the card stream.
+CARD_DELINQUENCY_SQL = CARD_APPLICANT_STATS_SQL + "SELECT SK_ID_CURR, DPD_COUNT, AVG_DPD FROM c"

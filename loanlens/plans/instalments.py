@@ -109,3 +109,8 @@ GROUP BY SK_ID_CURR
 INSTALMENT_LOAN_COUNT_SQL = """
 SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS PREV_COUNT FROM installments_payments GROUP BY SK_ID_CURR
 """
+
+UNDERPAYMENT_ALERTS_SQL = """
+SELECT _seq, SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, AMT_INSTALMENT - AMT_PAYMENT AS SHORTFALL
+FROM installments_payments WHERE AMT_PAYMENT < AMT_INSTALMENT
+"""

@@ -307,3 +307,35 @@ def min_max_scaled(train: DataFrame, test: DataFrame) -> DataFrame:
         span = hi - lo if hi != lo else 1.0
         pairs.append((c, (filled[c] - F.lit(lo)) / F.lit(span)))
     return melt(stacked(train, test, cols), [KEY], pairs)
+
+
+# Reference SQL (DuckDB) for the application-column jobs over APPLICATION_NUMERIC.
+SPLIT_LABEL_SQL = ("SELECT SK_ID_CURR, CAST(TARGET AS DOUBLE) AS LABEL, ["
+                   + ", ".join(f"CAST({c} AS DOUBLE)" for c in APPLICATION_NUMERIC)
+                   + "] AS FEATURES FROM application_train")
+
+LABEL_ONE_HOT_SQL = """
+SELECT SK_ID_CURR, [CASE WHEN TARGET = 0 THEN 1.0 ELSE 0.0 END, CASE WHEN TARGET = 1 THEN 1.0 ELSE 0.0 END]
+  AS LABEL_VECTOR
+FROM application_train
+"""
+
+_MEDIANS_CTE = ("WITH m AS (SELECT " + ", ".join(f"median({c}) AS {c}" for c in APPLICATION_NUMERIC)
+                + " FROM application_train), u AS (SELECT SK_ID_CURR, " + ", ".join(APPLICATION_NUMERIC)
+                + " FROM application_train UNION ALL SELECT SK_ID_CURR, " + ", ".join(APPLICATION_NUMERIC)
+                + " FROM application_test), f AS (SELECT u.SK_ID_CURR, "
+                + ", ".join(f"CAST(coalesce(u.{c}, m.{c}) AS DOUBLE) AS {c}" for c in APPLICATION_NUMERIC)
+                + " FROM u, m)")
+
+MEDIAN_IMPUTE_SQL = _MEDIANS_CTE + """
+SELECT SK_ID_CURR, FEATURE, VALUE FROM (UNPIVOT f ON COLUMNS(* EXCLUDE (SK_ID_CURR)) INTO NAME FEATURE VALUE VALUE)
+"""
+
+MIN_MAX_SCALE_SQL = _MEDIANS_CTE + """,
+l AS (SELECT SK_ID_CURR, FEATURE, VALUE FROM (UNPIVOT f ON COLUMNS(* EXCLUDE (SK_ID_CURR)) INTO NAME FEATURE VALUE VALUE)),
+b AS (SELECT FEATURE, min(trunc(VALUE)) AS lo, max(trunc(VALUE)) AS hi FROM l
+      WHERE SK_ID_CURR IN (SELECT SK_ID_CURR FROM application_train) GROUP BY FEATURE)
+SELECT l.SK_ID_CURR, l.FEATURE,
+  (l.VALUE - b.lo) / CASE WHEN b.hi = b.lo THEN 1.0 ELSE b.hi - b.lo END AS VALUE
+FROM l JOIN b ON l.FEATURE = b.FEATURE
+"""

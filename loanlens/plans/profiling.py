@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import qcol
 from loanlens.operators.statistics import long_median_frame, melt
-from loanlens.plans.bureau import bureau_features
+from loanlens.plans.bureau import BUREAU_FEATURES_SQL, bureau_features
 from loanlens.plans.preparation import APPLICATION_NUMERIC, numeric_columns
 from loanlens.sources.tables import ALL_TABLES, Tables
 
@@ -188,3 +188,61 @@ def approx_feature_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     long_df = melt(sketch, [], [(c, F.col(f"q{i}")) for i, c in enumerate(cols)], "FEATURE", "QS")
     zipped = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("QUANTILE"), F.col("QS").alias("VALUE"))
     return long_df.select("FEATURE", F.inline(zipped)).select("FEATURE", "QUANTILE", "VALUE")
+
+
+# Reference SQL (DuckDB) for the profiles.
+FEATURE_COVERAGE_BY_SOURCE_SQL = """
+WITH apps AS (SELECT SK_ID_CURR, 'train' AS SPLIT FROM application_train
+              UNION ALL SELECT SK_ID_CURR, 'test' AS SPLIT FROM application_test),
+cov AS (
+  SELECT DISTINCT 'bureau' AS SOURCE, SK_ID_CURR FROM bureau
+  UNION ALL SELECT DISTINCT 'bureau_balance', SK_ID_CURR FROM bureau
+    WHERE SK_ID_BUREAU IN (SELECT SK_ID_BUREAU FROM bureau_balance)
+  UNION ALL SELECT DISTINCT 'pos_cash_balance', SK_ID_CURR FROM pos_cash_balance
+  UNION ALL SELECT DISTINCT 'credit_card_balance', SK_ID_CURR FROM credit_card_balance
+  UNION ALL SELECT DISTINCT 'installments_payments', SK_ID_CURR FROM installments_payments),
+sources(SOURCE) AS (VALUES ('bureau'), ('bureau_balance'), ('pos_cash_balance'), ('credit_card_balance'),
+                           ('installments_payments')),
+tot AS (SELECT SPLIT, count(*) AS APPLICANTS FROM apps GROUP BY SPLIT),
+hit AS (SELECT SPLIT, SOURCE, count(*) AS COVERED FROM apps JOIN cov USING (SK_ID_CURR) GROUP BY SPLIT, SOURCE)
+SELECT tot.SPLIT, sources.SOURCE, APPLICANTS, coalesce(COVERED, 0) AS COVERED,
+  100.0 * coalesce(COVERED, 0) / APPLICANTS AS COVERED_PCT
+FROM tot CROSS JOIN sources LEFT JOIN hit ON hit.SPLIT = tot.SPLIT AND hit.SOURCE = sources.SOURCE
+"""
+
+TRAIN_TEST_FEATURE_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS FEATURE, "
+    f"(SELECT median(CAST({c} AS DOUBLE)) FROM application_train) AS TRAIN_MEDIAN, "
+    f"(SELECT median(CAST({c} AS DOUBLE)) FROM application_test) AS TEST_MEDIAN, "
+    f"(SELECT 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) FROM application_train) AS TRAIN_NULL_PCT, "
+    f"(SELECT 100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*) FROM application_test) AS TEST_NULL_PCT"
+    for c in APPLICATION_NUMERIC)
+
+APPLICANT_HISTORY_COUNTS_SQL = """
+WITH apps AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),
+b AS (SELECT SK_ID_CURR, count(*) AS n FROM bureau GROUP BY SK_ID_CURR),
+bb AS (SELECT l.SK_ID_CURR, sum(x.n) AS n
+       FROM (SELECT DISTINCT SK_ID_CURR, SK_ID_BUREAU FROM bureau) l
+       JOIN (SELECT SK_ID_BUREAU, count(*) AS n FROM bureau_balance GROUP BY SK_ID_BUREAU) x USING (SK_ID_BUREAU)
+       GROUP BY l.SK_ID_CURR),
+p AS (SELECT SK_ID_CURR, count(*) AS n FROM pos_cash_balance GROUP BY SK_ID_CURR),
+c AS (SELECT SK_ID_CURR, count(*) AS n FROM credit_card_balance GROUP BY SK_ID_CURR),
+i AS (SELECT SK_ID_CURR, count(*) AS n FROM installments_payments GROUP BY SK_ID_CURR)
+SELECT apps.SK_ID_CURR, coalesce(b.n, 0) AS BUREAU_ROWS, CAST(coalesce(bb.n, 0) AS BIGINT) AS BALANCE_ROWS,
+  coalesce(p.n, 0) AS POS_ROWS, coalesce(c.n, 0) AS CARD_ROWS, coalesce(i.n, 0) AS INSTALMENT_ROWS
+FROM apps LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN bb USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
+LEFT JOIN c USING (SK_ID_CURR) LEFT JOIN i USING (SK_ID_CURR)
+"""
+
+MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS TABLE_NAME, COLUMN_NAME, NULL_COUNT, (SELECT count(*) FROM {t}) AS ROWS FROM "
+    f"(UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {t}) ON COLUMNS(*) INTO NAME COLUMN_NAME VALUE NULL_COUNT)"
+    for t in ALL_TABLES)
+
+DEFAULT_RATE_BY_BUREAU_STATUS_SQL = """
+WITH f AS (""" + BUREAU_FEATURES_SQL + """)
+SELECT f.STATUS_LATEST, count(*) AS APPLICANTS, count(*) FILTER (WHERE a.TARGET = 1) AS DEFAULTS,
+  count(*) FILTER (WHERE a.TARGET = 1) / count(*) AS DEFAULT_RATE
+FROM application_train a LEFT JOIN f ON a.SK_ID_CURR = f.SK_ID_CURR
+GROUP BY f.STATUS_LATEST
+"""

@@ -115,7 +115,7 @@ def _save_network(spark: SparkSession, m: PreparedMatrices, result, models_root:
 
 def balanced_network_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int,
                              hidden: tuple[int, ...] = NETWORK_HIDDEN, max_rounds: int = 100,
-                             iterations: int = 20) -> DataFrame:
+                             iterations: int = 10) -> DataFrame:
     """Balanced rounds with hard-row replay and early stopping; save the model; score every test applicant."""
     fit, hold = _split_rows(m, seed)
     result = run_balanced_rounds(spark, fit, hold, seed, m.width, f"{run_dir}/rounds", hidden, max_rounds,
@@ -143,7 +143,7 @@ def blended_submission(spark: SparkSession, test_ids: DataFrame, network: DataFr
 
 def applicant_default_scoring(spark: SparkSession, t: Tables, run_dir: str, seed: int = 7,
                               hidden: tuple[int, ...] = NETWORK_HIDDEN, tree_rounds: int = 100,
-                              max_rounds: int = 100, iterations: int = 20) -> DataFrame:
+                              max_rounds: int = 100, iterations: int = 10) -> DataFrame:
     """Raw tables to the blended default probability of every test applicant, on one seed."""
     m = model_ready_matrices(spark, t, run_dir)
     trees = boosted_tree_scoring(spark, m, run_dir, seed, tree_rounds)
@@ -154,7 +154,7 @@ def applicant_default_scoring(spark: SparkSession, t: Tables, run_dir: str, seed
 
 def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test: DataFrame, models_root: str,
                    run_dir: str, seed: int, mode: str = "score", max_rounds: int = 100,
-                   iterations: int = 20) -> DataFrame:
+                   iterations: int = 10) -> DataFrame:
     """Load the newest saved network; score only, or continue its balanced rounds and save again.
 
     Scoring reapplies the stored preparation to the given feature tables, so a
