@@ -11,18 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_EXACT = {"header": "true", "nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
-          "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "escapeQuotes": "true"}
+_COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+           "encoding": "UTF-8"}
+# Writing: NULL is an empty unquoted field and an empty string a quoted one ("").
+_WRITE = {**_COMMON, "nullValue": "", "escapeQuotes": "true"}
+# Reading: the parser turns an unquoted empty field into the null marker and a quoted one into "";
+# a marker that cannot occur in text keeps the two apart.
+_READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV part files (one per partition; no single-writer bottleneck)."""
-    df.write.mode("overwrite").options(**_EXACT).csv(path)
+    df.write.mode("overwrite").options(**_WRITE).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder with a declared schema; empty unquoted fields are NULL."""
-    return spark.read.options(**_EXACT).option("mode", "FAILFAST").schema(schema).csv(path)
+    return spark.read.options(**_READ).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
 def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
