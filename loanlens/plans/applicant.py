@@ -103,7 +103,7 @@ def shape_audit(t: Tables) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) for the applicant table, composed from the per-history reference SQL.
+# Equivalent SQL (DuckDB) for the applicant table, composed from the per-history SQL.
 def _cte(sql: str) -> str:
     return "(" + sql + ")"
 

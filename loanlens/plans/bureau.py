@@ -123,7 +123,7 @@ def duplicate_loan_ids(bureau: DataFrame) -> DataFrame:
     return counts.where(F.col("ROWS") > 1)
 
 
-# Reference SQL (DuckDB) for the bureau jobs, used by the tests as an independent oracle.
+# Equivalent SQL (DuckDB) for the bureau jobs, used by the tests as an independent check.
 BUREAU_APPLICANT_STATS_SQL = """
 WITH s AS (
   SELECT SK_ID_CURR,

@@ -68,7 +68,7 @@ def card_features(card: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the card jobs: one CTE ``c`` with every raw card feature.
+# Equivalent SQL (DuckDB) for the card jobs: one CTE ``c`` with every raw card feature.
 CARD_APPLICANT_STATS_SQL = """
 WITH periods AS (
   SELECT SK_ID_CURR, SK_ID_PREV, AMT_CREDIT_LIMIT_ACTUAL AS lim, max(AMT_BALANCE) AS peak

@@ -77,7 +77,7 @@ def instalment_loan_count(inst: DataFrame) -> DataFrame:
     return inst.groupBy("SK_ID_CURR").agg(F.count_distinct("SK_ID_PREV").alias("PREV_COUNT"))
 
 
-# Reference SQL (DuckDB) for the instalment jobs.
+# Equivalent SQL (DuckDB) for the instalment jobs.
 INSTALMENT_LATEST_SQL = """
 SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER AS LATEST_INSTALMENT_NUMBER, NUM_INSTALMENT_VERSION,
   DAYS_INSTALMENT, DAYS_ENTRY_PAYMENT, AMT_INSTALMENT, AMT_PAYMENT

@@ -137,7 +137,7 @@ def pos_delinquency_by_month(pos: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the point-of-sale jobs.
+# Equivalent SQL (DuckDB) for the point-of-sale jobs.
 POS_RECORD_COUNT_SQL = """
 SELECT SK_ID_CURR, count(SK_ID_PREV) AS PREV_COUNT FROM pos_cash_balance GROUP BY SK_ID_CURR
 """

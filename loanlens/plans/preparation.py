@@ -309,7 +309,7 @@ def min_max_scaled(train: DataFrame, test: DataFrame) -> DataFrame:
     return melt(stacked(train, test, cols), [KEY], pairs)
 
 
-# Reference SQL (DuckDB) for the application-column jobs over APPLICATION_NUMERIC.
+# Equivalent SQL (DuckDB) for the application-column jobs over APPLICATION_NUMERIC.
 SPLIT_LABEL_SQL = ("SELECT SK_ID_CURR, CAST(TARGET AS DOUBLE) AS LABEL, ["
                    + ", ".join(f"CAST({c} AS DOUBLE)" for c in APPLICATION_NUMERIC)
                    + "] AS FEATURES FROM application_train")

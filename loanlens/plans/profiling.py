@@ -190,7 +190,7 @@ def approx_feature_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     return long_df.select("FEATURE", F.inline(zipped)).select("FEATURE", "QUANTILE", "VALUE")
 
 
-# Reference SQL (DuckDB) for the profiles.
+# Equivalent SQL (DuckDB) for the profiles.
 FEATURE_COVERAGE_BY_SOURCE_SQL = """
 WITH apps AS (SELECT SK_ID_CURR, 'train' AS SPLIT FROM application_train
               UNION ALL SELECT SK_ID_CURR, 'test' AS SPLIT FROM application_test),

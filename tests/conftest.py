@@ -38,7 +38,7 @@ def odd() -> str:
 
 
 def duck(data_dir: str, sql: str):
-    """Run reference SQL in DuckDB over the tables of ``data_dir`` (views under their own names)."""
+    """Run equivalent SQL in DuckDB over the tables of ``data_dir`` (views under their own names)."""
     con = duckdb.connect()
     for t in ALL_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")

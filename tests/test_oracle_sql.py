@@ -1,4 +1,4 @@
-"""Each job against its reference SQL in DuckDB, on the regular and the odd (nulls, repeats) tables."""
+"""Each job against its equivalent SQL in DuckDB, on the regular and the odd (nulls, repeats) tables."""
 
 import pytest
 
@@ -59,7 +59,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_equivalent_sql(spark, sf001, name, sql):
     assert_matches_sql(getattr(jobs, name)(spark, sf001), sf001, sql)
 
 
@@ -67,5 +67,5 @@ ODD_CASES = [c for c in CASES if not c[0].startswith("streaming_")]
 
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, name, sql):
+def test_matches_equivalent_sql_on_odd_rows(spark, odd, name, sql):
     assert_matches_sql(getattr(jobs, name)(spark, odd), odd, sql)
