@@ -30,46 +30,69 @@ def _covers(k):
     return (F.col("_from") <= k) & (k < F.col("_upto"))
 
 
+def _median_pass(vals: DataFrame, keys: list[str], accuracy: int, margin: float) -> DataFrame:
+    """One banded pass: (keys..., MEDIAN, N); MEDIAN is NULL where the band missed a middle rank."""
+    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
+    band = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    band = band.select(*keys, "_n",
+                       (F.col("_min") if lo_q <= 0.0 else F.col("_q")[0]).alias("_lo"),
+                       (F.col("_max") if hi_q >= 1.0 else F.col("_q")[1]).alias("_hi"))
+    # The band table holds one row per group (per column): bounded by the schema width.
+    tagged = vals.join(F.broadcast(band), keys)
+    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w = Window.partitionBy(*keys).orderBy("_v")
+    ranked = (inside.join(F.broadcast(below.join(band, keys)), keys)
+              .withColumn("_upto", F.col("_below") + F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_from", F.col("_upto") - F.col("_c")))
+    k1 = F.floor((F.col("_n") - 1) / 2)
+    k2 = F.floor(F.col("_n") / 2)
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(_covers(k1), F.col("_v"))).alias("_m1"),
+        F.max(F.when(_covers(k2), F.col("_v"))).alias("_m2"))
+    return band.select(*keys, "_n").join(picked, keys, "left").select(
+        *keys, ((F.col("_m1") + F.col("_m2")) / 2).alias("MEDIAN"), F.col("_n").alias("N"))
+
+
+def _non_null(long_df: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return long_df.where(qcol(value).isNotNull()).select(*keys, qcol(value).alias("_v"))
+
+
 def long_median_frame(long_df: DataFrame, keys: list[str], value: str = "VALUE",
                       accuracy: int = 10000) -> DataFrame:
     """Exact median of ``value`` per ``keys`` group, as a DataFrame (keys..., MEDIAN, N).
 
     The median of an even count is the mean of the two middle values.  Groups
-    without a non-null value get a NULL median.
+    without a non-null value have no row.  If the sketch's band misses a middle
+    rank (it should not), the band is widened until it covers everything.
     """
-    vals = long_df.where(qcol(value).isNotNull()).select(*keys, qcol(value).alias("_v"))
+    vals = _non_null(long_df, keys, value)
     margin = 4.0 / accuracy
     while True:
-        lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-        band = vals.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
-            F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-        band = band.select(*keys, "_n",
-                           F.when(F.lit(lo_q) <= 0.0, F.col("_min")).otherwise(F.col("_q")[0]).alias("_lo"),
-                           F.when(F.lit(hi_q) >= 1.0, F.col("_max")).otherwise(F.col("_q")[1]).alias("_hi"))
-        # The band table holds one row per group (per column): bounded by the schema width.
-        tagged = vals.join(F.broadcast(band), keys)
-        below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-        inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                  .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-        w = Window.partitionBy(*keys).orderBy("_v")
-        ranked = (inside.join(F.broadcast(below.join(band, keys)), keys)
-                  .withColumn("_upto", F.col("_below") + F.sum("_c").over(
-                      w.rowsBetween(Window.unboundedPreceding, 0)))
-                  .withColumn("_from", F.col("_upto") - F.col("_c")))
-        k1 = F.floor((F.col("_n") - 1) / 2)
-        k2 = F.floor(F.col("_n") / 2)
-        picked = ranked.groupBy(*keys).agg(
-            F.first("_n").alias("N"),
-            F.max(F.when(_covers(k1), F.col("_v"))).alias("_m1"),
-            F.max(F.when(_covers(k2), F.col("_v"))).alias("_m2"))
-        result = band.select(*keys, "_n").join(picked, keys, "left").select(
-            *keys, ((F.col("_m1") + F.col("_m2")) / 2).alias("MEDIAN"), F.col("_n").alias("N"))
-        missed = result.where(F.col("MEDIAN").isNull() & (F.col("N") > 0)).limit(1).count()
-        if missed == 0 or (lo_q <= 0.0 and hi_q >= 1.0):
+        result = _median_pass(vals, keys, accuracy, margin)
+        if margin >= 0.5 or result.where(F.col("MEDIAN").isNull()).limit(1).count() == 0:
             return result
-        margin *= 16
+        margin = min(0.5, margin * 16)
+
+
+def long_medians(long_df: DataFrame, key: str = "FEATURE", value: str = "VALUE",
+                 accuracy: int = 10000) -> dict:
+    """Exact medians per ``key`` value, collected; groups the band missed are recomputed wider."""
+    vals = _non_null(long_df, [key], value)
+    out: dict = {}
+    margin, todo = 4.0 / accuracy, None
+    while True:
+        part = vals if todo is None else vals.where(F.col(key).isin(todo))
+        rows = _median_pass(part, [key], accuracy, margin).collect()
+        todo = [r[key] for r in rows if r["MEDIAN"] is None]
+        out.update({r[key]: r["MEDIAN"] for r in rows if r["MEDIAN"] is not None})
+        if not todo or margin >= 0.5:
+            return out
+        margin = min(0.5, margin * 16)
 
 
 def exact_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10000) -> dict[str, float | None]:
@@ -77,9 +100,7 @@ def exact_medians(df: DataFrame, cols: Iterable[str], accuracy: int = 10000) ->
     cols = list(cols)
     if not cols:
         return {}
-    long_df = to_long(df, [], cols)
-    frame = long_median_frame(long_df, ["FEATURE"], accuracy=accuracy)
-    found = {r["FEATURE"]: r["MEDIAN"] for r in frame.collect()}
+    found = long_medians(to_long(df, [], cols), accuracy=accuracy)
     return {c: found.get(c) for c in cols}
 
 

@@ -62,24 +62,29 @@ def enrich_stages(apps: DataFrame, histories: dict[str, DataFrame]) -> dict[str,
     return out
 
 
-def _split(stacked: DataFrame, train_cols: list[str], test_cols: list[str]) -> ApplicantTables:
+def applicant_feature_stack(t: Tables) -> DataFrame:
+    """Train and test applicants in one table (SPLIT column), each history joined once."""
+    apps = stacked_applications(t.application_train, t.application_test)
+    return enrich_stages(apps, history_feature_tables(t))["instalments"]
+
+
+def applicant_feature_tables(t: Tables) -> ApplicantTables:
+    """Train and test applications with the 43 history features appended (NULL when a history is absent).
+
+    Both come from one stacked plan; write the stack once (see
+    :func:`applicant_feature_table`) when both splits are needed.
+    """
+    stacked = applicant_feature_stack(t)
+    train_cols, test_cols = t.application_train.columns, t.application_test.columns
     feature_cols = [c for c in stacked.columns if c not in train_cols and c != "SPLIT"]
     train = stacked.where(F.col("SPLIT") == "train").select(*train_cols, *feature_cols)
     test = stacked.where(F.col("SPLIT") == "test").select(*test_cols, *feature_cols)
     return ApplicantTables(train, test)
 
 
-def applicant_feature_tables(t: Tables) -> ApplicantTables:
-    """Train and test applications with the 43 history features appended (NULL when a history is absent)."""
-    train, test = t.application_train, t.application_test
-    stacked = enrich_stages(stacked_applications(train, test), history_feature_tables(t))["instalments"]
-    return _split(stacked, train.columns, test.columns)
-
-
 def applicant_feature_table(t: Tables) -> DataFrame:
-    """Both splits in one long-lived table: SPLIT first, TARGET NULL for test applicants."""
-    tables = applicant_feature_tables(t)
-    stacked = stacked_applications(tables.train, tables.test)
+    """Both splits in one table: SK_ID_CURR, SPLIT, then TARGET (NULL for test), application and feature columns."""
+    stacked = applicant_feature_stack(t)
     return stacked.select("SK_ID_CURR", "SPLIT", *[c for c in stacked.columns if c not in ("SK_ID_CURR", "SPLIT")])
 
 

@@ -3,7 +3,7 @@
 Per applicant, seven features come from one aggregate over ``bureau`` (one scan,
 one shuffle on SK_ID_CURR, combined map-side so the bulk applicant is reduced
 before it moves).  Two more describe the applicant's first-listed loan from
-``bureau_balance``; only balance rows of those loans are aggregated.
+the per-loan summary of ``bureau_balance``.
 """
 
 from __future__ import annotations
@@ -84,14 +84,13 @@ def bureau_features(bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """Nine bureau features per SK_ID_CURR in ``bureau``.
 
     The last two come from the applicant's first-listed loan; without balance
-    rows they default to month 0 and status ``X``.
+    rows they default to month 0 and status ``X``.  ``bureau`` is scanned once:
+    its one aggregate also yields the first-listed loan id, which is joined to
+    the per-loan balance summary.
     """
     stats = bureau_applicant_stats(bureau, with_first_loan=True)
-    first = stats.select("SK_ID_CURR", F.col("_FIRST_BUREAU").alias("SK_ID_BUREAU"))
-    first_balance = balance.select("SK_ID_BUREAU", "_seq", "MONTHS_BALANCE", "STATUS").join(first, "SK_ID_BUREAU")
-    latest = first_balance.groupBy("SK_ID_CURR").agg(*_latest_status_aggs())
-    latest = latest.select(*_latest_status_cols(["SK_ID_CURR"]))
-    out = stats.drop("_FIRST_BUREAU").join(latest, "SK_ID_CURR", "left")
+    latest = bureau_latest_status(balance).withColumnRenamed("SK_ID_BUREAU", "_FIRST_BUREAU")
+    out = stats.join(latest, "_FIRST_BUREAU", "left")
     return out.select(
         "SK_ID_CURR", *BUREAU_FEATURES[:7],
         F.coalesce(F.col("MONTHS_BALANCE_LATEST"), F.lit(0)).cast("long").alias("MONTHS_BALANCE_LATEST"),

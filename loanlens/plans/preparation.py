@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loanlens.functions.expressions import qcol
-from loanlens.operators.statistics import exact_medians, approx_medians, melt
+from loanlens.operators.statistics import approx_medians, exact_medians, long_medians, melt
 
 KEY = "SK_ID_CURR"
 LABEL = "TARGET"
@@ -194,41 +194,50 @@ class FittedPreparation:
 
 
 def fit_preparation(train: DataFrame, test: DataFrame | None = None, approximate: bool = False) -> FittedPreparation:
-    """Fit encodings, medians and bounds on ``train``; ``test`` only decides which features are kept."""
+    """Fit encodings, medians and bounds on ``train``; ``test`` only decides which features are kept.
+
+    One narrow aggregate over the melted (split, feature, value) rows profiles
+    every feature of both tables; medians are computed only for features that
+    have NULLs to fill.  Test rows never enter a statistic.
+    """
     enc = Encoding.fit(train, test)
     features = enc.aligned(train, test)
-    width = len(features)
-    train_enc = train.select(*[enc.expression(f_).alias(f"f{i}") for i, f_ in enumerate(features)])
-    profile = train_enc.agg(*[F.count(f"f{i}").alias(f"n{i}") for i in range(width)],
-                            *[F.min(f"f{i}").alias(f"lo{i}") for i in range(width)],
-                            *[F.max(f"f{i}").alias(f"hi{i}") for i in range(width)],
-                            F.count(F.lit(1)).alias("rows")).first()
-    rows = profile["rows"]
-    test_nulls = {}
+    pairs = [(f_[0], enc.expression(f_)) for f_ in features]
+    train_long = melt(train, [], pairs)
+    stacked = train_long.withColumn("SPLIT", F.lit("train"))
     if test is not None:
-        test_enc = test.select(*[enc.expression(f).alias(f"f{i}") for i, f in enumerate(features)])
-        t = test_enc.agg(*[F.count_if(F.col(f"f{i}").isNull()).alias(f"z{i}") for i in range(len(features))]).first()
-        test_nulls = {i: t[f"z{i}"] for i in range(len(features))}
+        stacked = stacked.unionByName(melt(test, [], pairs).withColumn("SPLIT", F.lit("test")))
+    profile = {(r["SPLIT"], r["FEATURE"]): r for r in stacked.groupBy("SPLIT", "FEATURE").agg(
+        F.count("VALUE").alias("n"), F.count(F.lit(1)).alias("rows"),
+        F.min("VALUE").alias("lo"), F.max("VALUE").alias("hi")).collect()}
     kept, need_median = [], []
-    for i, f_ in enumerate(features):
-        n = profile[f"n{i}"]
-        if n == 0:
+    for f_ in features:
+        tr = profile.get(("train", f_[0]))
+        if tr is None or tr["n"] == 0:
             continue
-        kept.append((i, f_))
-        if n < rows or test_nulls.get(i, 0) > 0:
-            need_median.append((i, f_))
-    med_input = train_enc.select(*[F.col(f"f{i}").alias(f_[0]) for i, f_ in need_median])
-    median_of = approx_medians if approximate else exact_medians
-    medians = median_of(med_input, [f_[0] for _, f_ in need_median])
+        kept.append(f_)
+        te = profile.get(("test", f_[0]))
+        if tr["n"] < tr["rows"] or (te is not None and te["n"] < te["rows"]):
+            need_median.append(f_[0])
+    if not need_median:
+        medians = {}
+    elif approximate:
+        med_rows = train_long.where(F.col("FEATURE").isin(need_median)).groupBy("FEATURE").agg(
+            F.percentile_approx("VALUE", 0.5, 10000).alias("m")).collect()
+        medians = {r["FEATURE"]: r["m"] for r in med_rows}
+    else:
+        medians = long_medians(train_long.where(F.col("FEATURE").isin(need_median)))
     lows, highs = {}, {}
-    for i, f_ in kept:
-        lo, hi = profile[f"lo{i}"], profile[f"hi{i}"]
+    for f_ in kept:
+        tr = profile[("train", f_[0])]
+        lo, hi = tr["lo"], tr["hi"]
         m = medians.get(f_[0])
-        if m is not None and profile[f"n{i}"] < rows:
+        if m is not None and tr["n"] < tr["rows"]:
             lo, hi = min(lo, m), max(hi, m)
         lows[f_[0]] = float(math.trunc(lo))
         highs[f_[0]] = float(math.trunc(hi))
-    return FittedPreparation(enc, [f_ for _, f_ in kept], medians, lows, highs)
+    return FittedPreparation(enc, kept, {k: v for k, v in medians.items() if k in {f_[0] for f_ in kept}},
+                             lows, highs)
 
 
 def long_matrix(matrix: DataFrame, names: list[str], ids: list[str]) -> DataFrame:

@@ -21,7 +21,7 @@ from loanlens.modeling.rounds import history_frame, run_balanced_rounds
 from loanlens.modeling.sampling import holdout_split
 from loanlens.modeling.store import latest_saved, timestamped_path
 from loanlens.operators.relational import attach_scores
-from loanlens.plans.applicant import applicant_feature_tables, stacked_applications
+from loanlens.plans.applicant import applicant_feature_table, stacked_applications
 from loanlens.plans.preparation import FittedPreparation, fit_preparation, long_matrix
 from loanlens.sources.tables import Tables
 
@@ -48,11 +48,17 @@ class PreparedMatrices:
 
 
 def write_feature_tables(spark: SparkSession, t: Tables, run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write the train and test applicant feature tables and read them back."""
-    tables = applicant_feature_tables(t)
-    tables.train.write.mode("overwrite").parquet(f"{run_dir}/features/train")
-    tables.test.write.mode("overwrite").parquet(f"{run_dir}/features/test")
-    return spark.read.parquet(f"{run_dir}/features/train"), spark.read.parquet(f"{run_dir}/features/test")
+    """Write the applicant feature table once (partitioned by split) and read train and test back."""
+    applicant_feature_table(t).write.mode("overwrite").partitionBy("SPLIT").parquet(f"{run_dir}/features")
+    return read_feature_tables(spark, run_dir)
+
+
+def read_feature_tables(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The train and test feature tables a run wrote (test without TARGET)."""
+    stored = spark.read.parquet(f"{run_dir}/features")
+    train = stored.where(F.col("SPLIT") == "train").drop("SPLIT")
+    test = stored.where(F.col("SPLIT") == "test").drop("SPLIT", "TARGET")
+    return train, test
 
 
 def prepare_matrices(spark: SparkSession, train: DataFrame, test: DataFrame, run_dir: str,
