@@ -32,8 +32,10 @@ def _auc_from_counts(counts: DataFrame, buckets: int, by: list[str]) -> DataFram
     """
     probs = [i / buckets for i in range(1, buckets)]
     keyed = counts.withColumn("_g", _group_key(by))
-    cuts = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, 10000).alias("_cuts"))
-    # One row per group: bounded by the number of groups, so broadcasting it is safe.
+    sketch = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, 10000).alias("_cuts"))
+    # One row per group, fixed once (a sketch may merge differently if recomputed) and broadcast:
+    # bounded by the number of groups times the bucket count.
+    cuts = counts.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
     bucketed = keyed.join(F.broadcast(cuts), "_g").withColumn(
         "b", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col("s"))))
     totals = bucketed.groupBy("_g", "b").agg(F.sum("neg").alias("nb")).collect()

@@ -33,14 +33,16 @@ def _covers(k):
 def _median_pass(vals: DataFrame, keys: list[str], accuracy: int, margin: float) -> DataFrame:
     """One banded pass: (keys..., MEDIAN, N); MEDIAN is NULL where the band missed a middle rank."""
     lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    band = vals.groupBy(*keys).agg(
+    sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", [lo_q, hi_q], accuracy).alias("_q"),
         F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-    band = band.select(*keys, "_n",
-                       (F.col("_min") if lo_q <= 0.0 else F.col("_q")[0]).alias("_lo"),
-                       (F.col("_max") if hi_q >= 1.0 else F.col("_q")[1]).alias("_hi"))
-    # The band table holds one row per group (per column): bounded by the schema width.
+    sketch = sketch.select(*keys, "_n",
+                           (F.col("_min") if lo_q <= 0.0 else F.col("_q")[0]).alias("_lo"),
+                           (F.col("_max") if hi_q >= 1.0 else F.col("_q")[1]).alias("_hi"))
+    # A sketch's merge order can differ between recomputations, so the band is fixed once: it is one
+    # row per group (per column), bounded by the schema width, and then broadcast as a literal table.
+    band = vals.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
     tagged = vals.join(F.broadcast(band), keys)
     below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
     inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

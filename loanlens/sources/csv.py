@@ -9,7 +9,8 @@ of inferring types.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 _COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
            "encoding": "UTF-8"}
@@ -34,3 +35,41 @@ def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Write ``df`` as CSV and read it back with ``schema``."""
     csv_sink(df, path)
     return csv_scan(df.sparkSession, path, schema)
+
+
+# Text that spreadsheet and pandas-style readers treat as a missing value (pandas' default NA tokens).
+NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+             "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_dir: str,
+                     na_tokens: tuple[str, ...] = NA_TOKENS, order_column: str = "_seq") -> DataFrame:
+    """Read a delivered CSV extract: NA tokens become NULL, values are cast to ``schema``, and
+    ``order_column`` numbers the rows in file order (files by path, then position in the file).
+
+    The order is built without a global sort: each input split's rows are
+    numbered by their position within the split, and each split is offset by
+    the row counts of the splits before it (a table of one row per split).
+    The tagged rows are written to ``work_dir`` first so both passes see the
+    same ids.
+    """
+    fields = [f for f in schema.fields if f.name != order_column]
+    text_schema = StructType([StructField(f.name, StringType(), True) for f in fields])
+    raw = spark.read.options(**_READ).option("mode", "FAILFAST").schema(text_schema).csv(path)
+    typed = [F.when(F.col(f"`{f.name}`").isin(list(na_tokens)), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
+             .cast(f.dataType).alias(f.name) for f in fields]
+    tagged = raw.select(*typed, F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"),
+                        F.monotonically_increasing_id().alias("_id"))
+    tagged.write.mode("overwrite").parquet(f"{work_dir}/tagged")
+    stored = spark.read.parquet(f"{work_dir}/tagged")
+    splits = stored.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"))
+    shift, running = [], 0
+    for r in sorted(splits.collect(), key=lambda r: (r["_file"], r["_block"])):
+        shift.extend([F.lit(f"{r['_file']}#{r['_block']}"), F.lit(running - r["first"])])
+        running += r["n"]
+    if not shift:
+        return stored.select(F.lit(None).cast("long").alias(order_column), *[f.name for f in fields]).limit(0)
+    delta = F.create_map(*shift)[F.concat_ws("#", "_file", F.col("_block").cast("string"))]
+    ordered = stored.withColumn(order_column, F.col("_id") + delta)
+    return ordered.select(*[f.name for f in schema.fields if f.name in ordered.columns])

@@ -18,3 +18,30 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     df = spark.createDataFrame(rows + rows[:2], BUREAU)
     back = csv_roundtrip(df, str(tmp_path / "bureau"), BUREAU)
     assert rows_of(back, digits=17) == rows_of(df, digits=17)
+
+
+def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from loanlens.sources.csv import csv_extract_scan
+
+    folder = tmp_path / "extract"
+    folder.mkdir()
+    # Made-up extract split over three files; "NA" and "null" are missing-value tokens.
+    expected = []
+    for part in range(3):
+        lines = ["SK_ID_CURR,STATUS"]
+        for i in range(40):
+            status = ["C", "NA", "0", "null", "X "][i % 5]
+            lines.append(f"{part * 1000 + i},{status}")
+            expected.append((part * 1000 + i, None if status in ("NA", "null") else status))
+        (folder / f"part-{part:05d}.csv").write_text("\n".join(lines) + "\n")
+    schema = StructType([StructField("_seq", LongType()), StructField("SK_ID_CURR", LongType()),
+                         StructField("STATUS", StringType())])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        got = csv_extract_scan(spark, str(folder), schema, str(tmp_path / "work")).orderBy("_seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["_seq"] for r in got] == list(range(len(expected)))
+    assert [(r["SK_ID_CURR"], r["STATUS"]) for r in got] == expected
