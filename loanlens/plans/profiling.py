@@ -168,15 +168,25 @@ def history_input_validation(t: Tables) -> DataFrame:
 
 
 def approx_distinct_ids(t: Tables, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct applicant, bureau-loan and earlier-loan ids per table."""
-    frames = []
+    """HyperLogLog++ estimates of distinct applicant, bureau-loan and earlier-loan ids per table.
+
+    The id columns of all tables are unpivoted into one (TABLE_NAME,
+    COLUMN_NAME, ID) stream and sketched by a single grouped aggregate, so the
+    wide sketch buffer is built once and each task ships one sketch per pair.
+    A pair whose table is empty still reports 0.
+    """
+    pairs, frames = [], []
     for name in ALL_TABLES:
         df = t.get(name)
         cols = [c for c in ("SK_ID_CURR", "SK_ID_BUREAU", "SK_ID_PREV") if c in df.columns]
-        est = df.agg(*[F.approx_count_distinct(c, rsd).cast("double").alias(c) for c in cols])
-        frames.append(melt(est, [], [(c, F.col(c)) for c in cols], "COLUMN_NAME", "APPROX_DISTINCT")
-                      .select(F.lit(name).alias("TABLE_NAME"), "COLUMN_NAME", "APPROX_DISTINCT"))
-    return _union(frames)
+        pairs += [(name, c) for c in cols]
+        frames.append(melt(df, [], [(c, F.col(c).cast("long")) for c in cols], "COLUMN_NAME", "ID")
+                      .select(F.lit(name).alias("TABLE_NAME"), "COLUMN_NAME", "ID"))
+    est = (_union(frames).groupBy("TABLE_NAME", "COLUMN_NAME")
+           .agg(F.approx_count_distinct("ID", rsd).cast("double").alias("APPROX_DISTINCT")))
+    listed = t.spark.createDataFrame(pairs, "TABLE_NAME string, COLUMN_NAME string")
+    return (listed.join(F.broadcast(est), ["TABLE_NAME", "COLUMN_NAME"], "left")
+            .select("TABLE_NAME", "COLUMN_NAME", F.coalesce("APPROX_DISTINCT", F.lit(0.0)).alias("APPROX_DISTINCT")))
 
 
 def approx_feature_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:

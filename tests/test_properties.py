@@ -116,8 +116,10 @@ def test_approximate_statistics_stay_within_bounds(spark, sf001):
     distinct = {(r["TABLE_NAME"], r["COLUMN_NAME"]): r["APPROX_DISTINCT"]
                 for r in jobs.approx_distinct_ids(spark, sf001).collect()}
     t = Tables(spark, sf001)
-    exact = t.installments_payments.select("SK_ID_PREV").distinct().count()
-    assert abs(distinct[("installments_payments", "SK_ID_PREV")] - exact) <= 0.05 * exact
+    assert len(distinct) == 11
+    for (table, column), estimate in distinct.items():
+        exact = t.get(table).where(F.col(column).isNotNull()).select(column).distinct().count()
+        assert abs(estimate - exact) <= 0.05 * exact, (table, column)
     train = t.application_train
     for r in jobs.approx_feature_quantiles(spark, sf001).where(F.col("FEATURE") == "AMT_CREDIT").collect():
         values = sorted(x["AMT_CREDIT"] for x in train.select("AMT_CREDIT").collect())
