@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.window import Window
 
 _COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
            "encoding": "UTF-8"}
@@ -37,6 +38,9 @@ def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     return csv_scan(df.sparkSession, path, schema)
 
 
+# Largest table of split offsets joined by broadcast (about 100 bytes a split).
+BROADCAST_SPLITS = 100_000
+
 # Text that spreadsheet and pandas-style readers treat as a missing value (pandas' default NA tokens).
 NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
              "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
@@ -47,11 +51,14 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     """Read a delivered CSV extract: NA tokens become NULL, values are cast to ``schema``, and
     ``order_column`` numbers the rows in file order (files by path, then position in the file).
 
-    The order is built without a global sort: each input split's rows are
-    numbered by their position within the split, and each split is offset by
-    the row counts of the splits before it (a table of one row per split).
-    The tagged rows are written to ``work_dir`` first so both passes see the
-    same ids.
+    The order is built without a global sort of the rows: each input split's
+    rows are numbered by their position within the split, and each split is
+    offset by the row counts of the splits before it, from a running sum over
+    the table of splits (one row per split, so it grows with the input size
+    divided by the split size, not with the row count).  The tagged rows and
+    the offsets are written to ``work_dir`` so every pass sees the same ids.
+    The offsets are broadcast when there are at most ``BROADCAST_SPLITS`` of
+    them and joined by a shuffle otherwise.
     """
     fields = [f for f in schema.fields if f.name != order_column]
     text_schema = StructType([StructField(f.name, StringType(), True) for f in fields])
@@ -64,12 +71,11 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     tagged.write.mode("overwrite").parquet(f"{work_dir}/tagged")
     stored = spark.read.parquet(f"{work_dir}/tagged")
     splits = stored.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"))
-    shift, running = [], 0
-    for r in sorted(splits.collect(), key=lambda r: (r["_file"], r["_block"])):
-        shift.extend([F.lit(f"{r['_file']}#{r['_block']}"), F.lit(running - r["first"])])
-        running += r["n"]
-    if not shift:
-        return stored.select(F.lit(None).cast("long").alias(order_column), *[f.name for f in fields]).limit(0)
-    delta = F.create_map(*shift)[F.concat_ws("#", "_file", F.col("_block").cast("string"))]
-    ordered = stored.withColumn(order_column, F.col("_id") + delta)
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits.select("_file", "_block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first"))
+                  .alias("_shift")).write.mode("overwrite").parquet(f"{work_dir}/offsets")
+    offsets = spark.read.parquet(f"{work_dir}/offsets")
+    if offsets.count() <= BROADCAST_SPLITS:
+        offsets = F.broadcast(offsets)
+    ordered = stored.join(offsets, ["_file", "_block"]).withColumn(order_column, F.col("_id") + F.col("_shift"))
     return ordered.select(*[f.name for f in schema.fields if f.name in ordered.columns])

@@ -1,5 +1,7 @@
 """CSV extracts keep every value, including awkward text."""
 
+import pytest
+
 from loanlens.sources.csv import csv_roundtrip
 from loanlens.sources.schemas import BUREAU
 from tests.conftest import rows_of
@@ -20,11 +22,15 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert rows_of(back, digits=17) == rows_of(df, digits=17)
 
 
-def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_splits", [100_000, 0])
+def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path, monkeypatch, broadcast_splits):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+    from loanlens.sources import csv as csv_io
     from loanlens.sources.csv import csv_extract_scan
 
+    monkeypatch.setattr(csv_io, "BROADCAST_SPLITS", broadcast_splits)
+
     folder = tmp_path / "extract"
     folder.mkdir()
     # Made-up extract split over three files; "NA" and "null" are missing-value tokens.
