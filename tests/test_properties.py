@@ -70,6 +70,34 @@ def test_exact_medians_match_sorting(spark):
     assert frame.first()["MEDIAN"] == pytest.approx((present[(n - 1) // 2] + present[n // 2]) / 2)
 
 
+@pytest.mark.parametrize("cells", [None, 1, 3, 4096])
+def test_banded_median_cells_match_sorting(spark, monkeypatch, cells):
+    from loanlens.operators import statistics
+
+    if cells is not None:
+        # Every band counts as too large to sort whole, so the cell path runs.
+        monkeypatch.setattr(statistics, "BAND_SORT_ROWS", -1)
+        monkeypatch.setattr(statistics, "BAND_CELLS", cells)
+    random.seed(11)
+    # Made-up columns: heavy ties, a far outlier (a wide band), infinities, an even count, a sparse group.
+    groups = {
+        "ties": [float(random.randint(0, 4)) for _ in range(801)],
+        "outlier": [random.gauss(0, 1) for _ in range(600)] + [1e12],
+        "infinite": [float("-inf"), float("inf"), float("inf")] + [random.uniform(-5, 5) for _ in range(300)],
+        "even": [random.uniform(0, 100) for _ in range(500)],
+        "tiny": [7.0],
+    }
+    rows = [(g, v) for g, vs in groups.items() for v in vs] + [("tiny", None)]
+    df = spark.createDataFrame(rows, "FEATURE string, VALUE double")
+    for accuracy in (10, 10000):
+        got = {r["FEATURE"]: (r["MEDIAN"], r["N"])
+               for r in long_median_frame(df, ["FEATURE"], accuracy=accuracy).collect()}
+        for g, vs in groups.items():
+            present = sorted(vs)
+            n = len(present)
+            assert got[g] == ((present[(n - 1) // 2] + present[n // 2]) / 2, n), (g, accuracy)
+
+
 def test_holdout_split_is_seeded_and_near_a_fifth(spark, sf001):
     train = Tables(spark, sf001).application_train.select("SK_ID_CURR")
     a = {r["SK_ID_CURR"]: r["SPLIT"] for r in sampling.holdout_split(train, 11).collect()}
