@@ -132,8 +132,10 @@ def missing_profile(t: Tables) -> DataFrame:
 def history_input_validation(t: Tables) -> DataFrame:
     """Per table: rows with a NULL key, rows sharing a key, orphan rows and exact repeats (28 checks).
 
-    Each check is one grouped aggregate that also counts the table's rows, so
-    the four results are simply stacked.
+    The NULL-key and shared-key checks (and, for the application tables, the
+    orphan check, which is 0 by definition) come from one grouped count per
+    key; the orphan and repeat checks are one aggregate each.  Every aggregate
+    also counts the table's rows, so the results are simply stacked.
     """
     app_ids = applicant_ids(t).select("SK_ID_CURR").distinct().withColumn("_known", F.lit(True))
     bureau_ids = t.bureau.select("SK_ID_BUREAU").distinct().withColumn("_known", F.lit(True))
@@ -145,23 +147,28 @@ def history_input_validation(t: Tables) -> DataFrame:
         any_null = F.lit(False)
         for k in keys:
             any_null = any_null | qcol(k).isNull()
-        checks = {"null_key": df.agg(F.count_if(any_null).cast("long").alias("FAILED_ROWS"), rows)}
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        checks["duplicate_key"] = per_key.agg(
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("FAILED_ROWS"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("TOTAL_ROWS"))
+        total = F.coalesce(F.sum("n"), F.lit(0)).cast("long")
+        key_checks = [("null_key", F.coalesce(F.sum(F.when(any_null, F.col("n"))), F.lit(0)).cast("long")),
+                      ("duplicate_key", F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long"))]
+        checks = []
         if name in ("application_train", "application_test"):
-            checks["orphan"] = df.agg(F.lit(0).cast("long").alias("FAILED_ROWS"), rows)
+            key_checks.append(("orphan", F.lit(0).cast("long")))
         else:
             parent, key = (bureau_ids, "SK_ID_BUREAU") if name == "bureau_balance" else (app_ids, "SK_ID_CURR")
             flagged = df.select(key).join(parent, key, "left")
-            checks["orphan"] = flagged.agg(F.count_if(F.col("_known").isNull()).cast("long").alias("FAILED_ROWS"), rows)
+            checks.append(("orphan", flagged.agg(
+                F.count_if(F.col("_known").isNull()).cast("long").alias("FAILED_ROWS"), rows)))
+        stacked = F.array(*[F.struct(F.lit(c).alias("CHECK_NAME"), e.alias("FAILED_ROWS"), total.alias("TOTAL_ROWS"))
+                            for c, e in key_checks])
+        frames.append(per_key.select(F.inline(stacked)).select(F.lit(name).alias("TABLE_NAME"), "CHECK_NAME",
+                                                                "FAILED_ROWS", "TOTAL_ROWS"))
         content = [c for c in df.columns if c != "_seq"]
         copies = df.groupBy(*[qcol(c) for c in content]).agg(F.count(F.lit(1)).alias("n"))
-        checks["repeated_row"] = copies.agg(
+        checks.append(("repeated_row", copies.agg(
             F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("FAILED_ROWS"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("TOTAL_ROWS"))
-        for check, frame in checks.items():
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("TOTAL_ROWS"))))
+        for check, frame in checks:
             frames.append(frame.select(F.lit(name).alias("TABLE_NAME"), F.lit(check).alias("CHECK_NAME"),
                                        "FAILED_ROWS", "TOTAL_ROWS"))
     return _union(frames)

@@ -165,3 +165,16 @@ def test_hot_applicant_does_not_change_other_applicants(spark, sf001):
                instalment_features(t.installments_payments.where("SK_ID_CURR <> 100001")).collect()}
     assert 100001 in full and 100001 not in without
     assert all(full[k] == v for k, v in without.items())
+
+
+def test_validation_key_checks_match_pandas(spark, odd):
+    from loanlens.plans.profiling import TABLE_KEYS, history_input_validation
+
+    got = {(r["TABLE_NAME"], r["CHECK_NAME"]): (r["FAILED_ROWS"], r["TOTAL_ROWS"])
+           for r in history_input_validation(Tables(spark, odd)).collect()}
+    assert len(got) == 28
+    for name, keys in TABLE_KEYS.items():
+        pdf = Tables(spark, odd).get(name).select(*keys).toPandas()
+        sizes = pdf.groupby(list(keys), dropna=False).size()
+        assert got[(name, "null_key")] == (int(pdf[list(keys)].isna().any(axis=1).sum()), len(pdf))
+        assert got[(name, "duplicate_key")] == (int(sizes[sizes > 1].sum()), len(pdf))
