@@ -8,28 +8,45 @@ by the row's key, so a retried task or a rerun gives the same pieces.
 
 from __future__ import annotations
 
-import math
-import random
-from bisect import bisect
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.text_columns import LONGEST_CACHED_WORD, WordCache, in_slices, tokenizer_file
+from loanlens.llm.text_columns import in_slices, tokenizer_file
 from loanlens.llm.token_counts import SEGMENT, SPACE_MARK
 
 
+#: An odd base has an inverse modulo 2**64, so hashes of substrings follow from running sums.
+BASE = np.uint64(0x9E3779B97F4A7C55)
+UNBASE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
+POWERS = np.multiply.accumulate(np.full(256, BASE, np.uint64)) * UNBASE
+
+
+def characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
+
+
+def mixed(state: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit numbers from running ones."""
+    state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ state >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return state ^ state >> np.uint64(31)
+
+
 class PieceSampler:
-    """Segment lattices of one model.
+    """The piece lattices of one model.
 
     A piece weighs ``1 / (its place in the model's order of scores + 1) ** sharpness``:
     Zipf's law turns the order in which pieces were learned into frequencies.
+    Pieces hold spaces only at their start, so a text is a row of segments with a
+    lattice each.  The lattices of a batch's distinct segments are filtered
+    together, one character position at a time, and sampled together.
     """
 
     def __init__(self, model_file: str, sharpness: float):
@@ -37,58 +54,105 @@ class PieceSampler:
         usable = [i for i in range(model.get_piece_size())
                   if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         usable.sort(key=lambda i: (-model.get_score(i), i))
-        self.ids = {model.id_to_piece(i).replace(SPACE_MARK, " "): i for i in usable}
-        self.weights = {piece: -sharpness * math.log(at + 2) for at, piece in enumerate(self.ids)}
-        self.longest = max(map(len, self.ids))
-        self.bytes = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.content = {i: piece.encode() for piece, i in self.ids.items()}
-        self.content |= {i: bytes([b]) for b, i in enumerate(self.bytes)}
-        self.lattices = WordCache(self.lattice, limit=60_000)
-
-    def filtered(self, segment: str) -> list[float]:
-        """Log of the summed weights of all paths to each position."""
-        sums = [0.0]
-        for end in range(1, len(segment) + 1):
-            arriving = [sums[start] + weight for start, _, weight in self.last_pieces(segment, end)]
-            top = max(arriving)
-            sums.append(top + math.log(sum(math.exp(a - top) for a in arriving)))
-        return sums
-
-    def last_pieces(self, segment: str, end: int) -> list[tuple[int, tuple[int, ...], float]]:
-        """Pieces that end at ``end``: (start, ids, log weight). A character without a piece is written as bytes."""
-        found = []
-        for start in range(max(0, end - self.longest), end):
-            piece = segment[start:end]
-            if piece in self.ids:
-                found.append((start, (self.ids[piece],), self.weights[piece]))
-        if segment[end - 1] not in self.ids:
-            found.append((end - 1, tuple(self.bytes[b] for b in reversed(piece.encode())), -30.0))
-        return found
-
-    def choices(self, segment: str, sums: list[float], end: int) -> tuple[list[float], list]:
-        """The last piece of a path to ``end``: cumulative probabilities and (start, ids)."""
-        last = self.last_pieces(segment, end)
-        shares = list(accumulate(math.exp(sums[start] + weight - sums[end]) for start, _, weight in last))
-        shares[-1] = 1.0
-        return shares, [(start, ids) for start, ids, _ in last]
-
-    def lattice(self, segment: str) -> list:
-        sums = self.filtered(segment)
-        if len(segment) > LONGEST_CACHED_WORD:  # only visited positions are worked out
-            return [segment, sums]
-        return [None, *(self.choices(segment, sums, end) for end in range(1, len(segment) + 1))]
-
-    def sample(self, text: str, seed: str) -> np.ndarray:
-        draw, found = random.Random(seed).random, []
-        for segment in SEGMENT.findall(text):
-            end, table, path = len(segment), self.lattices[segment], []
-            while end:
-                shares, pieces = table[end] if table[0] is None else self.choices(*table, end)
-                end, ids = pieces[bisect(shares, draw()) if len(shares) > 1 else 0]
-                path += ids
-            path.reverse()
-            found += path
-        return np.array(found, dtype=np.int32)
+        pieces = [model.id_to_piece(i).replace(SPACE_MARK, " ") for i in usable]
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        self.content = {i: piece.encode() for i, piece in zip(usable, pieces)}
+        self.content |= {int(i): bytes([b]) for b, i in enumerate(self.bytes)}
+        self.longest = max(map(len, pieces))
+        ids, weights = np.array(usable), -sharpness * np.log(np.arange(len(pieces)) + 2.0)
+        #: By length: sorted hashes of the pieces, their characters, ids and log weights.
+        self.tables = []
+        for size in range(1, self.longest + 1):
+            of_size = np.array([at for at, piece in enumerate(pieces) if len(piece) == size], dtype=np.int64)
+            letters = characters("".join(pieces[at] for at in of_size)).reshape(-1, size)
+            hashes = (letters.astype(np.uint64) * POWERS[:size]).sum(axis=1, dtype=np.uint64)
+            order = np.argsort(hashes)
+            self.tables.append((hashes[order], letters[order], ids[of_size[order]], weights[of_size[order]]))
+
+    def lattice(self, letters: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and log weights of the pieces of each length (columns) that end at each position (rows).
+
+        ``within`` is the position's place in its segment, from 1.  A character
+        without a piece is its byte, or minus its code point if it has several.
+        """
+        n = len(letters)
+        ids, weights = np.full((n, self.longest), -1, np.int32), np.full((n, self.longest), -np.inf, np.float32)
+        places = np.arange(n)
+        back = np.multiply.accumulate(np.full(n + 1, UNBASE, np.uint64)) * BASE  # BASE ** -place
+        sums = np.concatenate([[np.uint64(0)], np.cumsum(letters.astype(np.uint64) * np.multiply.accumulate(
+            np.full(n, BASE, np.uint64)) * UNBASE, dtype=np.uint64)])
+        for size, (hashes, spelled, piece_ids, piece_weights) in enumerate(self.tables, 1):
+            if not len(hashes):
+                continue
+            ends = places[within >= size]
+            starts = ends - size + 1
+            wanted = (sums[ends + 1] - sums[starts]) * back[starts]
+            at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+            hit = hashes[at] == wanted
+            ends, starts, at = ends[hit], starts[hit], at[hit]
+            same = np.ones(len(at), bool)
+            for k in range(size):
+                same &= letters[starts + k] == spelled[at, k]
+            ids[ends[same], size - 1], weights[ends[same], size - 1] = piece_ids[at[same]], piece_weights[at[same]]
+        bare = np.isinf(weights[:, 0]) & ((letters >= 128) | np.isinf(weights).all(axis=1) | (letters < 32))
+        ids[bare, 0] = np.where(letters[bare] < 128, self.bytes[np.minimum(letters[bare], 127)], -letters[bare].astype(np.int64))
+        weights[bare, 0] = -30.0
+        return ids, weights
+
+    def sample(self, texts: list[str], seeds: list[str]) -> list[np.ndarray]:
+        """One drawn path of ids per text."""
+        numbers: dict[str, int] = {}
+        rows = [[numbers.setdefault(x, len(numbers)) for x in SEGMENT.findall(text)] for text in texts]
+        per_row = np.array([len(r) for r in rows])
+        if not per_row.sum():
+            return [np.zeros(0, np.int32)] * len(texts)
+        segment = np.concatenate([np.array(r, dtype=np.int64) for r in rows])
+        lengths = np.array([len(x) for x in numbers])
+        letters, stops = characters("".join(numbers)), np.cumsum(lengths)
+        within = np.arange(1, len(letters) + 1) - np.repeat(stops - lengths, lengths)
+        ids, table = self.lattice(letters, within)
+
+        sums, order = np.zeros(len(letters), np.float64), np.argsort(within, kind="stable")
+        for now in np.split(order, np.cumsum(np.bincount(within)[1:])[:-1]):  # all positions at one place in their segment
+            place = int(within[now[0]])
+            width = min(place, self.longest)
+            before = sums[np.maximum(now[:, None] - np.arange(1, width + 1), 0)]
+            if place == width:
+                before[:, -1] = 0
+            total = table[now, :width] + before
+            top = total.max(axis=1)
+            share = np.exp(total - top[:, None])
+            whole = share.sum(axis=1)
+            sums[now] = top + np.log(whole)
+            shares = np.cumsum(share, axis=1) / whole[:, None]
+            last = width - 1 - np.argmax(share[:, ::-1] > 0, axis=1)
+            shares[np.arange(width) >= last[:, None]] = 2  # the last possible piece takes all that rounding leaves
+            table[now, :width] = shares
+
+        row_seeds = np.array([xxhash.xxh64_intdigest(x) for x in seeds], dtype=np.uint64)
+        nth = np.arange(len(segment)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
+        state = np.repeat(row_seeds, per_row) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        at, left, active, drawn = stops[segment] - 1, lengths[segment], np.arange(len(segment)), []
+        taken = np.zeros(len(segment), np.int64)
+        while len(active):
+            state = mixed(state + np.uint64(1))
+            size = (table[at] <= ((state >> np.uint64(11)) * 2.0 ** -53)[:, None]).argmin(axis=1)
+            drawn.append((active, taken[active], ids[at, size]))
+            taken[active] += 1
+            at, left = at - size - 1, left - size - 1
+            more = left > 0
+            at, left, active, state = at[more], left[more], active[more], state[more]
+        ends = np.cumsum(taken)
+        path = np.empty(ends[-1], np.int32)
+        for which, step, found in drawn:  # drawn from the end of each segment
+            path[ends[which] - 1 - step] = found
+        return [self.spelled_out(x) for x in np.split(path, ends[np.cumsum(per_row)[:-1] - 1] * (np.cumsum(per_row)[:-1] > 0))]
+
+    def spelled_out(self, path: np.ndarray) -> np.ndarray:
+        """``path`` with byte ids in place of negative code points."""
+        if not len(path) or path.min() >= 0:
+            return path
+        return np.concatenate([[i] if i >= 0 else self.bytes[list(chr(-i).encode())] for i in path.tolist()]).astype(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.content.__getitem__, ids.tolist())).decode()
@@ -120,8 +184,16 @@ def with_sampled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text"
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         sampler = piece_sampler(path, sharpness)
         for keys, texts in batches:
-            yield from in_slices((sampler.sample(t.as_py() or "", f"{seed}:{k.as_py()}")
-                                  for k, t in zip(keys, texts)), len, _int_lists)
+            bodies, seeds, size = [], [], 0
+            for k, t in zip(keys, texts):
+                bodies.append(t.as_py() or "")
+                seeds.append(f"{seed}:{k.as_py()}")
+                size += len(bodies[-1])
+                if size > 800_000:
+                    yield _int_lists(sampler.sample(bodies, seeds))
+                    bodies, seeds, size = [], [], 0
+            if bodies:
+                yield _int_lists(sampler.sample(bodies, seeds))
 
     return docs.withColumn(into, encode(F.col(f"`{key}`").cast("string"), F.col(f"`{text}`").cast("string")))
 
