@@ -284,7 +284,7 @@ def _numeric_rows(spark: SparkSession, data_dir: str, scaled: bool) -> tuple[Dat
     cols = ["SK_ID_CURR", "TARGET", *preparation.APPLICATION_NUMERIC]
     train = t.application_train.select(*cols)
     test = t.application_test.select(*[c for c in cols if c != "TARGET"])
-    prep = preparation.fit_preparation(train, test)
+    prep = preparation.fit_preparation(train)
     if not scaled:
         prep.lows = {n: 0.0 for n in prep.lows}
         prep.highs = {n: 1.0 for n in prep.highs}
@@ -405,3 +405,15 @@ def streaming_pos_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFra
 def streams_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A history table read as a stream (every file of the table becomes input)."""
     return stream_table(spark, _table_path(data_dir, name), name)
+
+
+def saved_network_scores(spark: SparkSession, data_dir: str, models_root: str, mode: str = "score",
+                         max_rounds: int = 100) -> DataFrame:
+    """Score the test applicants with the newest network saved under ``models_root``.
+
+    With mode "continue" its training goes on first, for up to ``max_rounds``
+    rounds, and the result is saved beside it.
+    """
+    run_dir = new_run_dir(spark, "saved-network")
+    train, test = scoring.write_feature_tables(spark, _t(spark, data_dir), run_dir)
+    return scoring.resume_network(spark, train, test, models_root, run_dir, SEED, mode, max_rounds)

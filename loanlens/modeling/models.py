@@ -12,6 +12,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_PARTITION = 20_000
+
 # Hidden layer widths of the network classifier.
 NETWORK_HIDDEN = (286, 286, 143, 72, 36)
 
@@ -25,8 +27,14 @@ def as_training_rows(df: DataFrame, features: str = "features", label: str = "TA
 
 
 def train_boosted_trees(rows: DataFrame, seed: int, rounds: int = 100, step: float = 0.1, depth: int = 5,
-                        min_rows_per_leaf: int = 1):
-    """Gradient-boosted trees on log loss.  Depth 5 caps a tree at 32 leaves (about the intended 23)."""
+                        min_rows_per_leaf: int = 1, key: str = "SK_ID_CURR"):
+    """Gradient-boosted trees on log loss.  Depth 5 caps a tree at 32 leaves (about the intended 23).
+
+    Split points come from a sample drawn partition by partition, so the rows
+    are laid out by ``key`` first: the model does not depend on how they arrive.
+    """
+    parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
+    rows = rows.repartition(parts, key).sortWithinPartitions(key)
     gbt = GBTClassifier(featuresCol="vec", labelCol="label", maxIter=rounds, stepSize=step, maxDepth=depth,
                         minInstancesPerNode=min_rows_per_leaf, lossType="logistic", seed=seed,
                         checkpointInterval=10, cacheNodeIds=False)

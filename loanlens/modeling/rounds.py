@@ -38,7 +38,8 @@ def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows:
 
     ``fit_rows`` and ``holdout_rows`` carry ``key``, ``label`` and MLlib's
     ``label``/``vec`` columns.  With ``prior_history`` (and the weights and hard
-    rows of its last round) training resumes with the next round number.
+    rows of its last round) training resumes with the next round number, and
+    rounds without progress are counted anew.
     """
     history = list(prior_history or [])
     metrics = [h[2] for h in history]
@@ -51,20 +52,23 @@ def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows:
         rows = sample if hard_keys is None else sample.unionByName(fit_rows.join(hard_keys, key, "left_semi"))
         model = train_network(rows, seed, width, hidden, iterations, weights)
         weights = model.weights
-        scored = class_probability(model, rows, [key, label])
+        scored_path = f"{work_dir}/scored/round={r}"
+        (class_probability(model, rows, [key, label]).withColumn("_part", F.lit("train"))
+         .unionByName(class_probability(model, holdout_rows, [key, label]).withColumn("_part", F.lit("holdout")))
+         .write.mode("overwrite").parquet(scored_path))
+        both = spark.read.parquet(scored_path)
+        scored = both.where(F.col("_part") == "train")
         hard_path = f"{work_dir}/hard/round={r}"
         hard_examples(scored, "PROBABILITY", label).select(key).distinct().write.mode("overwrite").parquet(hard_path)
         hard_keys = spark.read.parquet(hard_path)
         hard_count = hard_keys.count()
-        both = (scored.withColumn("_part", F.lit("train"))
-                .unionByName(class_probability(model, holdout_rows, [key, label]).withColumn("_part", F.lit("holdout"))))
         aucs = {a["_part"]: a for a in roc_auc(both, "PROBABILITY", label, by=["_part"]).collect()}
         train_auc = aucs["train"]["AUC"] if "train" in aucs else None
         holdout_auc = aucs["holdout"]["AUC"] if "holdout" in aucs else None
         sample_rows = (aucs["train"]["N_POS"] + aucs["train"]["N_NEG"]) if "train" in aucs else 0
         history.append((r, train_auc, holdout_auc, sample_rows, hard_count))
         metrics.append(holdout_auc if holdout_auc is not None else 0.0)
-        if stop_round(metrics, patience) is not None:
+        if stop_round(metrics, patience, max(2, len(prior_history or []))) is not None:
             break
     return RoundsResult(model, history, hard_path)
 

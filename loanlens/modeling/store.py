@@ -7,6 +7,9 @@ import datetime as _dt
 from pyspark.sql import SparkSession
 
 
+SAVED_MARK = "_SAVED"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -19,13 +22,20 @@ def timestamped_path(root: str, prefix: str) -> str:
     return f"{root.rstrip('/')}/{prefix}-{stamp}"
 
 
+def mark_saved(spark: SparkSession, path: str) -> None:
+    """Mark a folder as completely saved; folders without the mark are never read."""
+    fs, p = _fs(spark, f"{path}/{SAVED_MARK}")
+    fs.create(p, True).close()
+
+
 def list_saved(spark: SparkSession, root: str, prefix: str) -> list[str]:
-    """Saved folders under ``root`` whose names start with ``prefix-``, oldest first."""
+    """Completely saved folders under ``root`` whose names start with ``prefix-``, oldest first."""
     fs, p = _fs(spark, root)
     if not fs.exists(p):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-    return [f"{root.rstrip('/')}/{n}" for n in sorted(n for n in names if n.startswith(prefix + "-"))]
+    found = [f"{root.rstrip('/')}/{n}" for n in sorted(n for n in names if n.startswith(prefix + "-"))]
+    return [path for path in found if fs.exists(_fs(spark, f"{path}/{SAVED_MARK}")[1])]
 
 
 def latest_saved(spark: SparkSession, root: str, prefix: str) -> str:

@@ -4,8 +4,8 @@ An exact median by ``percentile`` keeps every distinct value of a column in one
 aggregation buffer.  :func:`exact_medians` instead narrows each column to a
 thin band around the middle rank with an approximate sketch, then counts
 exactly inside the band, so only a few thousandths of the values are ever
-counted; a band too large for one task is cut into cells and only the cells
-holding the middle ranks are sorted.  It widens the band if the sketch missed.
+counted; the band is cut into cells and only the cells holding the middle ranks
+are sorted.  It widens the band if the sketch missed.
 """
 
 from __future__ import annotations
@@ -26,8 +26,7 @@ def to_long(df: DataFrame, ids: list[str], cols: Iterable[str], feature: str = "
     return casted.unpivot(ids, cols, feature, value)
 
 
-# Largest median band sorted whole in one task, and the equal-width cells a larger band is cut into.
-BAND_SORT_ROWS = 1 << 21
+# Equal-width cells a median band is cut into.
 BAND_CELLS = 4096
 
 
@@ -58,29 +57,21 @@ def _median_pass(vals: DataFrame, keys: list[str], accuracy: int, margin: float)
               .join(F.broadcast(info), keys))
     k1 = F.floor((F.col("_n") - 1) / 2)
     k2 = F.floor(F.col("_n") / 2)
-    # Rows a band can hold: its quantile span plus the sketch's rank error at each end.
-    widest = max((r["_n"] for r in found), default=0) * (hi_q - lo_q + 2.0 / accuracy)
-    if widest <= BAND_SORT_ROWS:
-        by_value = Window.partitionBy(*keys).orderBy("_v")
-        ranked = inside.withColumn("_upto", F.col("_below") + F.sum("_c").over(
-            by_value.rowsBetween(Window.unboundedPreceding, 0)))
-    else:
-        # A band too large for one sorted task is cut into equal-width cells; only the cells
-        # holding a middle rank are ranked value by value.
-        width = F.col("_hi") - F.col("_lo")
-        cell = F.when((width > 0) & (width < F.lit(float("inf"))),
-                      F.least(F.floor((F.col("_v") - F.col("_lo")) / width * BAND_CELLS), F.lit(BAND_CELLS - 1)))
-        inside = inside.withColumn("_cell", F.coalesce(cell, F.lit(0)).cast("long"))
-        by_cell = Window.partitionBy(*keys).orderBy("_cell")
-        cells = (inside.groupBy(*keys, "_cell")
-                 .agg(F.sum("_c").alias("_cc"), F.first("_below").alias("_below"), F.first("_n").alias("_n"))
-                 .withColumn("_upto", F.col("_below") + F.sum("_cc").over(
-                     by_cell.rowsBetween(Window.unboundedPreceding, 0)))
-                 .withColumn("_from", F.col("_upto") - F.col("_cc")))
-        hit = cells.where(_covers(k1) | _covers(k2)).select(*keys, "_cell", F.col("_from").alias("_cell_from"))
-        by_value = Window.partitionBy(*keys, "_cell").orderBy("_v")
-        ranked = inside.join(F.broadcast(hit), [*keys, "_cell"]).withColumn(
-            "_upto", F.col("_cell_from") + F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
+    # Only the cells holding a middle rank are ranked value by value.
+    width = F.col("_hi") - F.col("_lo")
+    cell = F.when((width > 0) & (width < F.lit(float("inf"))),
+                  F.least(F.floor((F.col("_v") - F.col("_lo")) / width * BAND_CELLS), F.lit(BAND_CELLS - 1)))
+    inside = inside.withColumn("_cell", F.coalesce(cell, F.lit(0)).cast("long"))
+    by_cell = Window.partitionBy(*keys).orderBy("_cell")
+    cells = (inside.groupBy(*keys, "_cell")
+             .agg(F.sum("_c").alias("_cc"), F.first("_below").alias("_below"), F.first("_n").alias("_n"))
+             .withColumn("_upto", F.col("_below") + F.sum("_cc").over(
+                 by_cell.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_from", F.col("_upto") - F.col("_cc")))
+    hit = cells.where(_covers(k1) | _covers(k2)).select(*keys, "_cell", F.col("_from").alias("_cell_from"))
+    by_value = Window.partitionBy(*keys, "_cell").orderBy("_v")
+    ranked = inside.join(F.broadcast(hit), [*keys, "_cell"]).withColumn(
+        "_upto", F.col("_cell_from") + F.sum("_c").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
     ranked = ranked.withColumn("_from", F.col("_upto") - F.col("_c"))
     picked = ranked.groupBy(*keys).agg(
         F.max(F.when(_covers(k1), F.col("_v"))).alias("_m1"),
@@ -105,8 +96,9 @@ def long_median_frame(long_df: DataFrame, keys: list[str], value: str = "VALUE",
     margin = 4.0 / accuracy
     while True:
         result = _median_pass(vals, keys, accuracy, margin)
-        if margin >= 0.5 or result.where(F.col("MEDIAN").isNull()).limit(1).count() == 0:
-            return result
+        found = result.collect()  # one row per group
+        if margin >= 0.5 or all(r["MEDIAN"] is not None for r in found):
+            return vals.sparkSession.createDataFrame(found, result.schema)
         margin = min(0.5, margin * 16)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanlens.operators.relational import left_enrich
@@ -89,23 +89,23 @@ def applicant_feature_table(t: Tables) -> DataFrame:
 
 
 def shape_audit(t: Tables) -> DataFrame:
-    """Rows and columns of the train and test tables after each stage of the feature build."""
+    """Rows and columns of the train and test tables after each stage of the feature build.
+
+    The rows are counted while the whole build runs once, so a join that
+    repeated or lost applicants would show.
+    """
     train, test = t.application_train, t.application_test
-    stages = enrich_stages(stacked_applications(train, test), history_feature_tables(t))
-    frames = []
-    extra = 0
-    for stage in STAGES:
-        df = stages[stage]
-        if stage != "application":
-            extra = len(df.columns) - len(stages["application"].columns)
-        counts = df.groupBy("SPLIT").agg(F.count(F.lit(1)).alias("ROWS"))
-        width = (F.when(F.col("SPLIT") == "train", F.lit(len(train.columns) + extra))
-                 .otherwise(F.lit(len(test.columns) + extra)))
-        frames.append(counts.select("SPLIT", F.lit(stage).alias("STAGE"), "ROWS", width.cast("long").alias("COLUMNS")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    current, seen, widths = stacked_applications(train, test), {}, {}
+    first = len(current.columns)
+    for stage, table in {"application": None, **history_feature_tables(t)}.items():
+        if table is not None:
+            current = left_enrich(current, table, "SK_ID_CURR")
+        seen[stage], widths[stage] = Observation(stage), len(current.columns) - first
+        current = current.observe(seen[stage], *[F.count_if(F.col("SPLIT") == s).alias(s) for s in ("train", "test")])
+    current.write.format("noop").mode("overwrite").save()
+    rows = [(split, stage, seen[stage].get[split], len(apps.columns) + widths[stage])
+            for split, apps in (("train", train), ("test", test)) for stage in STAGES]
+    return t.spark.createDataFrame(rows, "SPLIT string, STAGE string, ROWS long, COLUMNS long")
 
 
 # Equivalent SQL (DuckDB) for the applicant table, composed from the per-history SQL.

@@ -39,7 +39,7 @@ def card_applicant_stats(card: DataFrame) -> DataFrame:
         F.max("mature").alias("mature"),
         F.bool_or(F.coalesce(bad, F.lit(False))).alias("bad_load"),
         F.sum(F.when(usable, F.col("peak") / limit)).alias("load_sum"),
-        F.count_if(F.coalesce(usable, F.lit(False))).alias("load_n"),
+        F.count(F.when(usable, F.col("peak"))).alias("load_n"),
         *[F.sum(c).alias(c) for c in ("late", "dpd_sum", "dpd_n", "missed", "rows", "atm", "draw", "draw_n")],
     )
     loan_count = F.count(F.lit(1))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.modeling.store import list_saved
+from loanlens.modeling.store import list_saved, mark_saved, timestamped_path
 from loanlens.plans.instalments import LATEST_PAYLOAD, features_from_latest, latest_instalment_struct
 
 
@@ -40,10 +40,10 @@ class InstalmentFeatureStore:
         return list_saved(self.spark, self.root, "version")
 
     def _write(self, loans: DataFrame, features: DataFrame) -> str:
-        n = len(self._versions())
-        path = f"{self.root}/version-{n:08d}"
+        path = timestamped_path(self.root, "version")
         loans.write.parquet(f"{path}/loans")
         features.write.parquet(f"{path}/features")
+        mark_saved(self.spark, path)
         return path
 
     def current(self) -> DataFrame:

@@ -10,7 +10,7 @@ with many rows is ever handled by a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.operators.ordered import latest_rows_by_join
@@ -56,16 +56,6 @@ def _loan_month_sums(pos: DataFrame) -> DataFrame:
     )
 
 
-def _loan_stats(months: DataFrame) -> DataFrame:
-    """Per loan (SK_ID_PREV): newest month, delinquency over all months, and its main applicant."""
-    per_applicant = months.groupBy("SK_ID_PREV", "SK_ID_CURR").agg(F.sum("rows").alias("rows"))
-    owner = per_applicant.groupBy("SK_ID_PREV").agg(
-        F.max(F.struct("rows", (-F.col("SK_ID_CURR")).alias("neg_curr"))).alias("owner"))
-    stats = months.groupBy("SK_ID_PREV").agg(
-        F.max("MONTHS_BALANCE").alias("top"), *_dpd_from_sums("SK_DPD", "dpd"), *_dpd_from_sums("SK_DPD_DEF", "def"))
-    return stats.join(owner.select("SK_ID_PREV", (-F.col("owner.neg_curr")).alias("SK_ID_CURR")), "SK_ID_PREV")
-
-
 def pos_loan_delinquency(pos: DataFrame) -> DataFrame:
     """Per loan: max, total and mean days past due, plain and with tolerance, over all its months.
 
@@ -73,12 +63,14 @@ def pos_loan_delinquency(pos: DataFrame) -> DataFrame:
     smaller id on a tie), so a stray row under another applicant cannot split
     the loan.
     """
-    months = pos.groupBy("SK_ID_PREV", "MONTHS_BALANCE", "SK_ID_CURR").agg(
+    shares = pos.groupBy("SK_ID_PREV", "SK_ID_CURR").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max("SK_DPD").alias("dpd_max"), F.sum("SK_DPD").alias("dpd_sum"), F.count("SK_DPD").alias("dpd_n"),
         F.max("SK_DPD_DEF").alias("def_max"), F.sum("SK_DPD_DEF").alias("def_sum"),
         F.count("SK_DPD_DEF").alias("def_n"))
-    return _loan_stats(months).select("SK_ID_PREV", "SK_ID_CURR", *DPD_STATS)
+    owner = F.max(F.struct("rows", (-F.col("SK_ID_CURR")).alias("neg_curr")))["neg_curr"]
+    return shares.where("SK_ID_PREV is not null").groupBy("SK_ID_PREV").agg(
+        (-owner).alias("SK_ID_CURR"), *_dpd_from_sums("SK_DPD", "dpd"), *_dpd_from_sums("SK_DPD_DEF", "def"))
 
 
 def pos_latest_snapshot(pos: DataFrame) -> DataFrame:
@@ -99,8 +91,17 @@ def pos_features(pos: DataFrame) -> DataFrame:
     applicant without latest rows.
     """
     months = _loan_month_sums(pos)
-    loans = _loan_stats(months).drop("SK_ID_CURR")
-    rows = months.join(loans, "SK_ID_PREV", "left")
+    # A loan has few (month, applicant) sums, however many rows it has, so its totals are a window over them.
+    loan = Window.partitionBy("SK_ID_PREV")
+    totals = {"top": F.max("MONTHS_BALANCE"), "SK_DPD_MAX": F.max("dpd_max"), "SK_DPD_SUM": F.sum("dpd_sum"),
+              "dpd_all": F.sum("dpd_n"), "SK_DPD_DEF_MAX": F.max("def_max"), "SK_DPD_DEF_SUM": F.sum("def_sum"),
+              "def_all": F.sum("def_n")}
+    rows = months.select("*", *[F.when(F.col("SK_ID_PREV").isNotNull(), total.over(loan)).alias(name)
+                                for name, total in totals.items()])
+    rows = rows.withColumns({
+        "SK_DPD_SUM": F.when(F.col("SK_ID_PREV").isNotNull(), F.coalesce("SK_DPD_SUM", F.lit(0))),
+        "SK_DPD_DEF_SUM": F.when(F.col("SK_ID_PREV").isNotNull(), F.coalesce("SK_DPD_DEF_SUM", F.lit(0))),
+        "SK_DPD_MEAN": F.try_divide("SK_DPD_SUM", "dpd_all"), "SK_DPD_DEF_MEAN": F.try_divide("SK_DPD_DEF_SUM", "def_all")})
     latest = F.col("MONTHS_BALANCE") == F.col("top")
     w = F.when(latest, F.col("rows"))
 

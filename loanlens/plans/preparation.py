@@ -26,7 +26,7 @@ import json
 import math
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -41,9 +41,6 @@ APPLICATION_NUMERIC = ("CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_AN
                        "DAYS_BIRTH", "DAYS_EMPLOYED", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3",
                        "REGION_RATING_CLIENT", "HOUR_APPR_PROCESS_START", "FLAG_DOCUMENT_3")
 
-MAX_LEVELS = 100_000
-
-
 def string_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
 
@@ -52,22 +49,28 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL, "SPLI
     return [f.name for f in df.schema.fields if not isinstance(f.dataType, StringType) and f.name not in exclude]
 
 
-def string_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str | None]]:
-    """Distinct values (NULL included) of each string column, computed in Spark, collected as a vocabulary.
+def level_table(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct non-null values of each string column: (COLUMN, LEVEL)."""
+    return melt(df, [], [(c, qcol(c)) for c in cols], "COLUMN", "LEVEL").where("LEVEL is not null").distinct()
 
-    Fails rather than truncating when the vocabulary is too large to encode.
-    """
+
+def string_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """The sorted values of each string column: the vocabulary of a model, as long as its matrix is wide."""
+    levels: dict[str, list[str]] = {c: [] for c in cols}
+    for r in level_table(df, cols).collect() if cols else []:
+        levels[r["COLUMN"]].append(r["LEVEL"])
+    return {c: sorted(found) for c, found in levels.items()}
+
+
+def binary_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """The values of the string columns that have at most two and no NULL, found without listing any others."""
     if not cols:
         return {}
-    long_df = melt(df, [], [(c, qcol(c)) for c in cols], "COLUMN", "LEVEL")
-    distinct = long_df.distinct()
-    found = distinct.limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"more than {MAX_LEVELS} category levels; refusing to one-hot encode")
-    levels: dict[str, list[str | None]] = {c: [] for c in cols}
-    for r in found:
-        levels[r["COLUMN"]].append(r["LEVEL"])
-    return levels
+    ends = df.agg(*[f(qcol(c)).alias(f"{name}_{i}") for i, c in enumerate(cols)
+                    for name, f in (("lo", F.min), ("hi", F.max))]).first()
+    other = df.agg(*[F.bool_or(~F.coalesce(qcol(c).isin(ends[f"lo_{i}"], ends[f"hi_{i}"]), F.lit(False))).alias(f"o_{i}")
+                     for i, c in enumerate(cols)]).first()
+    return {c: sorted({ends[f"lo_{i}"], ends[f"hi_{i}"]}) for i, c in enumerate(cols) if other[f"o_{i}"] is False}
 
 
 @dataclass
@@ -82,16 +85,10 @@ class Encoding:
     @staticmethod
     def fit(train: DataFrame, test: DataFrame | None = None) -> "Encoding":
         cols = string_columns(train)
-        train_lv = string_levels(train, cols)
-        binary = {c: sorted(v for v in lv if v is not None)
-                  for c, lv in train_lv.items() if None not in lv and len(lv) <= 2}
+        binary = binary_levels(train, cols)
         onehot = [c for c in cols if c not in binary]
-        train_levels = {c: sorted(v for v in train_lv[c] if v is not None) for c in onehot}
-        test_levels = {}
-        if test is not None:
-            test_lv = string_levels(test, [c for c in onehot if c in test.columns])
-            test_levels = {c: sorted(v for v in lv if v is not None) for c, lv in test_lv.items()}
-        return Encoding(cols, binary, train_levels, test_levels)
+        test_levels = string_levels(test, [c for c in onehot if c in test.columns]) if test is not None else {}
+        return Encoding(cols, binary, string_levels(train, onehot), test_levels)
 
     def binary_code(self, c: str) -> Column:
         """0/1 code of a binary column; a value outside the training values fails the job."""
@@ -197,8 +194,8 @@ def fit_preparation(train: DataFrame, test: DataFrame | None = None, approximate
     """Fit encodings, medians and bounds on ``train``; ``test`` only decides which features are kept.
 
     One narrow aggregate over the melted (split, feature, value) rows profiles
-    every feature of both tables; medians are computed only for features that
-    have NULLs to fill.  Test rows never enter a statistic.
+    every feature of both tables; each numeric feature gets a median to fill NULLs
+    with.  Test rows never enter a statistic.
     """
     enc = Encoding.fit(train, test)
     features = enc.aligned(train, test)
@@ -210,23 +207,18 @@ def fit_preparation(train: DataFrame, test: DataFrame | None = None, approximate
     profile = {(r["SPLIT"], r["FEATURE"]): r for r in stacked.groupBy("SPLIT", "FEATURE").agg(
         F.count("VALUE").alias("n"), F.count(F.lit(1)).alias("rows"),
         F.min("VALUE").alias("lo"), F.max("VALUE").alias("hi")).collect()}
-    kept, need_median = [], []
-    for f_ in features:
-        tr = profile.get(("train", f_[0]))
-        if tr is None or tr["n"] == 0:
-            continue
-        kept.append(f_)
-        te = profile.get(("test", f_[0]))
-        if tr["n"] < tr["rows"] or (te is not None and te["n"] < te["rows"]):
-            need_median.append(f_[0])
-    if not need_median:
+    kept = [f_ for f_ in features if ("train", f_[0]) in profile and profile["train", f_[0]]["n"] > 0]
+    # Later tables may lack values where these two have them all, so every numeric feature gets a median.
+    numeric = [(n, enc.expression((n, source, level))) for n, source, level in kept
+               if level is None and source not in enc.binary]
+    numbers = melt(train, [], numeric) if numeric else None
+    if numbers is None:
         medians = {}
     elif approximate:
-        med_rows = train_long.where(F.col("FEATURE").isin(need_median)).groupBy("FEATURE").agg(
-            F.percentile_approx("VALUE", 0.5, 10000).alias("m")).collect()
-        medians = {r["FEATURE"]: r["m"] for r in med_rows}
+        medians = {r["FEATURE"]: r["m"] for r in numbers.groupBy("FEATURE").agg(
+            F.percentile_approx("VALUE", 0.5, 10000).alias("m")).collect()}
     else:
-        medians = long_medians(train_long.where(F.col("FEATURE").isin(need_median)))
+        medians = long_medians(numbers)
     lows, highs = {}, {}
     for f_ in kept:
         tr = profile[("train", f_[0])]
@@ -255,31 +247,41 @@ def stacked(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
 
 def binary_codes(train: DataFrame, test: DataFrame) -> DataFrame:
     """(SK_ID_CURR, COLUMN_NAME, CODE) for every applicant and binary string column."""
-    enc = Encoding.fit(train)
-    cols = [c for c in enc.columns if c in enc.binary]
+    binary = binary_levels(train, string_columns(train))
+    enc, cols = Encoding(string_columns(train), binary, {}), list(binary)
     both = stacked(train, test, cols)
     return melt(both, [KEY], [(c, enc.binary_code(c)) for c in cols], "COLUMN_NAME", "CODE")
 
 
 def one_hot_indicators(train: DataFrame, test: DataFrame) -> DataFrame:
     """(SK_ID_CURR, SPLIT, FEATURE, VALUE) over each table's own observed levels of non-binary columns."""
-    enc = Encoding.fit(train, test)
-    parts = []
-    for split, df, levels in (("train", train, enc.train_levels), ("test", test, enc.test_levels)):
-        pairs = [(f"{c}_{v}", Encoding.indicator(c, v)) for c in levels for v in levels[c]]
-        if pairs:
-            parts.append(melt(df.withColumn("SPLIT", F.lit(split)), [KEY, "SPLIT"], pairs))
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out
+    binary, parts = binary_levels(train, string_columns(train)), []
+    for split, df in (("train", train), ("test", test)):
+        cols = [c for c in string_columns(df) if c not in binary]
+        values = melt(df.withColumn("SPLIT", F.lit(split)), [KEY, "SPLIT"], [(c, qcol(c)) for c in cols], "COLUMN", "HELD")
+        parts.append(values.join(level_table(df, cols), "COLUMN").select(
+            KEY, "SPLIT", F.concat_ws("_", "COLUMN", "LEVEL").alias("FEATURE"),
+            F.col("HELD").eqNullSafe(F.col("LEVEL")).cast("long").alias("VALUE")))
+    return parts[0].unionByName(parts[1])
 
 
 def aligned_columns(spark: SparkSession, train: DataFrame, test: DataFrame) -> DataFrame:
     """(FEATURE, POSITION): encoded features present in both tables, 1-based in training order."""
-    enc = Encoding.fit(train, test)
-    names = [n for n, _, _ in enc.aligned(train, test)]
-    return spark.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "FEATURE string, POSITION long")
+    texts = string_columns(train)
+    binary = binary_levels(train, texts)
+    plain = [c for c in train.columns if c not in (KEY, LABEL, "SPLIT") and c in test.columns and (c not in texts or c in binary)]
+    grouped = [c for c in texts if c not in binary and c in test.columns]
+    shared = level_table(train, grouped).intersect(level_table(test, grouped))
+    counts = {r["COLUMN"]: r["count"] for r in shared.groupBy("COLUMN").count().collect()}  # one row per column
+    before, total = [], len(plain)
+    for c in grouped:
+        before.append((c, total))
+        total += counts.get(c, 0)
+    first = spark.createDataFrame([(c, i + 1) for i, c in enumerate(plain)], "FEATURE string, POSITION long")
+    place = F.row_number().over(Window.partitionBy("COLUMN").orderBy("LEVEL")) + F.col("BEFORE")
+    offsets = spark.createDataFrame(before, "COLUMN string, BEFORE long")
+    return first.unionByName(shared.join(F.broadcast(offsets), "COLUMN").select(
+        F.concat_ws("_", "COLUMN", "LEVEL").alias("FEATURE"), place.alias("POSITION")))
 
 
 def label_and_features(train: DataFrame, cols: tuple[str, ...] = APPLICATION_NUMERIC) -> DataFrame:

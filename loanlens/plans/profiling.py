@@ -203,7 +203,7 @@ def approx_feature_quantiles(t: Tables, accuracy: int = 10000) -> DataFrame:
     sketch = train.agg(*[F.percentile_approx(qcol(c).cast("double"), list(QUANTILES), accuracy).alias(f"q{i}")
                          for i, c in enumerate(cols)])
     long_df = melt(sketch, [], [(c, F.col(f"q{i}")) for i, c in enumerate(cols)], "FEATURE", "QS")
-    zipped = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("QUANTILE"), F.col("QS").alias("VALUE"))
+    zipped = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("QUANTILE"), F.coalesce("QS", F.array(*[F.lit(None).cast("double")] * len(QUANTILES))).alias("VALUE"))
     return long_df.select("FEATURE", F.inline(zipped)).select("FEATURE", "QUANTILE", "VALUE")
 
 

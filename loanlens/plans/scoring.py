@@ -19,7 +19,7 @@ from loanlens.modeling.evaluation import roc_auc_value
 from loanlens.modeling.models import NETWORK_HIDDEN, as_training_rows, class_probability, train_boosted_trees
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
 from loanlens.modeling.sampling import holdout_split
-from loanlens.modeling.store import latest_saved, timestamped_path
+from loanlens.modeling.store import latest_saved, mark_saved, timestamped_path
 from loanlens.operators.relational import attach_scores
 from loanlens.plans.applicant import applicant_feature_table, stacked_applications
 from loanlens.plans.preparation import FittedPreparation, fit_preparation, long_matrix
@@ -116,6 +116,7 @@ def _save_network(spark: SparkSession, m: PreparedMatrices, result, models_root:
         spark.read.parquet(result.hard_path).write.parquet(f"{path}/hard")
     scores = class_probability(result.model, as_training_rows(m.test), ["SK_ID_CURR"])
     scores.select("SK_ID_CURR", F.col("PROBABILITY").alias("TARGET")).write.parquet(f"{path}/scores")
+    mark_saved(spark, path)
     return path
 
 

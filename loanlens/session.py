@@ -11,17 +11,15 @@ from pyspark.sql import SparkSession
 _LOCAL_WORK_ROOT: dict[int, str] = {}
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "loanlens",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "loanlens", extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
-    Adaptive query execution coalesces small shuffle partitions and splits skewed
+    The master and the number of shuffle partitions are those the job was
+    submitted with, or what ``extra`` sets.  Adaptive query execution coalesces small shuffle partitions and splits skewed
     ones at run time; the UI is off because batch jobs have no use for it.
     """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

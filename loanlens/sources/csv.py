@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.window import Window
 
 _COMMON = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-           "encoding": "UTF-8"}
+           "encoding": "UTF-8", "multiLine": "true", "lineSep": "\n"}
 # Writing: NULL is an empty unquoted field and an empty string a quoted one ("").
 _WRITE = {**_COMMON, "nullValue": "", "escapeQuotes": "true"}
 # Reading: the parser turns an unquoted empty field into the null marker and a quoted one into "";
@@ -22,9 +22,13 @@ _WRITE = {**_COMMON, "nullValue": "", "escapeQuotes": "true"}
 _READ = {**_COMMON, "nullValue": "\u0000", "emptyValue": ""}
 
 
+# Text may hold line breaks, so a file is read by one task; this keeps the files short.
+ROWS_PER_FILE = 1_000_000
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headed CSV part files (one per partition; no single-writer bottleneck)."""
-    df.write.mode("overwrite").options(**_WRITE).csv(path)
+    df.write.mode("overwrite").options(**_WRITE).option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -38,9 +42,6 @@ def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     return csv_scan(df.sparkSession, path, schema)
 
 
-# Largest table of split offsets joined by broadcast (about 100 bytes a split).
-BROADCAST_SPLITS = 100_000
-
 # Text that spreadsheet and pandas-style readers treat as a missing value (pandas' default NA tokens).
 NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
              "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
@@ -57,8 +58,6 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     the table of splits (one row per split, so it grows with the input size
     divided by the split size, not with the row count).  The tagged rows and
     the offsets are written to ``work_dir`` so every pass sees the same ids.
-    The offsets are broadcast when there are at most ``BROADCAST_SPLITS`` of
-    them and joined by a shuffle otherwise.
     """
     fields = [f for f in schema.fields if f.name != order_column]
     text_schema = StructType([StructField(f.name, StringType(), True) for f in fields])
@@ -71,11 +70,13 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     tagged.write.mode("overwrite").parquet(f"{work_dir}/tagged")
     stored = spark.read.parquet(f"{work_dir}/tagged")
     splits = stored.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"))
-    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits.select("_file", "_block", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first"))
-                  .alias("_shift")).write.mode("overwrite").parquet(f"{work_dir}/offsets")
+    # Files are offset first, then the splits within each file.
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = splits.groupBy("_file").agg(F.sum("n").alias("rows")).select(
+        "_file", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_before"))
+    in_file = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits.join(files, "_file").select("_file", "_block", (
+        F.col("_before") + F.coalesce(F.sum("n").over(in_file), F.lit(0)) - F.col("first")).alias("_shift")).write.mode("overwrite").parquet(f"{work_dir}/offsets")
     offsets = spark.read.parquet(f"{work_dir}/offsets")
-    if offsets.count() <= BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     ordered = stored.join(offsets, ["_file", "_block"]).withColumn(order_column, F.col("_id") + F.col("_shift"))
     return ordered.select(*[f.name for f in schema.fields if f.name in ordered.columns])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loanlens.sources.schemas import HISTORY_SCHEMAS
+from loanlens.sources.tables import nan_as_null
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -22,8 +23,8 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.getFileStatus(hpath).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString())
+        return nan_as_null(reader.parquet(path))
+    return nan_as_null(reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString()))
 
 
 def log_batches(log_path: str):

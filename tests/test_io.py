@@ -10,7 +10,7 @@ from tests.conftest import rows_of
 def test_awkward_text_survives_csv(spark, tmp_path):
     # Made-up bureau rows whose text fields are deliberately awkward for CSV.
     base = [None] * len(BUREAU.fieldNames())
-    texts = ["Active ", " closed", "", None, "Café & Bar", 'say "hi", then go', "a,b", "ünïcode ✓"]
+    texts = ["two\nlines", "carriage\rreturn", "Active ", " closed", "", None, "Café & Bar", 'say "hi", then go', "a,b", "ünïcode ✓"]
     rows = []
     for i, text in enumerate(texts):
         row = list(base)
@@ -22,15 +22,11 @@ def test_awkward_text_survives_csv(spark, tmp_path):
     assert rows_of(back, digits=17) == rows_of(df, digits=17)
 
 
-@pytest.mark.parametrize("broadcast_splits", [100_000, 0])
-def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path, monkeypatch, broadcast_splits):
+def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path):
     from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-    from loanlens.sources import csv as csv_io
     from loanlens.sources.csv import csv_extract_scan
 
-    monkeypatch.setattr(csv_io, "BROADCAST_SPLITS", broadcast_splits)
-
     folder = tmp_path / "extract"
     folder.mkdir()
     # Made-up extract split over three files; "NA" and "null" are missing-value tokens.

@@ -70,14 +70,11 @@ def test_exact_medians_match_sorting(spark):
     assert frame.first()["MEDIAN"] == pytest.approx((present[(n - 1) // 2] + present[n // 2]) / 2)
 
 
-@pytest.mark.parametrize("cells", [None, 1, 3, 4096])
+@pytest.mark.parametrize("cells", [1, 3, 4096])
 def test_banded_median_cells_match_sorting(spark, monkeypatch, cells):
     from loanlens.operators import statistics
 
-    if cells is not None:
-        # Every band counts as too large to sort whole, so the cell path runs.
-        monkeypatch.setattr(statistics, "BAND_SORT_ROWS", -1)
-        monkeypatch.setattr(statistics, "BAND_CELLS", cells)
+    monkeypatch.setattr(statistics, "BAND_CELLS", cells)
     random.seed(11)
     # Made-up columns: heavy ties, a far outlier (a wide band), infinities, an even count, a sparse group.
     groups = {
