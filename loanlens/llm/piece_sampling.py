@@ -189,7 +189,7 @@ def with_sampled_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text"
                 bodies.append(t.as_py() or "")
                 seeds.append(f"{seed}:{k.as_py()}")
                 size += len(bodies[-1])
-                if size > 800_000:
+                if size > 2_000_000:  # larger batches share more words
                     yield _int_lists(sampler.sample(bodies, seeds))
                     bodies, seeds, size = [], [], 0
             if bodies:
