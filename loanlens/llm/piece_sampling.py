@@ -26,12 +26,18 @@ from loanlens.llm.token_counts import SEGMENT, SPACE_MARK
 BASE = np.uint64(0x9E3779B97F4A7C55)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
 POWERS = np.multiply.accumulate(np.full(256, BASE, np.uint64)) * UNBASE
+SLOT_BITS = 18
 
 
 def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 
 
+def slots(hashes: np.ndarray) -> np.ndarray:
+    """The slot of each hash, for a first look whether a piece can have it."""
+    return hashes * BASE >> np.uint64(64 - SLOT_BITS)
+
+
 def mixed(state: np.ndarray) -> np.ndarray:
     """Well-spread 64-bit numbers from running ones."""
     state = (state ^ state >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -68,6 +74,10 @@ class PieceSampler:
             hashes = (letters.astype(np.uint64) * POWERS[:size]).sum(axis=1, dtype=np.uint64)
             order = np.argsort(hashes)
             self.tables.append((hashes[order], letters[order], ids[of_size[order]], weights[of_size[order]]))
+        #: By length: whether any piece's hash falls into a slot, which spares most searches.
+        self.taken = [np.zeros(1 << SLOT_BITS, bool) for _ in self.tables]
+        for taken, (hashes, *_) in zip(self.taken, self.tables):
+            taken[slots(hashes)] = True
 
     def lattice(self, letters: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and log weights of the pieces of each length (columns) that end at each position (rows).
@@ -87,6 +97,8 @@ class PieceSampler:
             ends = places[within >= size]
             starts = ends - size + 1
             wanted = (sums[ends + 1] - sums[starts]) * back[starts]
+            likely = self.taken[size - 1][slots(wanted)]
+            ends, starts, wanted = ends[likely], starts[likely], wanted[likely]
             at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
             hit = hashes[at] == wanted
             ends, starts, at = ends[hit], starts[hit], at[hit]
