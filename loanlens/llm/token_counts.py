@@ -25,6 +25,9 @@ from loanlens.llm.text_columns import WordCache, in_slices, tokenizer_file
 SPACE_MARK = "▁"
 #: Pieces hold spaces only at their start, so a text falls apart into these segments.
 SEGMENT = re.compile(r" *[^ ]+| +")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Most vocabularies never join Latin letters and other characters; shorter segments recur more often.
+SHORT_SEGMENT = re.compile(f" *[{LATIN}]+| *[^ {LATIN}]+| +")
 NEVER = float("inf")
 
 
@@ -39,6 +42,7 @@ class PrefixCounter:
                 self.order[model.id_to_piece(i).replace(SPACE_MARK, " ")] = -model.get_score(i)
         if any(" " in piece.lstrip(" ") for piece in self.order):
             raise ValueError("pieces with a space after a letter are not supported")
+        self.segment = SHORT_SEGMENT if all(map(SHORT_SEGMENT.fullmatch, self.order)) else SEGMENT
         sizes: dict[str, set[int]] = {}
         for piece in self.order:
             sizes.setdefault(piece[-2:], set()).add(len(piece))
@@ -130,7 +134,7 @@ class PrefixCounter:
         """Token counts of text[:1], text[:2], ..., the whole text."""
         if not text:
             return np.zeros(0, dtype=np.int32)
-        segments = SEGMENT.findall(" " + text.replace(SPACE_MARK, " "))  # the model puts a space before each text
+        segments = self.segment.findall(" " + text.replace(SPACE_MARK, " "))  # the model puts a space before each text
         steps = np.frombuffer(b"".join(map(self.deltas.__getitem__, segments)), dtype=np.int8)
         return np.cumsum(steps, dtype=np.int32)[1:]
 
