@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from loanlens.modeling import models, sampling
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
-from loanlens.plans import applicant, bureau, card, instalments, pos, preparation, profiling, scoring
+from loanlens.plans import (applicant, bureau, card, instalments, model_review, pos, preparation, profiling, quarantine,
+                            scoring)
 from loanlens.session import new_run_dir
 from loanlens.sources import csv as csv_io
 from loanlens.sources.schemas import BUREAU
@@ -211,6 +212,11 @@ def history_input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def history_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was set aside while cleaning the history tables; clean tables and set-aside rows are in the run folder."""
+    return quarantine.history_quarantine(_t(spark, data_dir), new_run_dir(spark, "quarantine"))
+
+
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_distinct_ids(_t(spark, data_dir))
 
@@ -356,6 +362,37 @@ def applicant_default_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.applicant_default_scoring(spark, _t(spark, data_dir), new_run_dir(spark, "default-scoring"), SEED)
 
 
+# Reviews of the fitted models
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir, m = _matrices(spark, data_dir, "importance")
+    scoring.boosted_tree_scoring(spark, m, run_dir, SEED)
+    return model_review.feature_importance(spark, _t(spark, data_dir), m, run_dir)
+
+
+def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir, m = _matrices(spark, data_dir, "round-curve")
+    scoring.boosted_tree_scoring(spark, m, run_dir, SEED)
+    return model_review.boosting_round_curve(spark, m, run_dir, SEED)
+
+
+def _both_models(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
+    """Holdout scores of the network and the trees, both fitted anew."""
+    run_dir, m = _matrices(spark, data_dir, purpose)
+    scoring.boosted_tree_scoring(spark, m, run_dir, SEED)
+    scoring.balanced_network_scoring(spark, m, run_dir, SEED)
+    return model_review.holdout_scores(spark, m, run_dir, SEED)
+
+
+def blend_weight_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_review.blend_weight_sweep(_both_models(spark, data_dir, "weight-sweep"))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    scores = _both_models(spark, data_dir, "calibration")
+    return model_review.score_calibration(scores, new_run_dir(spark, "calibration-ranks"))
+
+
 # Extracts
 
 def csv_extract_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Distinct scores that one task ranks, about.
+SCORES_PER_RANGE = 100_000
+
+
 def _score_counts(scored: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
     rows = scored.where(F.col(score).isNotNull() & F.col(label).isNotNull())
     return rows.groupBy(*by, F.col(score).cast("double").alias("s")).agg(
@@ -22,33 +26,33 @@ def _group_key(by: list[str]):
     return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by]) if by else F.lit("")
 
 
-def _auc_from_counts(counts: DataFrame, buckets: int, by: list[str]) -> DataFrame:
+def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
     """Exact AUC per group from (group, score, positives, negatives) rows.
 
-    Distinct scores are cut into ``buckets`` ranges at approximate quantiles
-    (per group); a window within each range supplies the negatives below a
-    score, and the totals of lower ranges (a table of at most groups x
-    buckets numbers) supply the rest.
+    Distinct scores are cut into ranges of about SCORES_PER_RANGE at approximate
+    quantiles (per group); a window within each range supplies the negatives below a
+    score, and the totals of lower ranges (a table of one number per
+    group and range) supply the rest.
     """
+    buckets = 2 + counts.count() // SCORES_PER_RANGE
     probs = [i / buckets for i in range(1, buckets)]
     keyed = counts.withColumn("_g", _group_key(by))
-    sketch = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, 10000).alias("_cuts"))
+    sketch = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, max(10000, 10 * buckets)).alias("_cuts"))
     # One row per group, fixed once (a sketch may merge differently if recomputed) and broadcast:
     # bounded by the number of groups times the bucket count.
     cuts = counts.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
     bucketed = keyed.join(F.broadcast(cuts), "_g").withColumn(
         "b", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col("s"))))
     totals = bucketed.groupBy("_g", "b").agg(F.sum("neg").alias("nb")).collect()
-    offsets: dict[str, int] = {}
+    offsets: list[tuple[str, int, int]] = []
     running: dict[str, int] = {}
     for r in sorted(totals, key=lambda r: (r["_g"], r["b"])):
-        key = f"{r['_g']}\u0002{r['b']}"
-        offsets[key] = running.get(r["_g"], 0)
+        offsets.append((r["_g"], r["b"], running.get(r["_g"], 0)))
         running[r["_g"]] = running.get(r["_g"], 0) + int(r["nb"])
-    pairs = [x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))] or [F.lit(""), F.lit(0)]
-    offset_of = F.create_map(*pairs)[F.concat_ws("\u0002", F.col("_g"), F.col("b").cast("string"))]
+    # As small as the cuts.
+    bucketed = bucketed.join(F.broadcast(counts.sparkSession.createDataFrame(offsets, "_g string, b int, below long")), ["_g", "b"])
     w = Window.partitionBy("_g", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.coalesce(offset_of, F.lit(0))
+    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("below")
     contrib = bucketed.select(*by, "pos", "neg", (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("c"))
     total = contrib.groupBy(*by).agg(F.sum("pos").cast("long").alias("N_POS"),
                                      F.sum("neg").cast("long").alias("N_NEG"), F.sum("c").alias("c"))
@@ -59,14 +63,13 @@ def _auc_from_counts(counts: DataFrame, buckets: int, by: list[str]) -> DataFram
         "N_POS", "N_NEG")
 
 
-def roc_auc(scored: DataFrame, score: str, label: str, by: list[str] | None = None,
-            buckets: int = 64) -> DataFrame:
+def roc_auc(scored: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
     """(by..., AUC, N_POS, N_NEG): exact area under the ROC curve, ties counting one half.
 
     Without ``by`` the result is one row, also for an empty input (AUC NULL).
     """
     by = list(by or [])
-    result = _auc_from_counts(_score_counts(scored, score, label, by), buckets, by)
+    result = _auc_from_counts(_score_counts(scored, score, label, by), by)
     if by:
         return result
     empty = scored.sparkSession.createDataFrame([(None, 0, 0)], "AUC double, N_POS long, N_NEG long")
@@ -81,7 +84,7 @@ def roc_auc_value(scored: DataFrame, score: str, label: str) -> float | None:
 def binned_roc_auc(scored: DataFrame, score: str, label: str, bins: int = 1000) -> DataFrame:
     """One row (AUC): scores in [0, 1] grouped into ``bins`` equal-width bins before ranking."""
     binned = scored.withColumn("_bin", F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("double"))
-    return roc_auc(binned, "_bin", label, buckets=16).select("AUC")
+    return roc_auc(binned, "_bin", label).select("AUC")
 
 
 def stop_round(metrics: list[float], patience: int = 4, first_checked: int = 2) -> int | None:

@@ -79,7 +79,7 @@ def model_ready_matrices(spark: SparkSession, t: Tables, run_dir: str) -> Prepar
     return prepare_matrices(spark, train, test, run_dir)
 
 
-def _split_rows(m: PreparedMatrices, seed: int) -> tuple[DataFrame, DataFrame]:
+def split_rows(m: PreparedMatrices, seed: int) -> tuple[DataFrame, DataFrame]:
     rows = as_training_rows(holdout_split(m.train, seed, name="PART"))
     return rows.where(F.col("PART") == "fit"), rows.where(F.col("PART") == "holdout")
 
@@ -97,9 +97,11 @@ def _write_scores(scores: DataFrame, path: str) -> DataFrame:
 def boosted_tree_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int,
                          rounds: int = 100) -> DataFrame:
     """Fit trees on the fit rows, record holdout AUC, save the model, and score every test applicant."""
-    fit, hold = _split_rows(m, seed)
+    fit, hold = split_rows(m, seed)
     model = train_boosted_trees(fit, seed, rounds)
-    model.save(timestamped_path(f"{run_dir}/models", "trees"))
+    saved = timestamped_path(f"{run_dir}/models", "trees")
+    model.save(f"{saved}/model")
+    mark_saved(spark, saved)
     auc = roc_auc_value(class_probability(model, hold, ["SK_ID_CURR", "TARGET"]), "PROBABILITY", "TARGET")
     _record_auc(spark, f"{run_dir}/metrics/trees", "trees", auc)
     scores = class_probability(model, as_training_rows(m.test), ["SK_ID_CURR"])
@@ -124,7 +126,7 @@ def balanced_network_scoring(spark: SparkSession, m: PreparedMatrices, run_dir:
                              hidden: tuple[int, ...] = NETWORK_HIDDEN, max_rounds: int = 100,
                              iterations: int = 10) -> DataFrame:
     """Balanced rounds with hard-row replay and early stopping; save the model; score every test applicant."""
-    fit, hold = _split_rows(m, seed)
+    fit, hold = split_rows(m, seed)
     result = run_balanced_rounds(spark, fit, hold, seed, m.width, f"{run_dir}/rounds", hidden, max_rounds,
                                  iterations)
     history_frame(spark, result.history).coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/history/network")
@@ -180,7 +182,7 @@ def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test:
         raise ValueError("mode must be 'score' or 'continue'")
     m = PreparedMatrices(matrix.where(F.col("SPLIT") == "train"), matrix.where(F.col("SPLIT") == "test"), prep,
                          saved)
-    fit, hold = _split_rows(m, seed)
+    fit, hold = split_rows(m, seed)
     history = [tuple(r) for r in spark.read.parquet(f"{saved}/history").orderBy("ROUND").collect()]
     hidden = tuple(model.getLayers()[1:-1])
     result = run_balanced_rounds(spark, fit, hold, seed, m.width, f"{run_dir}/rounds", hidden, max_rounds,
