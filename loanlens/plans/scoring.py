@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel
+from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ from loanlens.sources.tables import Tables
 
 # Weights of the final blend: network, then trees.
 BLEND_WEIGHTS = (0.2, 0.8)
+#: Folders of stored scoring runs are named by this and the time, see ``timestamped_path``.
+RUN_PREFIX = "scoring-run"
 
 
 @dataclass
@@ -158,7 +160,28 @@ def applicant_default_scoring(spark: SparkSession, t: Tables, run_dir: str, seed
     trees = boosted_tree_scoring(spark, m, run_dir, seed, tree_rounds)
     network = balanced_network_scoring(spark, m, run_dir, seed, hidden, max_rounds, iterations)
     test_ids = t.application_test.select("SK_ID_CURR")
-    return blended_submission(spark, test_ids, network, trees, f"{run_dir}/submission")
+    submission = blended_submission(spark, test_ids, network, trees, f"{run_dir}/submission")
+    mark_saved(spark, run_dir)
+    return submission
+
+
+def saved_model_scoring(spark: SparkSession, t: Tables, runs_root: str, out_dir: str,
+                        weights: tuple[float, float] = BLEND_WEIGHTS) -> DataFrame:
+    """Score the test applicants of ``t`` with the newest complete run under ``runs_root``, fitting nothing.
+
+    Preparation and both models are those the run stored, so a batch may be
+    scored whole or in parts.  Fails when there is no complete run.
+    """
+    run = latest_saved(spark, runs_root, RUN_PREFIX)
+    prep = FittedPreparation.load(spark, f"{run}/preparation")
+    trees = GBTClassificationModel.load(f"{latest_saved(spark, f'{run}/models', 'trees')}/model")
+    network = MultilayerPerceptronClassificationModel.load(f"{latest_saved(spark, f'{run}/models', 'network')}/model")
+    batch = applicant_feature_table(t).where(F.col("SPLIT") == "test")
+    rows = as_training_rows(prep.transform(batch, ("SK_ID_CURR",)))
+    scored = class_probability(trees, rows, ["SK_ID_CURR", "vec"]).select("SK_ID_CURR", "vec", F.col("PROBABILITY").alias("TREES"))
+    scored = class_probability(network, scored, ["SK_ID_CURR", "TREES"])
+    blended = F.lit(weights[0]) * F.col("PROBABILITY") + F.lit(weights[1]) * F.col("TREES")
+    return _write_scores(scored.select("SK_ID_CURR", blended.alias("TARGET")), f"{out_dir}/scores")
 
 
 def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test: DataFrame, models_root: str,

@@ -1,10 +1,12 @@
 """Model reviews: their laws on a small fitted run, and deciles against counting."""
 
 import math
+import os
 import random
 
 import pytest
 
+from loanlens.modeling.store import mark_saved
 from loanlens.plans import model_review, scoring
 from loanlens.sources.tables import Tables
 
@@ -13,7 +15,7 @@ SEED = 7
 
 @pytest.fixture(scope="module")
 def small_run(spark, sf001, tmp_path_factory):
-    run_dir, t = str(tmp_path_factory.mktemp("run")), Tables(spark, sf001)
+    run_dir, t = f"{tmp_path_factory.mktemp('runs')}/{scoring.RUN_PREFIX}-1", Tables(spark, sf001)
     m = scoring.model_ready_matrices(spark, t, run_dir)
     scoring.boosted_tree_scoring(spark, m, run_dir, SEED, rounds=4)
     scoring.balanced_network_scoring(spark, m, run_dir, SEED, hidden=(6,), max_rounds=2, iterations=5)
@@ -46,6 +48,18 @@ def test_weight_sweep_ends_at_each_model(spark, small_run):
     assert math.isclose(rows[0]["HOLDOUT_AUC"], auc["trees"]) and math.isclose(rows[100]["HOLDOUT_AUC"], auc["network"])
 
 
+def test_stored_models_score_a_later_batch_alike(spark, small_run, tmp_path):
+    t, _, run_dir, _ = small_run
+    root = os.path.dirname(run_dir)
+    with pytest.raises(FileNotFoundError):
+        scoring.saved_model_scoring(spark, t, root, str(tmp_path))
+    mark_saved(spark, run_dir)
+    network, trees = (spark.read.parquet(f"{run_dir}/scores/{name}") for name in ("network", "trees"))
+    given = {r[0]: r[1] for r in scoring.blend(t.application_test.select("SK_ID_CURR"), network, trees).collect()}
+    again = scoring.saved_model_scoring(spark, t, root, str(tmp_path)).collect()
+    assert len(again) == len(given) and all(math.isclose(given[r[0]], r[1], abs_tol=1e-9) for r in again)
+
+
 def test_deciles_equal_counting_lower_scores(spark, tmp_path):
     draw = random.Random(1)
     rows = [(int(draw.random() < 0.3), draw.randrange(40) / 40) for _ in range(300)]  # made up, with many ties
