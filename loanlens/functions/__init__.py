@@ -1,18 +1,14 @@
 """Column builders: null-aware flags, safe ratios, casts and seeded key hashes."""
 
 from loanlens.functions.expressions import (
-    column_diff,
     flag_not_equal,
     flag_not_negative,
     qcol,
     replace_infinite,
     safe_ratio,
-    sum_or_zero,
-    truncate_to_long,
 )
 from loanlens.functions.hashing import unit_hash
 
 __all__ = [
-    "column_diff", "flag_not_equal", "flag_not_negative", "qcol", "replace_infinite", "safe_ratio",
-    "sum_or_zero", "truncate_to_long", "unit_hash",
+    "flag_not_equal", "flag_not_negative", "qcol", "replace_infinite", "safe_ratio", "unit_hash",
 ]

@@ -29,11 +29,6 @@ def flag_not_negative(c: Column | str) -> Column:
     return F.when(_c(c) < 0, 0).otherwise(1)
 
 
-def sum_or_zero(c: Column | str) -> Column:
-    """Sum that gives 0 for a group whose values are all missing."""
-    return F.coalesce(F.sum(_c(c)), F.lit(0))
-
-
 def safe_ratio(num: Column | str, den: Column | str, scale: float = 1.0, absolute: bool = False,
                default: float | None = 0.0) -> Column:
     """``scale * num / den``; a zero or missing denominator gives ``default``."""
@@ -48,13 +43,3 @@ def replace_infinite(c: Column | str, value: float = 0.0) -> Column:
     x = _c(c)
     bad = F.isnan(x) | (F.abs(x) == F.lit(float("inf")))
     return F.when(bad, F.lit(value)).otherwise(x)
-
-
-def column_diff(a: Column | str, b: Column | str) -> Column:
-    """``a - b``; a missing side gives a missing result."""
-    return _c(a) - _c(b)
-
-
-def truncate_to_long(c: Column | str) -> Column:
-    """Truncate toward zero to a whole number; NULL when the value does not fit."""
-    return _c(c).try_cast("long")

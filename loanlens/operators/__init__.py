@@ -1 +1 @@
-"""General table operators: joins, grouped aggregates, ordered picks, statistics."""
+"""General table operators: joins, ordered picks, statistics."""

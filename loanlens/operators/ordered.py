@@ -22,37 +22,8 @@ def keep_first(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
     return picked.select(*keys, *[F.col("_r")[c].alias(c) for c in [order, *rest]]).select(*df.columns)
 
 
-def latest_row(df: DataFrame, key: str | list[str], by: str, order: str) -> DataFrame:
-    """Per key, the row with the greatest ``by``; ties go to the smallest ``order``.
-
-    Rows whose ``by`` is missing never win; a key whose ``by`` values are all
-    missing has no row.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in (by, order)]
-    packed = F.struct(qcol(by).alias("_by"), (-qcol(order)).alias("_neg_order"),
-                      *[qcol(c) for c in [order, *rest]])
-    picked = (df.where(qcol(by).isNotNull()).groupBy(*keys).agg(F.max(packed).alias("_r")))
-    return picked.select(*keys, F.col("_r._by").alias(by),
-                         *[F.col("_r")[c].alias(c) for c in [order, *rest]]).select(*df.columns)
-
-
-def latest_rows(df: DataFrame, key: str | list[str], by: str) -> DataFrame:
-    """All rows at their key's greatest ``by``, ties and repeated rows kept.
-
-    Planned as a rank filter: Spark inserts a partial group limit before the
-    shuffle, so each task ships only its own latest rows per key.  Groups must
-    be bounded in size (a loan has at most one row per month and a few
-    re-deliveries); for unbounded groups use :func:`latest_rows_by_join`.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(qcol(by).desc())
-    return (df.where(qcol(by).isNotNull()).withColumn("_rank", F.rank().over(w))
-            .where(F.col("_rank") == 1).drop("_rank"))
-
-
 def latest_rows_by_join(df: DataFrame, key: str | list[str], by: str) -> DataFrame:
-    """As :func:`latest_rows` for groups of any size: group maximum, then an equi-join on (key, by).
+    """Each group's rows with the greatest ``by``, ties kept: group maximum, then an equi-join on (key, by).
 
     The join hashes on both the key and ``by``, so even a hot key is spread
     over tasks by its ``by`` values.

@@ -1,4 +1,4 @@
-"""Projections, filters and keyed joins.
+"""Keyed joins.
 
 Every join here is a single-key equi-join.  None is a cross join, and none
 broadcasts a side whose size grows with the data: Spark's adaptive execution
@@ -7,30 +7,14 @@ picks broadcast or sort-merge at run time from measured sizes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import qcol
 
 
-def project(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] | None = None,
-            rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Select ``keep`` (default: all), drop ``drop``, then rename columns."""
-    out = df.select(*[qcol(c) for c in keep]) if keep is not None else df
-    if drop:
-        out = out.drop(*drop)
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def filter_equal(df: DataFrame, a: str, b: str) -> DataFrame:
-    """Rows where two columns are equal; a missing value never matches."""
-    return df.where(qcol(a) == qcol(b))
-
-
 def left_enrich(base: DataFrame, other: DataFrame, key: str | list[str],
                 suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
     """Left join that adds ``other``'s columns; clashing names get suffixes.
@@ -45,27 +29,6 @@ def left_enrich(base: DataFrame, other: DataFrame, key: str | list[str],
     return left.join(right, keys, "left")
 
 
-def attach_group_stat(df: DataFrame, key: str | list[str], aggs: Mapping[str, Column]) -> DataFrame:
-    """Put group aggregates on every row of the group.
-
-    Written as a grouped aggregate joined back on the key rather than a window
-    over the key: the aggregate combines map-side, and the join lets adaptive
-    skew handling split a hot group across tasks.
-    """
-    keys = [key] if isinstance(key, str) else list(key)
-    stats = df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
-    return df.join(stats, keys, "left")
-
-
-def lookup_with_defaults(base: DataFrame, other: DataFrame, key: str | list[str],
-                         defaults: Mapping[str, object]) -> DataFrame:
-    """Left join, then fill ``defaults`` for unmatched keys and missing values."""
-    keys = [key] if isinstance(key, str) else list(key)
-    joined = base.join(other, keys, "left")
-    fills = {c: F.coalesce(qcol(c), F.lit(v)) for c, v in defaults.items()}
-    return joined.withColumns(fills)
-
-
 def attach_scores(ids: DataFrame, key: str, scores: Mapping[str, DataFrame], score_col: str) -> DataFrame:
     """Pair every id with one score from each table, by key; a missing score fails the job.
 

@@ -8,8 +8,6 @@ the four left joins shuffle the applications, not the histories.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,14 +21,6 @@ from loanlens.sources.tables import Tables
 STAGES = ("application", "bureau", "pos", "card", "instalments")
 
 
-@dataclass
-class ApplicantTables:
-    """Train and test applicant feature tables (test has no TARGET)."""
-
-    train: DataFrame
-    test: DataFrame
-
-
 def history_feature_tables(t: Tables) -> dict[str, DataFrame]:
     """The four per-applicant history feature tables, in join order."""
     return {
@@ -68,20 +58,6 @@ def applicant_feature_stack(t: Tables) -> DataFrame:
     return enrich_stages(apps, history_feature_tables(t))["instalments"]
 
 
-def applicant_feature_tables(t: Tables) -> ApplicantTables:
-    """Train and test applications with the 43 history features appended (NULL when a history is absent).
-
-    Both come from one stacked plan; write the stack once (see
-    :func:`applicant_feature_table`) when both splits are needed.
-    """
-    stacked = applicant_feature_stack(t)
-    train_cols, test_cols = t.application_train.columns, t.application_test.columns
-    feature_cols = [c for c in stacked.columns if c not in train_cols and c != "SPLIT"]
-    train = stacked.where(F.col("SPLIT") == "train").select(*train_cols, *feature_cols)
-    test = stacked.where(F.col("SPLIT") == "test").select(*test_cols, *feature_cols)
-    return ApplicantTables(train, test)
-
-
 def applicant_feature_table(t: Tables) -> DataFrame:
     """Both splits in one table: SK_ID_CURR, SPLIT, then TARGET (NULL for test), application and feature columns."""
     stacked = applicant_feature_stack(t)

@@ -139,7 +139,6 @@ def history_input_validation(t: Tables) -> DataFrame:
     """
     app_ids = applicant_ids(t).select("SK_ID_CURR").distinct().withColumn("_known", F.lit(True))
     bureau_ids = t.bureau.select("SK_ID_BUREAU").distinct().withColumn("_known", F.lit(True))
-    rows = F.count(F.lit(1)).cast("long").alias("TOTAL_ROWS")
     frames = []
     for name in ALL_TABLES:
         df = t.get(name)
@@ -156,9 +155,9 @@ def history_input_validation(t: Tables) -> DataFrame:
             key_checks.append(("orphan", F.lit(0).cast("long")))
         else:
             parent, key = (bureau_ids, "SK_ID_BUREAU") if name == "bureau_balance" else (app_ids, "SK_ID_CURR")
-            flagged = df.select(key).join(parent, key, "left")
-            checks.append(("orphan", flagged.agg(
-                F.count_if(F.col("_known").isNull()).cast("long").alias("FAILED_ROWS"), rows)))
+            flagged = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).join(parent, key, "left")
+            failed = F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("n"))), F.lit(0))
+            checks.append(("orphan", flagged.agg(failed.cast("long").alias("FAILED_ROWS"), total.alias("TOTAL_ROWS"))))
         stacked = F.array(*[F.struct(F.lit(c).alias("CHECK_NAME"), e.alias("FAILED_ROWS"), total.alias("TOTAL_ROWS"))
                             for c, e in key_checks])
         frames.append(per_key.select(F.inline(stacked)).select(F.lit(name).alias("TABLE_NAME"), "CHECK_NAME",
