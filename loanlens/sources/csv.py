@@ -36,6 +36,11 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_READ).option("mode", "FAILFAST").schema(schema).csv(path)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the heading of a CSV file or folder."""
+    return spark.read.options(**_READ).csv(path).columns
+
+
 def csv_roundtrip(df: DataFrame, path: str, schema: StructType) -> DataFrame:
     """Write ``df`` as CSV and read it back with ``schema``."""
     csv_sink(df, path)

@@ -1,9 +1,11 @@
-"""Declared schemas of the loan-history extracts.
+"""Declared schemas of the loan-history extracts, and the type rule for application columns.
 
 Parquet carries its own types; the schemas matter for CSV extracts and for
 streaming sources, which must not infer types from a first file.
 """
 
+import re
+
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 
@@ -51,3 +53,12 @@ HISTORY_SCHEMAS = {
     "credit_card_balance": CREDIT_CARD_BALANCE,
     "installments_payments": INSTALLMENTS_PAYMENTS,
 }
+
+# Application columns are typed by their names; whatever neither list covers is an amount, a score or a share.
+TEXT_COLUMNS = re.compile(r"(NAME|CODE|WEEKDAY|FLAG_OWN)_.*|.*_TYPE|(FONDKAPREMONT|HOUSETYPE|WALLSMATERIAL|EMERGENCYSTATE)_MODE")
+WHOLE_COLUMNS = re.compile(r"SK_ID_.*|TARGET|(FLAG|HOUR|REG|LIVE)_.*|REGION_RATING_.*|CNT_CHILDREN|DAYS_(BIRTH|EMPLOYED|ID_PUBLISH)")
+
+
+def application_schema(columns: list[str]) -> StructType:
+    """Schema of an application extract with these columns."""
+    return _schema(*((c, S if TEXT_COLUMNS.fullmatch(c) else L if WHOLE_COLUMNS.fullmatch(c) else D) for c in columns))

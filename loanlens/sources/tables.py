@@ -1,7 +1,7 @@
 """Typed access to the seven input tables.
 
 Tables are read lazily from Parquet so that Catalyst can prune columns and push
-filters into the scan.  Doubles are normalised on read: NaN becomes NULL, the
+filters into the scan; delivered CSV extracts can be read too, or imported once.  Doubles are normalised on read: NaN becomes NULL, the
 single missing-value marker every job relies on.
 """
 
@@ -11,7 +11,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
+
+from loanlens.session import new_run_dir
+from loanlens.sources.csv import csv_extract_scan, csv_header
+from loanlens.sources.schemas import HISTORY_SCHEMAS, application_schema
 
 APPLICATION_TABLES = ("application_train", "application_test")
 HISTORY_TABLES = ("bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance",
@@ -30,45 +34,67 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table from ``{data_dir}/{name}.parquet`` with NaN read as NULL."""
-    return nan_as_null(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, file_format: str = "parquet") -> DataFrame:
+    """Read one input table from ``{data_dir}/{name}.{file_format}`` (parquet or csv) with NaN read as NULL."""
+    path = f"{data_dir.rstrip('/')}/{name}.{file_format}"
+    return nan_as_null(read_extract(spark, path, name) if file_format == "csv" else spark.read.parquet(path))
+
+
+def read_extract(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the delivered CSV extract of table ``name``: columns are found by their heading, rows keep file order.
+
+    Tables whose features depend on row order get it as ``_seq``, unless the extract brings that column.
+    """
+    columns = csv_header(spark, path)
+    schema = HISTORY_SCHEMAS[name] if name in HISTORY_SCHEMAS else application_schema(columns)
+    types = {f.name: f.dataType for f in schema}
+    fields = [StructField(c, types.get(c, StringType())) for c in columns]
+    numbered = "_seq" in types and "_seq" not in columns
+    return csv_extract_scan(spark, path, StructType(fields + [StructField("_seq", LongType())] * numbered),
+                            new_run_dir(spark, f"extract-{name}"), order_column="_seq" if numbered else "_row")
+
+
+def import_extracts(spark: SparkSession, csv_dir: str, data_dir: str) -> None:
+    """Write the seven CSV extracts in ``csv_dir`` as the Parquet tables in ``data_dir`` that every job reads."""
+    for name in ALL_TABLES:
+        read_table(spark, csv_dir, name, "csv").write.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
-    """Lazily loaded input tables of one data folder."""
+    """Lazily loaded input tables of one data folder, stored as ``file_format`` (parquet or csv)."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, file_format: str = "parquet"):
         self.spark = spark
         self.data_dir = data_dir
+        self.file_format = file_format
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     @cached_property
     def application_train(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "application_train")
+        return read_table(self.spark, self.data_dir, "application_train", self.file_format)
 
     @cached_property
     def application_test(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "application_test")
+        return read_table(self.spark, self.data_dir, "application_test", self.file_format)
 
     @cached_property
     def bureau(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "bureau")
+        return read_table(self.spark, self.data_dir, "bureau", self.file_format)
 
     @cached_property
     def bureau_balance(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "bureau_balance")
+        return read_table(self.spark, self.data_dir, "bureau_balance", self.file_format)
 
     @cached_property
     def pos_cash_balance(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "pos_cash_balance")
+        return read_table(self.spark, self.data_dir, "pos_cash_balance", self.file_format)
 
     @cached_property
     def credit_card_balance(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "credit_card_balance")
+        return read_table(self.spark, self.data_dir, "credit_card_balance", self.file_format)
 
     @cached_property
     def installments_payments(self) -> DataFrame:
-        return read_table(self.spark, self.data_dir, "installments_payments")
+        return read_table(self.spark, self.data_dir, "installments_payments", self.file_format)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,19 +29,20 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
     return nan_as_null(reader.option("pathGlobFilter", hpath.getName()).parquet(hpath.getParent().toString()))
 
 
-def log_batches(log_path: str):
-    """A ``foreachBatch`` function writing each micro-batch's rows to its own folder, replay-safe."""
+def log_batches(log_path: str, keep: Callable[[DataFrame], DataFrame] | None = None):
+    """A ``foreachBatch`` function writing what ``keep`` leaves of each micro-batch to its own folder, replay-safe."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/_batch={batch_id}")
+        (keep(batch) if keep else batch).write.mode("overwrite").parquet(f"{log_path}/_batch={batch_id}")
 
     return write
 
 
-def start_logged(updates: DataFrame, checkpoint: str, log_path: str, output_mode: str = "update") -> StreamingQuery:
+def start_logged(updates: DataFrame, checkpoint: str, log_path: str, output_mode: str = "update",
+                 keep: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
     """Start a stream whose changed state rows go to the batch log; processes what is available, then stops."""
     return (updates.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(log_batches(log_path)).trigger(availableNow=True).start())
+            .foreachBatch(log_batches(log_path, keep)).trigger(availableNow=True).start())
 
 
 def run(query: StreamingQuery) -> None:

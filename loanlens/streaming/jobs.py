@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from loanlens.operators.ordered import latest_rows_by_join
 from loanlens.plans.bureau import _latest_status_cols
 from loanlens.plans.instalments import LATEST_PAYLOAD, features_from_latest, latest_instalment_struct
+from loanlens.plans.pos import pos_latest_snapshot
 from loanlens.streaming.common import newest_per_key, read_log, run, start_logged
-from loanlens.streaming.state import POS_COLUMNS, POS_ROW_SCHEMA, newest_month_rows
 
 
 def instalment_features_stream(payments: DataFrame, checkpoint: str, log_path: str):
@@ -68,16 +68,14 @@ def underpayment_alerts_stream(payments: DataFrame, checkpoint: str, out_path: s
 
 
 def pos_latest_snapshot_stream(pos: DataFrame, checkpoint: str, log_path: str):
-    """Per point-of-sale loan, keep its rows at the newest month seen so far in group state."""
-    updates = pos.select(*POS_COLUMNS).groupBy("SK_ID_PREV").applyInPandasWithState(
-        newest_month_rows, POS_ROW_SCHEMA, "top long, rows string", "append", GroupStateTimeout.NoTimeout)
-    return start_logged(updates, checkpoint, log_path, output_mode="append")
+    """Log each micro-batch's rows at their loan's newest month in that batch; no other row can last."""
+    return start_logged(pos, checkpoint, log_path, output_mode="append",
+                        keep=lambda batch: latest_rows_by_join(batch, "SK_ID_PREV", "MONTHS_BALANCE"))
 
 
 def pos_latest_snapshot_result(spark: SparkSession, log_path: str) -> DataFrame:
-    rows = newest_per_key(read_log(spark, log_path), ["SK_ID_PREV"])
-    return rows.select("SK_ID_PREV", "SK_ID_CURR", F.col("MONTHS_BALANCE").alias("LATEST_BALANCE"),
-                       "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF")
+    """Each loan's rows at its newest month over all batches."""
+    return pos_latest_snapshot(read_log(spark, log_path))
 
 
 __all__ = [

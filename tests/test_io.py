@@ -1,9 +1,9 @@
 """CSV extracts keep every value, including awkward text."""
 
-import pytest
-
-from loanlens.sources.csv import csv_roundtrip
+from loanlens.plans.applicant import applicant_feature_table
+from loanlens.sources.csv import csv_roundtrip, csv_sink
 from loanlens.sources.schemas import BUREAU
+from loanlens.sources.tables import ALL_TABLES, Tables, import_extracts
 from tests.conftest import rows_of
 
 
@@ -47,3 +47,19 @@ def test_extract_scan_keeps_file_order_and_reads_na_tokens(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert [r["_seq"] for r in got] == list(range(len(expected)))
     assert [(r["SK_ID_CURR"], r["STATUS"]) for r in got] == expected
+
+
+def test_features_from_csv_extracts_equal_those_from_parquet(spark, odd, tmp_path):
+    stored = Tables(spark, odd)
+    for name in ALL_TABLES:
+        df = stored.get(name)
+        if "_seq" in df.columns:  # extracts carry the order only as the order of their lines
+            df = df.orderBy("_seq").drop("_seq")
+        csv_sink(df.select(*reversed(df.columns)).coalesce(1), f"{tmp_path}/{name}.csv")
+    import_extracts(spark, str(tmp_path), f"{tmp_path}/imported")
+    imported = Tables(spark, f"{tmp_path}/imported")
+    for name in ALL_TABLES:
+        assert dict(imported.get(name).dtypes) == dict(stored.get(name).dtypes)
+    features = applicant_feature_table(imported)
+    want = applicant_feature_table(stored)
+    assert rows_of(features, want.columns) == rows_of(want)
