@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from loanlens.llm.text_columns import WordCache, in_slices, tokenizer_file
 
 #: Words of these characters need no Unicode normalising, and split into the vocabulary's units like this.
 PLAIN_WORD = re.compile(r"[!-~ß-öø-ÿ]+")
+#: The commonest words: letters, then at most one punctuation mark (a unit of its own), as UTF-8.
+LETTERS_AND_MARK = re.compile(rb"((?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+)([!-/:-@\[-`{-~]?)")
 UNIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
 PIECE = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 #: Pieces of one length that a single task ranks together.
@@ -51,14 +54,24 @@ class WordEncoder:
         self.letters = byte_letters()
         self.words = WordCache(self.word_ids, limit=600_000)
 
+    def unit_ids(self, unit: bytes) -> list[int]:
+        letters = unit.decode("latin-1")
+        return [token.id for token in self.model.tokenize(letters if unit.isascii() else letters.translate(self.letters))]
+
     def word_ids(self, word: bytes) -> bytes:
+        common = LETTERS_AND_MARK.fullmatch(word)
+        if common:
+            letters, mark = common.groups()
+            if mark:
+                return self.words[letters] + self.words[mark]
+            ids = self.unit_ids(letters)
+            return pack(f"<{len(ids)}I", *ids)
         text = word.decode()
         if PLAIN_WORD.fullmatch(text) and "<|" not in text:
-            ids = [token.id for unit in UNIT.findall(text)
-                   for token in self.model.tokenize(unit.encode().decode("latin-1").translate(self.letters))]
+            ids = [i for unit in UNIT.findall(text) for i in self.unit_ids(unit.encode())]
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<u4").tobytes()
+        return pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: bytes) -> bytes:
         """Little-endian 32-bit ids. The vocabulary ignores case, but special tokens in a text do not."""
