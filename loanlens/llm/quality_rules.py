@@ -20,14 +20,18 @@ from loanlens.llm.staging import staged
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 SYMBOLS, CAPITALS = b"#*$%&|<>", bytes(range(65, 91))
 WINDOW = 8
-#: The least spread of each statistic: smaller differences are of no interest however alike a group is.
-FLOORS = (0.15, 0.05, 0.1, 0.1, 0.12)
-#: Groups with fewer documents are judged by their language, and small languages by the whole corpus.
-LEAST_ROWS = 200
-#: Share of a group that its estimate rests on, and concentration steps (each lowers the determinant).
+#: Number of statistics, and the spread added to each so that a group without any variation still has an inverse.
+SIZE, RIDGE = 5, 0.001
+#: A group's estimate is blended with that of its language, and a language's with that of the corpus, which weighs as many documents.
+PRIOR_ROWS = 200
+#: Share of a group (its upper quartile) that its estimate rests on first, and concentration steps (each lowers the determinant).
 CORE, STEPS = 0.75, 4
-#: Squared distance beyond which a document is out: the 99.99th percentile for five normal statistics.
-LIMIT = 25.7
+#: Steps after these take in all documents within the cut-off, so that rare but ordinary features count as spread.
+WIDER_STEPS = 3
+#: The cut-off lies this many interquartile ranges above the upper quartile of the logarithmic distances,
+FENCE = 3.0
+#: and at least at the 99.99th percentile for five normal statistics.
+LEAST_LIMIT = 25.7
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -77,18 +81,17 @@ def statistics() -> list[Column]:
             F.sqrt(F.col("n_capitals") / (F.col("word_chars") + 100))]
 
 
-def inverse_covariance(n: Column, sums: Column, products: Column) -> Column:
-    """Precision matrix (row by row) from the count, sums and summed products of rows of statistics."""
+def inverse_covariance(moments: Column) -> Column:
+    """Precision matrix (row by row) from the means of the statistics and of their products."""
     @F.arrow_udf("array<double>")
-    def invert(counts: pa.Array, totals: pa.Array, squares: pa.Array) -> pa.Array:
-        size, found = len(FLOORS), []
-        for n_, s, q in zip(counts.to_pylist(), totals.to_pylist(), squares.to_pylist()):
-            mean = np.array(s) / n_
-            spread = np.array(q).reshape(size, size) / n_ - np.outer(mean, mean)
-            found.append(np.linalg.inv(spread + np.diag(np.square(FLOORS))).ravel().tolist())
+    def invert(rows: pa.Array) -> pa.Array:
+        found = []
+        for row in rows.to_pylist():
+            mean, products = np.array(row[:SIZE]), np.array(row[SIZE:]).reshape(SIZE, SIZE)
+            found.append(np.linalg.inv(products - np.outer(mean, mean) + np.eye(SIZE) * RIDGE ** 2).ravel().tolist())
         return pa.array(found, pa.list_(pa.float64()))
 
-    return invert(n, sums, products)
+    return invert(moments)
 
 
 def distance(values: list[Column]) -> Column:
@@ -97,23 +100,44 @@ def distance(values: list[Column]) -> Column:
     return sum(off[i] * off[j] * F.col("precision")[i * len(off) + j] for i in range(len(off)) for j in range(len(off)))
 
 
+def blended(found: DataFrame) -> DataFrame:
+    """Draw ``values`` (an array) of each level towards those of its parent, the more the fewer ``rows`` it has."""
+    found = staged(found, "rules-levels")
+    above = found.where("parent is null")
+    levels = [above]
+    for children in (found.where("parent = '{}'"), found.where("parent != '{}'")):
+        drawn = F.zip_with("values", "above", lambda own, up: (own * F.col("rows") + up * PRIOR_ROWS) / (F.col("rows") + PRIOR_ROWS))
+        above = children.join(above.select(F.col("level").alias("parent"), F.col("values").alias("above")), "parent").select(
+            "level", "parent", "rows", drawn.alias("values"))
+        levels.append(above)
+    return levels[0].unionByName(levels[1]).unionByName(levels[2])
+
+
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """Centre and precision of each ``level`` by concentration steps over all its rows (columns v0, v1, ...)."""
-    values = [F.col(f"v{i}") for i in range(len(FLOORS))]
-    start = F.array(*(F.percentile_approx(v, 0.5, 1000) for v in values))
-    flat = [1 / f ** 2 if i == j else 0.0 for i, f in enumerate(FLOORS) for j in range(len(FLOORS))]
-    estimates = staged(rows.groupBy("level").agg(start.alias("centre")).withColumn("precision", F.array(*map(F.lit, flat))), "rules-estimates")
-    for _ in range(STEPS):
-        placed = rows.join(estimates, "level").select("level", *values, distance(values).alias("d"))
-        edges = staged(placed.groupBy("level").agg(F.percentile_approx("d", CORE, 1000).alias("edge")), "rules-edges")
-        core = placed.join(edges, "level").where("d <= edge")
-        moments = core.groupBy("level").agg(
-            F.count("*").alias("n"), F.array(*(F.sum(v) for v in values)).alias("sums"),
-            F.array(*(F.sum(a * b) for a in values for b in values)).alias("products"))
-        estimates = staged(moments.select("level", F.transform("sums", lambda s: s / F.col("n")).alias("centre"),
-                                          inverse_covariance(F.col("n"), F.col("sums"), F.col("products")).alias("precision")),
-                           "rules-estimates")
-    return estimates
+    """Centre, precision and cut-off of each ``level`` from all its rows (columns parent, v0, v1, ...)."""
+    values = [F.col(f"v{i}") for i in range(SIZE)]
+    first = blended(rows.groupBy("level", "parent").agg(F.count("*").alias("rows"), F.array(
+        *(F.percentile_approx(v, 0.5, 1000) for v in values), *(F.var_pop(v) for v in values)).alias("values")))
+    scales = F.array(*(1 / (F.col("values")[SIZE + i] + RIDGE ** 2) if i == j else F.lit(0.0) for i in range(SIZE) for j in range(SIZE)))
+    estimates = staged(first.select("level", F.slice("values", 1, SIZE).alias("centre"), scales.alias("precision")), "rules-estimates")
+
+    def placed() -> DataFrame:
+        return rows.join(estimates, "level").select("level", "parent", *values, distance(values).alias("d"))
+
+    def limits(core: bool = False) -> DataFrame:
+        quartiles = F.transform(F.percentile_approx("d", [0.25, CORE], 1000), lambda q: F.log(F.greatest(q, F.lit(0.01))))
+        logs = blended(placed().groupBy("level", "parent").agg(F.count("*").alias("rows"), quartiles.alias("values")))
+        low, high = F.col("values")[0], F.col("values")[1]
+        edge = F.exp(high) if core else F.greatest(F.exp(high + FENCE * (high - low)), F.lit(LEAST_LIMIT))
+        return staged(logs.select("level", edge.alias("edge")), "rules-edges")
+
+    for step in range(STEPS + WIDER_STEPS):
+        edges = limits(core=step < STEPS)
+        moments = placed().join(edges, "level").where("d <= edge").groupBy("level", "parent").agg(
+            F.count("*").alias("rows"), F.array(*(F.avg(v) for v in values), *(F.avg(a * b) for a in values for b in values)).alias("values"))
+        estimates = staged(blended(moments).select("level", F.slice("values", 1, SIZE).alias("centre"),
+                                                   inverse_covariance(F.col("values")).alias("precision")), "rules-estimates")
+    return staged(estimates.join(limits(), "level"), "rules-estimates")
 
 
 def judged_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang",
@@ -129,16 +153,13 @@ def judged_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     counted = with_text_counts(docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text"), *names))
     rows = counted.select("id", "lang", "source", "counts.*").withColumn("base_failed", base_failed)
     rows = staged(rows.select("*", *(v.alias(f"v{i}") for i, v in enumerate(statistics()))), "rules-statistics")
-    levels = F.array(F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("{}"))
-    sizes = rows.where("not base_failed").groupBy("lang", "source").count()
-    totals = sizes.select(F.explode(levels).alias("level"), "count").groupBy("level").agg(F.sum("count").alias("rows"))
-    usable = staged(totals.where((F.col("rows") >= LEAST_ROWS) | (F.col("level") == "{}")).select("level"), "rules-levels")
-    sound = rows.where("not base_failed").select(F.explode(levels).alias("level"), *(f"v{i}" for i in range(len(FLOORS))))
-    estimates = robust_estimates(sound.join(usable, "level", "left_semi"))
-    pairs = rows.select("lang", "source").distinct().select("lang", "source", F.posexplode(levels).alias("at", "level"))
+    levels = [F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("{}")]
+    within = F.array(*(F.struct(level.alias("level"), parent.alias("parent")) for level, parent in zip(levels, [*levels[1:], F.lit(None).cast("string")])))
+    estimates = robust_estimates(rows.where("not base_failed").select(F.inline(within), *(f"v{i}" for i in range(SIZE))))
+    pairs = rows.select("lang", "source").distinct().select("lang", "source", F.posexplode(F.array(*levels)).alias("at", "level"))
     nearest = staged(pairs.join(estimates, "level").groupBy("lang", "source")
-                     .agg(F.min_by(F.struct("centre", "precision"), "at").alias("e")).select("lang", "source", "e.*"), "rules-groups")
-    far = distance([F.col(f"v{i}") for i in range(len(FLOORS))])
+                     .agg(F.min_by(F.struct("centre", "precision", "edge"), "at").alias("e")).select("lang", "source", "e.*"), "rules-groups")
+    far = distance([F.col(f"v{i}") for i in range(SIZE)])
     return rows.join(nearest, ["lang", "source"], "left").select(
         F.col("id").alias(key), *COUNTS, "base_failed", far.alias("distance"),
-        (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= LIMIT)).alias("kept"))
+        (~F.col("base_failed") & F.coalesce(far <= F.col("edge"), F.lit(True))).alias("kept"))

@@ -48,3 +48,10 @@ def test_outliers_go_and_ordinary_documents_stay(spark, odd_docs, no_docs):
     found = judged_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
     assert {r["doc_id"] for r in found if not r["kept"]} == set(range(0, 600, 10))
     assert judged_documents(odd_docs).count() == 10 and judged_documents(no_docs).count() == 0
+
+
+def test_symbols_stand_out_and_clean_documents_stay(spark, sf001):
+    found = judged_documents(queries.table(spark, sf001, "documents")).join(queries.table(spark, sf001, "labels"), "doc_id", "left")
+    sound = found.where("not base_failed").select("kept", "quality", (F.col("n_symbols") >= 0.05 * F.col("word_chars")).alias("littered")).collect()
+    assert any(r["littered"] for r in sound) and not any(r["kept"] for r in sound if r["littered"])
+    assert any(r["quality"] == 1 for r in sound) and all(r["kept"] for r in sound if r["quality"] == 1)
