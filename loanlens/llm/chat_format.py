@@ -86,27 +86,32 @@ def listed_turns(layout: Layout) -> Column:
 def canonical_turns(records: DataFrame) -> Column:
     """The turns of each row as (role, text), whichever known layout the row has; null for an unknown one.
 
-    In a table merged from several sources, the filled columns of a row decide.
+    In a table merged from several sources, the filled columns of a row decide:
+    the first of LAYOUTS whose fields are all filled, or else the first with any.
     A null role or text counts as empty.
     """
     columns = field_paths(records.schema)
     usable = [x for x in LAYOUTS if set(x.fields) <= columns.keys() and (x.fields or {"role", "text"} <= columns.keys())]
-    known = sorted({p for x in usable for p in x.fields + x.optional if p in columns})
-    filled = F.array_join(F.array_sort(F.array_compact(F.array(
-        *(F.when(F.col(f"`{columns[p]}`").isNotNull(), F.lit(p)) for p in known), F.lit(None).cast("string")))), "\n")
-    found = F.lit(None).cast("array<struct<role: string, text: string>>")
-    for layout in reversed(usable):
+    whole, partial = [], []
+    for layout in usable:
         if layout.items:
             turns = listed_turns(layout)
         elif layout.turns:
-            turns = F.array_compact(F.array(*(F.when(F.col(f"`{path}`").isNotNull(), turn(F.lit(role), F.col(f"`{path}`")))
-                                              for role, path in layout.turns if path in columns)))
+            turns = F.array_compact(F.array(*(
+                F.when(F.lit(path in layout.fields) | F.col(f"`{path}`").isNotNull(), turn(F.lit(role), F.col(f"`{path}`")))
+                for role, path in layout.turns if path in columns)))
         else:
             turns = F.array(turn(F.col(layout.role), F.col(layout.text)))
-        there = [p for p in layout.optional if p in columns]
-        least = 0 if layout.fields or len(usable) == 1 else 1  # a wholly empty row is a turn only among turn rows
-        prints = [fingerprint([*layout.fields, *some]) for n in range(least, len(there) + 1) for some in combinations(there, n)]
-        found = F.when(F.xxhash64(filled).isin(*prints), turns).otherwise(found)
+        there = sorted(p for p in layout.fields + layout.optional if p in columns)
+        filled = F.xxhash64(F.array_join(F.array_compact(F.array(*(F.when(F.col(f"`{columns[p]}`").isNotNull(), F.lit(p)) for p in there))), "\n"))
+        least = 0 if not layout.fields and len(usable) == 1 else 1  # a wholly empty row is a turn only among turn rows
+        prints = {some: fingerprint([*some]) for n in range(least, len(there) + 1) for some in combinations(there, n)}
+        if layout.fields:
+            whole.append((filled.isin(*(x for some, x in prints.items() if set(layout.fields) <= set(some))), turns))
+        partial.append((filled.isin(*prints.values()), turns))
+    found = F.lit(None).cast("array<struct<role: string, text: string>>")
+    for matches, turns in reversed(whole + partial):
+        found = F.when(matches, turns).otherwise(found)
     return found
 
 
@@ -172,7 +177,7 @@ def from_chat(chat: Column) -> Column:
 
 
 def formatted_chats(records: DataFrame, key: str = "conv_id") -> DataFrame:
-    """One row per conversation: the key and ``chat`` (text and loss spans).
+    """One row per conversation: the key, ``chat`` (text and loss spans) and ``unknown_rows``, its rows in no known layout.
 
     Rows that share a key are one conversation, in the order of their column
     ``turn`` if they have one; equal turns follow role, then text.  A null key is
@@ -181,7 +186,9 @@ def formatted_chats(records: DataFrame, key: str = "conv_id") -> DataFrame:
     order = F.col("turn").cast("long") if "turn" in records.columns else F.lit(0)
     rows = records.select(F.col(f"`{key}`").alias(key), F.struct(order.alias("turn"), canonical_turns(records).alias("turns")).alias("row"))
     turns = F.flatten(F.transform(F.sort_array(F.collect_list("row")), lambda r: F.coalesce(r["turns"], F.array())))
-    return rows.groupBy(key).agg(turns.alias("turns")).select(key, as_chat(F.col("turns")).alias("chat"))
+    unknown = F.count_if(F.col("row.turns").isNull())
+    return rows.groupBy(key).agg(turns.alias("turns"), unknown.alias("unknown_rows")).select(
+        key, as_chat(F.col("turns")).alias("chat"), "unknown_rows")
 
 
 def chat_digests(records: DataFrame, key: str = "conv_id") -> DataFrame:
