@@ -51,7 +51,7 @@ PARTS = (
          needs=("secret", "identifier"), signs=("://",)),
 )
 BASE_KINDS = ("assign", "access", "hex")
-#: Parts of one credential start at most this many characters apart.
+#: At most this many characters lie between parts of one credential, not counting other parts.
 SCOPE_CHARS = 200
 
 
@@ -82,15 +82,20 @@ def found_parts(scans: DataFrame) -> DataFrame:
 def supported_parts(parts: DataFrame) -> DataFrame:
     """The weak parts whose complements stand within the scope, by an interval join on scope-sized cells.
 
-    Matches of a kind do not overlap, so a cell holds a bounded number of them.
+    Places count only the characters outside parts, so a long part does not use up
+    the scope.  Matches of a kind do not touch, so a cell holds a bounded number of them.
     """
     needs = {p.kind: p.needs for p in PARTS if p.needs}
-    cell = F.floor(F.col("start") / SCOPE_CHARS)
+    order = Window.partitionBy("row").orderBy("start", "stop", "kind")
+    covered = F.coalesce(F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    parts = parts.withColumn("gap", F.greatest(F.col("start") - covered, F.lit(0))).withColumn(
+        "place", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("gap")
+    cell = F.floor(F.col("place") / SCOPE_CHARS)
     weak = parts.where(F.col("kind").isin(*needs)).withColumn("cell", cell)
-    others = parts.select(F.col("row").alias("other_row"), F.col("role").alias("other_role"), F.col("start").alias("other_start"),
+    others = parts.select(F.col("row").alias("other_row"), F.col("role").alias("other_role"), F.col("place").alias("other_place"),
                           F.explode(F.array(cell - 1, cell, cell + 1)).alias("other_cell"))
     near = weak.join(others, (F.col("row") == F.col("other_row")) & (F.col("cell") == F.col("other_cell"))
-                     & (F.abs(F.col("start") - F.col("other_start")) <= SCOPE_CHARS))
+                     & (F.abs(F.col("place") - F.col("other_place")) <= SCOPE_CHARS))
     roles = near.groupBy("row", "kind", "role", "start", "stop").agg(F.collect_set("other_role").alias("near"))
     complete = [(F.col("kind") == kind) & (F.size(F.array_except(F.array(*map(F.lit, wanted)), "near")) == 0)
                 for kind, wanted in needs.items()]
