@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm.exact_dedup import exact_duplicates
+from loanlens.llm.language_id import fit_languages, language_sample, with_language
 from loanlens.llm.license_scan import fit_license_model, license_notices
 from loanlens.llm.packing import packed_documents
 from loanlens.llm.piece_sampling import with_decoded_text, with_sampled_pieces
@@ -92,3 +93,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near-duplicates."""
     found = near_duplicates(table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, judged by its text alone."""
+    docs = table(spark, data_dir, "documents")
+    model = fit_languages(language_sample(docs.where(~held_out())))
+    return with_language(docs, model, score="score").select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
