@@ -14,6 +14,7 @@ from loanlens.llm.quality_classifier import ByteNetwork, fit_network, labelled_s
 from loanlens.llm.quality_rules import judged_documents
 from loanlens.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from loanlens.llm.simhash_dedup import near_duplicates
+from loanlens.llm.token_alignment import alignment_statistics
 from loanlens.llm.token_counts import token_total, with_prefix_counts
 
 TOKEN_LIMIT = 4096
@@ -100,3 +101,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     model = fit_languages(language_sample(docs.where(~held_out())))
     return with_language(docs, model, score="score").select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two vocabularies correspond, and how usual its links are in the corpus."""
+    return alignment_statistics(table(spark, data_dir, "documents")).withColumnsRenamed({"n_first": "n_a", "n_second": "n_b"})
