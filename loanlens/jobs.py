@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.modeling import models, sampling
+from loanlens.modeling.network import Network
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
 from loanlens.plans import (applicant, bureau, card, instalments, model_review, pos, preparation, profiling, quarantine,
                             scoring)
@@ -298,7 +299,7 @@ def _numeric_rows(spark: SparkSession, data_dir: str, scaled: bool) -> tuple[Dat
                                                   ("SK_ID_CURR", "TARGET", "PART")))
     test_rows = models.as_training_rows(prep.transform(test, ("SK_ID_CURR",)))
     return (rows.where(F.col("PART") == "fit"), rows.where(F.col("PART") == "holdout"), test_rows,
-            len(prep.features))
+            prep.width)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,7 +320,7 @@ def class_probability_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, hold, _, width = _numeric_rows(spark, data_dir, scaled=True)
-    model = models.train_network(fit, SEED, width, iterations=100)
+    model = models.train_network(fit, Network.new(width, (), models.NETWORK_HIDDEN, SEED), SEED, passes=20)
     return models.class_probability(model, hold, ["SK_ID_CURR", "TARGET"]).select("SK_ID_CURR", "TARGET",
                                                                                   "PROBABILITY")
 
@@ -327,7 +328,7 @@ def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_training_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, hold, _, width = _numeric_rows(spark, data_dir, scaled=True)
     run_dir = new_run_dir(spark, "rounds")
-    result = run_balanced_rounds(spark, fit, hold, SEED, width, run_dir)
+    result = run_balanced_rounds(spark, fit, hold, SEED, Network.new(width, (), models.NETWORK_HIDDEN, SEED), run_dir)
     path = f"{run_dir}/history"
     history_frame(spark, result.history).coalesce(1).write.parquet(path)
     return spark.read.parquet(path)

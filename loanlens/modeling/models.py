@@ -1,26 +1,42 @@
-"""MLlib classifiers for default scoring and a uniform way to score with them.
+"""Classifiers for default scoring and a uniform way to score with them.
 
-Training data is a DataFrame of (key, label, features vector); MLlib fits by
-aggregating gradients or split statistics across partitions, so the rows never
-leave the executors.
+Training data is a DataFrame with a key, a label and the columns that a fitted
+preparation gives: ``features``, and ``places`` and ``split_places`` for text columns.  The trees are
+MLlib's and read them as one vector.  The rows never leave the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import GBTClassifier, MultilayerPerceptronClassifier
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.modeling.network import Network, fit_network
+
 ROWS_PER_PARTITION = 20_000
 
 # Hidden layer widths of the network classifier.
 NETWORK_HIDDEN = (286, 286, 143, 72, 36)
 
 
-def as_training_rows(df: DataFrame, features: str = "features", label: str = "TARGET") -> DataFrame:
-    """Add MLlib's ``label`` (double) and ``vec`` (vector) columns to an array-featured table."""
-    out = df.withColumn("vec", array_to_vector(F.col(features)))
+def as_training_rows(df: DataFrame, plain: int = 0, groups: tuple[int, ...] = (), label: str = "TARGET") -> DataFrame:
+    """Add MLlib's ``label`` (double) and ``vec`` (vector) columns.
+
+    ``vec`` holds the ``plain`` numbers in ``features``, then one indicator per common
+    value of each text column, as ``split_places`` tells; ``groups`` are the numbers of these values.
+    """
+    out = df.withColumn("vec", array_to_vector(F.col("features")))
+    used = {f"_place_{i}": (i, size) for i, size in enumerate(groups) if size}
+    if used:
+        # A place behind the last one is unknown to the encoder, and so gives no indicator.
+        encoder = OneHotEncoder(inputCols=[*used], outputCols=[f"{c}_hot" for c in used], handleInvalid="keep").fit(
+            df.sparkSession.createDataFrame([tuple(float(size - 1) for _, size in used.values())], [*used]))
+        out = out.withColumns({c: F.coalesce(F.get("split_places", F.lit(i)), F.lit(size)).cast("double") for c, (i, size) in used.items()})
+        out = VectorSizeHint(inputCol="vec", size=plain, handleInvalid="optimistic").transform(encoder.transform(out))
+        out = VectorAssembler(inputCols=["vec", *encoder.getOutputCols()], outputCol="_all").transform(out)
+        out = out.select(*(F.col(f"`{c}`") for c in df.columns), F.col("_all").alias("vec", metadata={}))
     if label in df.columns:
         out = out.withColumn("label", F.col(label).cast("double"))
     return out
@@ -41,19 +57,19 @@ def train_boosted_trees(rows: DataFrame, seed: int, rounds: int = 100, step: flo
     return gbt.fit(rows)
 
 
-def train_network(rows: DataFrame, seed: int, width: int, hidden: tuple[int, ...] = NETWORK_HIDDEN,
-                  iterations: int = 50, initial_weights=None):
-    """Feed-forward classifier with two outputs on softmax cross-entropy, optionally warm-started."""
-    params = dict(featuresCol="vec", labelCol="label", layers=[width, *hidden, 2], maxIter=iterations,
-                  seed=seed, blockSize=128, solver="l-bfgs")
-    if initial_weights is not None:
-        params["initialWeights"] = initial_weights
-    return MultilayerPerceptronClassifier(**params).fit(rows)
+def train_network(rows: DataFrame, start: Network, seed: int, passes: int = 10, key: str = "SK_ID_CURR") -> Network:
+    """Train a feed-forward classifier on from the weights of ``start``.
+
+    Its batches follow the order of rows, so they are laid out by ``key`` first, as for the trees.
+    """
+    parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
+    return fit_network(rows.repartition(parts, key).sortWithinPartitions(key), start, seed, passes)
 
 
 def class_probability(model, rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus PROBABILITY (class 1) and PREDICTION (1 when PROBABILITY > 0.5)."""
-    scored = model.transform(rows)
-    p = vector_to_array(F.col("probability"))[1]
-    return scored.select(*keep, p.alias("PROBABILITY"),
-                         F.when(p > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("PREDICTION"))
+    if isinstance(model, Network):
+        scored = rows.select(*keep, model.probability().alias("PROBABILITY"))
+    else:
+        scored = model.transform(rows).select(*keep, vector_to_array(F.col("probability"))[1].alias("PROBABILITY"))
+    return scored.withColumn("PREDICTION", F.when(F.col("PROBABILITY") > 0.5, F.lit(1)).otherwise(F.lit(0)).cast("long"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.modeling.evaluation import roc_auc, stop_round
-from loanlens.modeling.models import NETWORK_HIDDEN, class_probability, train_network
+from loanlens.modeling.models import class_probability, train_network
+from loanlens.modeling.network import Network
 from loanlens.modeling.sampling import class_counts, hard_examples, undersample
 
 HISTORY_SCHEMA = "ROUND long, TRAIN_AUC double, HOLDOUT_AUC double, SAMPLE_ROWS long, HARD_ROWS long"
@@ -24,34 +25,32 @@ HISTORY_SCHEMA = "ROUND long, TRAIN_AUC double, HOLDOUT_AUC double, SAMPLE_ROWS
 
 @dataclass
 class RoundsResult:
-    model: object
+    model: Network
     history: list[tuple] = field(default_factory=list)
     hard_path: str | None = None
 
 
-def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows: DataFrame, seed: int, width: int,
-                        work_dir: str, hidden: tuple[int, ...] = NETWORK_HIDDEN, max_rounds: int = 100,
-                        iterations: int = 10, patience: int = 4, key: str = "SK_ID_CURR", label: str = "TARGET",
-                        prior_history: list[tuple] | None = None, initial_weights=None,
+def run_balanced_rounds(spark: SparkSession, fit_rows: DataFrame, holdout_rows: DataFrame, seed: int, start: Network,
+                        work_dir: str, max_rounds: int = 100, passes: int = 10, patience: int = 4,
+                        key: str = "SK_ID_CURR", label: str = "TARGET", prior_history: list[tuple] | None = None,
                         hard_path: str | None = None) -> RoundsResult:
     """Train until the early-stopping rule fires or ``max_rounds`` rounds have run.
 
-    ``fit_rows`` and ``holdout_rows`` carry ``key``, ``label`` and MLlib's
-    ``label``/``vec`` columns.  With ``prior_history`` (and the weights and hard
-    rows of its last round) training resumes with the next round number, and
-    rounds without progress are counted anew.
+    ``fit_rows`` and ``holdout_rows`` are training rows with ``key`` and ``label``.
+    Each round goes through its sample ``passes`` times.  With ``prior_history``
+    (and the network and hard rows of its last round) training resumes with the
+    next round number, and rounds without progress are counted anew.
     """
     history = list(prior_history or [])
     metrics = [h[2] for h in history]
     counts = class_counts(fit_rows, label)
     hard_keys = spark.read.parquet(hard_path) if hard_path else None
-    weights, model = initial_weights, None
+    model = start
     first = history[-1][0] + 1 if history else 0
     for r in range(first, first + max_rounds):
         sample = undersample(fit_rows, seed, label, key, purpose=f"round-{r}", counts=counts)
         rows = sample if hard_keys is None else sample.unionByName(fit_rows.join(hard_keys, key, "left_semi"))
-        model = train_network(rows, seed, width, hidden, iterations, weights)
-        weights = model.weights
+        model = train_network(rows, model, seed + r, passes, key)
         scored_path = f"{work_dir}/scored/round={r}"
         (class_probability(model, rows, [key, label]).withColumn("_part", F.lit("train"))
          .unionByName(class_probability(model, holdout_rows, [key, label]).withColumn("_part", F.lit("holdout")))

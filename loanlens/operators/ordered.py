@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import qcol
+from loanlens.session import new_run_dir
+
+#: Rows that one task sorts, about.
+ROWS_PER_RANGE = 100_000
 
 
 def keep_first(df: DataFrame, key: str | list[str], order: str) -> DataFrame:
@@ -65,3 +69,24 @@ def rank_within_group(df: DataFrame, key: str, by: str, tiebreak: str, rank_col:
         (F.col("_offset") + F.col("_local")).cast("long").alias(rank_col),
         F.coalesce(gap, F.lit(0)).cast("long").alias(gap_col),
     )
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to a new folder of the shared working storage and return them as read back."""
+    path = f"{new_run_dir(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def placed_in_groups(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Add ``name``: each row's place, from 0, when the distinct values of its group are sorted.
+
+    Rows are laid out in ranges and stored; each range goes on counting where the
+    ranges before it end, so no task sorts a whole group.
+    """
+    ranges = 1 + rows.count() // ROWS_PER_RANGE
+    kept = stored(rows.repartitionByRange(ranges, group, value).withColumn("_range", F.spark_partition_id()), "places")
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = kept.groupBy(group, "_range").count().select(group, "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(value)) - 1 + F.col("_start")
+    return kept.join(starts, [group, "_range"]).withColumn(name, place.cast("long")).drop("_range", "_start")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassificationModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.modeling.evaluation import SCORES_PER_RANGE, roc_auc
 from loanlens.modeling.models import class_probability
+from loanlens.modeling.network import Network
 from loanlens.modeling.store import latest_saved
 from loanlens.plans.applicant import enrich_stages, history_feature_tables, stacked_applications
 from loanlens.plans.scoring import BLEND_WEIGHTS, PreparedMatrices, split_rows
@@ -32,10 +33,15 @@ def column_stages(t: Tables) -> dict[str, str]:
 
 def feature_importance(spark: SparkSession, t: Tables, m: PreparedMatrices, run_dir: str) -> DataFrame:
     """Each feature's share of what the trees gained by splitting, and its rank; one row per matrix column."""
-    stages, gains = column_stages(t), saved_trees(spark, run_dir).featureImportances.toArray().tolist()
-    rows = [(name, stages[source], gain, 1 + sum(g > gain for g in gains))
-            for (name, source, _), gain in zip(m.preparation.features, gains, strict=True)]
-    return spark.createDataFrame(rows, "FEATURE string, SOURCE string, IMPORTANCE double, RANK long")
+    gains = saved_trees(spark, run_dir).featureImportances
+    split_on = [(int(i), float(g)) for i, g in zip(gains.indices, gains.values) if g > 0]  # bounded by the splits of all trees
+    ranked = spark.createDataFrame([(i, g, 1 + sum(other > g for _, other in split_on)) for i, g in split_on],
+                                   "SPLIT_POSITION long, IMPORTANCE double, RANK long")
+    stages = spark.createDataFrame([*column_stages(t).items()], "COLUMN string, STAGE string")
+    features = m.preparation.feature_table().join(F.broadcast(stages), F.col("SOURCE") == F.col("COLUMN"))  # one row per column
+    return features.join(ranked, "SPLIT_POSITION", "left").select(
+        "FEATURE", F.col("STAGE").alias("SOURCE"), F.coalesce("IMPORTANCE", F.lit(0.0)).alias("IMPORTANCE"),
+        F.coalesce("RANK", F.lit(1 + len(split_on))).cast("long").alias("RANK"))
 
 
 def boosting_round_curve(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int) -> DataFrame:
@@ -60,10 +66,10 @@ def boosting_round_curve(spark: SparkSession, m: PreparedMatrices, run_dir: str,
 
 def holdout_scores(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int) -> DataFrame:
     """(SK_ID_CURR, TARGET, NETWORK, TREES): what both saved models of a run say about the shared holdout."""
-    network = MultilayerPerceptronClassificationModel.load(f"{latest_saved(spark, f'{run_dir}/models', 'network')}/model")
+    network = Network.load(spark, f"{latest_saved(spark, f'{run_dir}/models', 'network')}/model")
     keep = ["SK_ID_CURR", "TARGET"]
-    rows = class_probability(saved_trees(spark, run_dir), split_rows(m, seed)[1], [*keep, "vec"]).select(
-        *keep, "vec", F.col("PROBABILITY").alias("TREES"))
+    rows = class_probability(saved_trees(spark, run_dir), split_rows(m, seed)[1], [*keep, "features", "places"]).select(
+        *keep, "features", "places", F.col("PROBABILITY").alias("TREES"))
     scores = class_probability(network, rows, [*keep, "TREES"]).select(*keep, F.col("PROBABILITY").alias("NETWORK"), "TREES")
     scores.write.parquet(f"{run_dir}/scores/holdout")
     return spark.read.parquet(f"{run_dir}/scores/holdout")

@@ -80,16 +80,8 @@ def pos_latest_snapshot(pos: DataFrame) -> DataFrame:
                          "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF")
 
 
-def pos_features(pos: DataFrame) -> DataFrame:
-    """Eighteen features per SK_ID_CURR in ``pos_cash_balance``.
-
-    A loan is an SK_ID_PREV; its latest rows are its rows at its greatest
-    month, whichever applicant they are filed under.  Means run over the
-    applicant's latest rows, so a loan with two rows at its newest month weighs
-    twice.  The two instalment-count means are 0 when all their values are
-    missing; a status never seen gives 0; the other means are NULL for an
-    applicant without latest rows.
-    """
+def _latest_row_means(pos: DataFrame) -> DataFrame:
+    """The features of pos_features for every SK_ID_CURR, and LATEST_ROWS, the number of rows behind the means (NULL for none)."""
     months = _loan_month_sums(pos)
     # A loan has few (month, applicant) sums, however many rows it has, so its totals are a window over them.
     loan = Window.partitionBy("SK_ID_PREV")
@@ -117,15 +109,27 @@ def pos_features(pos: DataFrame) -> DataFrame:
         F.coalesce(F.try_divide(at_latest("cf_sum"), at_latest("cf_n")), F.lit(0.0))
         .alias("CNT_INSTALMENT_FUTURE_MEAN"),
         *[weighted_mean(s).alias(f"{s}_MEAN") for s in DPD_STATS],
-        F.try_divide(F.sum(w * F.col("top")), F.sum(w)).alias("LATEST_BALANCE_MEAN"),
+        F.try_divide(F.sum(w * F.col("top")), F.sum(w)).alias("LATEST_BALANCE_MEAN"), F.sum(w).alias("LATEST_ROWS"),
         *[F.coalesce(F.try_divide(at_latest(f"st{i}"), F.sum(w)), F.lit(0.0)).alias(status_feature_name(s))
           for i, s in enumerate(POS_STATUSES)],
     )
 
 
+def pos_features(pos: DataFrame) -> DataFrame:
+    """Eighteen features per SK_ID_CURR that holds a latest row of a loan; other applicants have none.
+
+    A loan is an SK_ID_PREV; its latest rows are its rows at its greatest
+    month, whichever applicant they are filed under.  Means run over the
+    applicant's latest rows, so a loan with two rows at its newest month weighs
+    twice.  The two instalment-count means are 0 when all their values are
+    missing; a status never seen gives 0.
+    """
+    return _latest_row_means(pos).where("LATEST_ROWS > 0").drop("LATEST_ROWS")
+
+
 def pos_status_mix(pos: DataFrame) -> DataFrame:
-    """Per applicant, the share of latest rows in each of the eight statuses."""
-    return pos_features(pos).select("SK_ID_CURR", *[status_feature_name(s) for s in POS_STATUSES])
+    """Per applicant, the share of latest rows in each of the eight statuses; all 0 without any."""
+    return _latest_row_means(pos).select("SK_ID_CURR", *[status_feature_name(s) for s in POS_STATUSES])
 
 
 def pos_delinquency_by_month(pos: DataFrame) -> DataFrame:
@@ -191,25 +195,12 @@ agg AS (
     avg(CASE WHEN l.NAME_CONTRACT_STATUS = 'Signed' THEN 1.0 ELSE 0.0 END) AS NAME_CONTRACT_STATUS_Signed_MEAN
   FROM latest l JOIN loan d ON l.SK_ID_PREV = d.SK_ID_PREV
   GROUP BY l.SK_ID_CURR)
-SELECT c.SK_ID_CURR, c.PREV_COUNT,
-  coalesce(a.CNT_INSTALMENT_MEAN, 0.0) AS CNT_INSTALMENT_MEAN,
-  coalesce(a.CNT_INSTALMENT_FUTURE_MEAN, 0.0) AS CNT_INSTALMENT_FUTURE_MEAN,
-  a.SK_DPD_MAX_MEAN, a.SK_DPD_SUM_MEAN, a.SK_DPD_MEAN_MEAN, a.SK_DPD_DEF_MAX_MEAN, a.SK_DPD_DEF_SUM_MEAN,
-  a.SK_DPD_DEF_MEAN_MEAN, a.LATEST_BALANCE_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Active_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Active_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Amortized_debt_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Amortized_debt_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Approved_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Approved_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Canceled_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Canceled_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Completed_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Completed_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Demand_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Demand_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Returned_to_the_store_MEAN, 0.0)
-    AS NAME_CONTRACT_STATUS_Returned_to_the_store_MEAN,
-  coalesce(a.NAME_CONTRACT_STATUS_Signed_MEAN, 0.0) AS NAME_CONTRACT_STATUS_Signed_MEAN
-FROM (""" + POS_RECORD_COUNT_SQL + """) c LEFT JOIN agg a ON c.SK_ID_CURR = a.SK_ID_CURR
+SELECT c.PREV_COUNT, a.* FROM (""" + POS_RECORD_COUNT_SQL + """) c JOIN agg a ON c.SK_ID_CURR = a.SK_ID_CURR
 """
 
-POS_STATUS_MIX_SQL = "SELECT SK_ID_CURR, " + ", ".join(status_feature_name(s) for s in POS_STATUSES) + \
-    " FROM (" + POS_FEATURES_SQL + ") f"
+POS_STATUS_MIX_SQL = ("SELECT c.SK_ID_CURR, "
+                      + ", ".join(f"coalesce({n}, 0.0) AS {n}" for n in map(status_feature_name, POS_STATUSES))
+                      + " FROM (" + POS_RECORD_COUNT_SQL + ") c LEFT JOIN (" + POS_FEATURES_SQL + ") f ON c.SK_ID_CURR = f.SK_ID_CURR")
 
 POS_DELINQUENCY_BY_MONTH_SQL = """
 SELECT MONTHS_BALANCE, NAME_CONTRACT_STATUS, count(*) AS ROWS, count(DISTINCT SK_ID_PREV) AS LOANS,

@@ -1,9 +1,10 @@
 """Turn applicant tables into model-ready matrices.
 
-Fitting happens on training rows only and yields a small
-:class:`FittedPreparation` (vocabularies, medians and bounds) that is stored
-next to the matrices and reapplied to any later table.  Applying it is a single
-``select`` of built-in expressions, however wide the matrix.
+Fitting happens on training rows only and yields a :class:`FittedPreparation`:
+medians and bounds per column, and a table of the values of text columns.  It is
+stored next to the matrices and reapplied to any later table.  Text values are
+looked up by joins, and a row holds only the places of its own values, so a
+column of free text costs no more than its rows.
 
 Encoding rules:
 
@@ -24,13 +25,14 @@ from __future__ import annotations
 
 import json
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from loanlens.functions.expressions import qcol
+from loanlens.operators.ordered import placed_in_groups, stored
 from loanlens.operators.statistics import approx_medians, exact_medians, long_medians, melt
 
 KEY = "SK_ID_CURR"
@@ -41,6 +43,10 @@ APPLICATION_NUMERIC = ("CNT_CHILDREN", "AMT_INCOME_TOTAL", "AMT_CREDIT", "AMT_AN
                        "DAYS_BIRTH", "DAYS_EMPLOYED", "EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3",
                        "REGION_RATING_CLIENT", "HOUR_APPR_PROCESS_START", "FLAG_DOCUMENT_3")
 
+#: Trees split on a text value if at least one training row in so many has it.
+COMMON_SHARE = 1000
+
+
 def string_columns(df: DataFrame, exclude: tuple[str, ...] = (KEY, LABEL)) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType) and f.name not in exclude]
 
@@ -54,14 +60,6 @@ def level_table(df: DataFrame, cols: list[str]) -> DataFrame:
     return melt(df, [], [(c, qcol(c)) for c in cols], "COLUMN", "LEVEL").where("LEVEL is not null").distinct()
 
 
-def string_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
-    """The sorted values of each string column: the vocabulary of a model, as long as its matrix is wide."""
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in level_table(df, cols).collect() if cols else []:
-        levels[r["COLUMN"]].append(r["LEVEL"])
-    return {c: sorted(found) for c, found in levels.items()}
-
-
 def binary_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     """The values of the string columns that have at most two and no NULL, found without listing any others."""
     if not cols:
@@ -73,144 +71,124 @@ def binary_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
     return {c: sorted({ends[f"lo_{i}"], ends[f"hi_{i}"]}) for i, c in enumerate(cols) if other[f"o_{i}"] is False}
 
 
-@dataclass
-class Encoding:
-    """Which string columns are binary (with their code order) and the one-hot levels of each table."""
-
-    columns: list[str]
-    binary: dict[str, list[str]]
-    train_levels: dict[str, list[str]]
-    test_levels: dict[str, list[str]] = field(default_factory=dict)
-
-    @staticmethod
-    def fit(train: DataFrame, test: DataFrame | None = None) -> "Encoding":
-        cols = string_columns(train)
-        binary = binary_levels(train, cols)
-        onehot = [c for c in cols if c not in binary]
-        test_levels = string_levels(test, [c for c in onehot if c in test.columns]) if test is not None else {}
-        return Encoding(cols, binary, string_levels(train, onehot), test_levels)
-
-    def binary_code(self, c: str) -> Column:
-        """0/1 code of a binary column; a value outside the training values fails the job."""
-        values = self.binary[c]
-        expr = F.when(qcol(c) == F.lit(values[0]), F.lit(0))
-        if len(values) > 1:
-            expr = expr.when(qcol(c) == F.lit(values[1]), F.lit(1))
-        message = F.concat(F.lit(f"value of {c} not seen in training: "), F.coalesce(qcol(c), F.lit("NULL")))
-        return expr.otherwise(F.raise_error(message)).cast("long")
-
-    @staticmethod
-    def indicator(c: str, level: str) -> Column:
-        return F.when(qcol(c).eqNullSafe(F.lit(level)), F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-    def encoded_names(self, df: DataFrame, levels: dict[str, list[str]]) -> list[tuple[str, str, str | None]]:
-        """(feature, source column, level) in encoded order: numeric and binary columns, then indicators."""
-        out = []
-        for f_ in df.schema.fields:
-            if f_.name in (KEY, LABEL, "SPLIT"):
-                continue
-            if not isinstance(f_.dataType, StringType) or f_.name in self.binary:
-                out.append((f_.name, f_.name, None))
-        for c in [f_.name for f_ in df.schema.fields if f_.name in levels]:
-            out.extend((f"{c}_{v}", c, v) for v in levels[c])
-        return out
-
-    def aligned(self, train: DataFrame, test: DataFrame | None) -> list[tuple[str, str, str | None]]:
-        """Encoded training features that the scoring table also has, in training order."""
-        train_names = self.encoded_names(train, self.train_levels)
-        if test is None:
-            return train_names
-        test_names = {n for n, _, _ in self.encoded_names(test, self.test_levels)}
-        kept = [t for t in train_names if t[0] in test_names]
-        names = [n for n, _, _ in kept]
-        if len(set(names)) != len(names):
-            raise ValueError("encoded feature names collide; rename the clashing columns")
-        return kept
-
-    def expression(self, feature: tuple[str, str, str | None]) -> Column:
-        name, source, level = feature
-        if level is not None:
-            return self.indicator(source, level).cast("double")
-        if source in self.binary:
-            return self.binary_code(source).cast("double")
-        return qcol(source).cast("double")
+def binary_code(c: str, values: list[str]) -> Column:
+    """0/1 code of a binary column; a value outside the training values fails the job."""
+    expr = F.when(qcol(c) == F.lit(values[0]), F.lit(0))
+    if len(values) > 1:
+        expr = expr.when(qcol(c) == F.lit(values[1]), F.lit(1))
+    message = F.concat(F.lit(f"value of {c} not seen in training: "), F.coalesce(qcol(c), F.lit("NULL")))
+    return expr.otherwise(F.raise_error(message)).cast("long")
 
 
 @dataclass
 class FittedPreparation:
-    """Everything learned from training rows: encoding, kept features, medians and scaling bounds."""
+    """Everything learned from training rows.
 
-    encoding: Encoding
-    features: list[tuple[str, str, str | None]]
-    medians: dict[str, float | None]
+    ``plain`` are the numeric and binary columns, each one feature, with their
+    medians and bounds.  The text columns in ``groups`` have one indicator per
+    value; the values stay in the table ``levels`` (COLUMN, LEVEL, PLACE from 0), so a
+    column may have any number of them.  Trees hold every row in full, so they only
+    split on common values, which have a SPLIT_PLACE among their like.
+    """
+
+    plain: list[str]
+    binary: dict[str, list[str]]
+    medians: dict[str, float]
     lows: dict[str, float]
     highs: dict[str, float]
+    #: Text columns and how many indicators each has.
+    groups: dict[str, int]
+    #: How many of them are for common values.
+    common: dict[str, int]
+    levels: DataFrame
 
     @property
-    def names(self) -> list[str]:
-        return [n for n, _, _ in self.features]
-
-    def imputed(self, feature: tuple[str, str, str | None]) -> Column:
-        x = self.encoding.expression(feature)
-        m = self.medians.get(feature[0])
-        return x if m is None else F.coalesce(x, F.lit(float(m)))
+    def width(self) -> int:
+        return len(self.plain) + sum(self.groups.values())
 
-    def scaled(self, feature: tuple[str, str, str | None]) -> Column:
-        name = feature[0]
-        lo, hi = self.lows[name], self.highs[name]
-        span = (hi - lo) if hi != lo else 1.0
-        return (self.imputed(feature) - F.lit(lo)) / F.lit(span)
+    def value(self, c: str) -> Column:
+        """A plain column as a number, with NULLs filled."""
+        x = (binary_code(c, self.binary[c]) if c in self.binary else qcol(c)).cast("double")
+        return F.coalesce(x, F.lit(self.medians[c])) if c in self.medians else x
 
     def transform(self, df: DataFrame, keep: tuple[str, ...] = (KEY, LABEL, "SPLIT")) -> DataFrame:
-        """Key columns plus ``features``: an array of scaled values in feature order."""
-        ids = [c for c in keep if c in df.columns]
-        return df.select(*[qcol(c) for c in ids], F.array(*[self.scaled(f) for f in self.features]).alias("features"))
-
-    def to_json(self) -> str:
-        return json.dumps({"encoding": asdict(self.encoding), "features": self.features, "medians": self.medians,
-                           "lows": self.lows, "highs": self.highs})
-
-    @staticmethod
-    def from_json(text: str) -> "FittedPreparation":
-        d = json.loads(text)
-        return FittedPreparation(Encoding(**d["encoding"]), [tuple(f) for f in d["features"]], d["medians"],
-                                 d["lows"], d["highs"])
+        """Key columns, ``features`` (scaled values of the plain columns), ``places`` and ``split_places``.
+
+        The last two have an entry per text column: which of its indicators is 1, NULL for none.
+        An indicator needs no scaling: no value of such a column is on every training row.
+        """
+        rows = df
+        for i, c in enumerate(self.groups):
+            known = self.levels.where(F.col("COLUMN") == c).select(F.col("LEVEL").alias(f"_level_{i}"), F.col("PLACE").alias(f"_place_{i}"),
+                                                                        F.col("SPLIT_PLACE").alias(f"_split_{i}"))
+            rows = rows.join(known, qcol(c) == F.col(f"_level_{i}"), "left")
+        scaled = [(self.value(c) - F.lit(self.lows[c])) / F.lit((self.highs[c] - self.lows[c]) or 1.0) for c in self.plain]
+        places = [F.array(*[F.col(f"_{name}_{i}") for i in range(len(self.groups))]).cast("array<int>") for name in ("place", "split")]
+        return rows.select(*[qcol(c) for c in keep if c in df.columns], F.array(*scaled).cast("array<double>").alias("features"),
+                           places[0].alias("places"), places[1].alias("split_places"))
+
+    def feature_table(self) -> DataFrame:
+        """(POSITION from 0, SPLIT_POSITION, FEATURE, SOURCE): all features in order, with the column each is made from.
+
+        SPLIT_POSITION is the place in the vector that trees read, NULL for rare text values.
+        """
+        spark, starts, start, split_start = self.levels.sparkSession, [], len(self.plain), len(self.plain)
+        for c, size in self.groups.items():
+            starts.append((c, start, split_start))
+            start, split_start = start + size, split_start + self.common[c]
+        plain = spark.createDataFrame([(i, i, c, c) for i, c in enumerate(self.plain)],
+                                      "POSITION long, SPLIT_POSITION long, FEATURE string, SOURCE string")
+        offsets = spark.createDataFrame(starts, "COLUMN string, START long, SPLIT_START long")  # one row per text column
+        return plain.unionByName(self.levels.join(F.broadcast(offsets), "COLUMN").select(
+            (F.col("START") + F.col("PLACE")).alias("POSITION"), (F.col("SPLIT_START") + F.col("SPLIT_PLACE")).alias("SPLIT_POSITION"),
+            F.concat_ws("_", "COLUMN", "LEVEL").alias("FEATURE"), F.col("COLUMN").alias("SOURCE")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the fitted statistics as a one-row table (JSON text) plus a per-feature table."""
-        spark.createDataFrame([(self.to_json(),)], "spec string").coalesce(1).write.mode("overwrite").parquet(
-            f"{path}/spec")
-        rows = [(i + 1, n, s, lv, self.medians.get(n), self.lows[n], self.highs[n])
-                for i, (n, s, lv) in enumerate(self.features)]
-        spark.createDataFrame(rows, "POSITION long, FEATURE string, SOURCE string, LEVEL string, MEDIAN double, "
-                                    "LO double, HI double").coalesce(1).write.mode("overwrite").parquet(f"{path}/features")
+        """Store the statistics of the columns (JSON text) and the table of text values."""
+        spec = {k: v for k, v in vars(self).items() if k != "levels"}
+        spark.createDataFrame([(json.dumps(spec),)], "spec string").coalesce(1).write.mode("overwrite").parquet(f"{path}/spec")
+        self.levels.write.mode("overwrite").parquet(f"{path}/levels")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "FittedPreparation":
-        return FittedPreparation.from_json(spark.read.parquet(f"{path}/spec").first()["spec"])
+        spec = json.loads(spark.read.parquet(f"{path}/spec").first()["spec"])
+        return FittedPreparation(**spec, levels=spark.read.parquet(f"{path}/levels"))
+
+
+def shared_levels(train: DataFrame, test: DataFrame | None, cols: list[str]) -> DataFrame:
+    """(COLUMN, LEVEL, PLACE): the values of each text column found in both tables, numbered from 0 by code point."""
+    levels = level_table(train, cols)
+    if test is not None:
+        levels = levels.intersect(level_table(test, cols))
+    return placed_in_groups(levels, "COLUMN", "LEVEL", "PLACE")
+
+
+def with_split_places(levels: DataFrame, train: DataFrame, cols: list[str]) -> DataFrame:
+    """Number the values of each column that at least one training row in COMMON_SHARE has: SPLIT_PLACE from 0, else NULL."""
+    held = melt(train, [], [(c, qcol(c)) for c in cols], "COLUMN", "LEVEL").groupBy("COLUMN", "LEVEL").count()
+    often = held.where(F.col("count") * COMMON_SHARE >= train.count()).join(levels, ["COLUMN", "LEVEL"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("COLUMN").orderBy("LEVEL")) - 1  # COMMON_SHARE rows per column at most
+    return levels.join(often.select("COLUMN", "LEVEL", place.cast("long").alias("SPLIT_PLACE")), ["COLUMN", "LEVEL"], "left")
 
 
 def fit_preparation(train: DataFrame, test: DataFrame | None = None, approximate: bool = False) -> FittedPreparation:
     """Fit encodings, medians and bounds on ``train``; ``test`` only decides which features are kept.
 
-    One narrow aggregate over the melted (split, feature, value) rows profiles
-    every feature of both tables; each numeric feature gets a median to fill NULLs
-    with.  Test rows never enter a statistic.
+    One narrow aggregate over melted (feature, value) rows profiles the plain
+    columns; each numeric one gets a median to fill NULLs with.  Test rows never
+    enter a statistic.
     """
-    enc = Encoding.fit(train, test)
-    features = enc.aligned(train, test)
-    pairs = [(f_[0], enc.expression(f_)) for f_ in features]
-    train_long = melt(train, [], pairs)
-    stacked = train_long.withColumn("SPLIT", F.lit("train"))
-    if test is not None:
-        stacked = stacked.unionByName(melt(test, [], pairs).withColumn("SPLIT", F.lit("test")))
-    profile = {(r["SPLIT"], r["FEATURE"]): r for r in stacked.groupBy("SPLIT", "FEATURE").agg(
-        F.count("VALUE").alias("n"), F.count(F.lit(1)).alias("rows"),
-        F.min("VALUE").alias("lo"), F.max("VALUE").alias("hi")).collect()}
-    kept = [f_ for f_ in features if ("train", f_[0]) in profile and profile["train", f_[0]]["n"] > 0]
+    texts = string_columns(train)
+    binary = binary_levels(train, texts)
+    both = [c for c in train.columns if c not in (KEY, LABEL, "SPLIT") and (test is None or c in test.columns)]
+    plain, grouped = [c for c in both if c not in texts or c in binary], [c for c in both if c in texts and c not in binary]
+    values = {c: (binary_code(c, binary[c]) if c in binary else qcol(c)).cast("double") for c in plain}
+    profile = {r["FEATURE"]: r for r in melt(train, [], [*values.items()]).groupBy("FEATURE").agg(
+        F.count("VALUE").alias("n"), F.count(F.lit(1)).alias("rows"), F.min("VALUE").alias("lo"),
+        F.max("VALUE").alias("hi")).collect()} if plain else {}
+    plain = [c for c in plain if c in profile and profile[c]["n"] > 0]
     # Later tables may lack values where these two have them all, so every numeric feature gets a median.
-    numeric = [(n, enc.expression((n, source, level))) for n, source, level in kept
-               if level is None and source not in enc.binary]
+    numeric = [(c, values[c]) for c in plain if c not in binary]
     numbers = melt(train, [], numeric) if numeric else None
     if numbers is None:
         medians = {}
@@ -220,22 +198,34 @@ def fit_preparation(train: DataFrame, test: DataFrame | None = None, approximate
     else:
         medians = long_medians(numbers)
     lows, highs = {}, {}
-    for f_ in kept:
-        tr = profile[("train", f_[0])]
-        lo, hi = tr["lo"], tr["hi"]
-        m = medians.get(f_[0])
-        if m is not None and tr["n"] < tr["rows"]:
-            lo, hi = min(lo, m), max(hi, m)
-        lows[f_[0]] = float(math.trunc(lo))
-        highs[f_[0]] = float(math.trunc(hi))
-    return FittedPreparation(enc, kept, {k: v for k, v in medians.items() if k in {f_[0] for f_ in kept}},
-                             lows, highs)
+    for c in plain:
+        found, ends = profile[c], [profile[c]["lo"], profile[c]["hi"]]
+        if found["n"] < found["rows"]:
+            ends.append(medians[c])
+        lows[c], highs[c] = float(math.trunc(min(ends))), float(math.trunc(max(ends)))
+    if grouped:
+        levels = stored(with_split_places(shared_levels(train, test, grouped), train, grouped), "levels")
+    else:
+        levels = train.sparkSession.createDataFrame([], "COLUMN string, LEVEL string, PLACE long, SPLIT_PLACE long")
+    sizes = {r["COLUMN"]: r for r in levels.groupBy("COLUMN").agg(
+        F.count("*").alias("values"), F.count("SPLIT_PLACE").alias("common")).collect()}  # one row per column
+    grouped = [c for c in grouped if c in sizes]
+    prep = FittedPreparation(plain, {c: v for c, v in binary.items() if c in plain}, medians, lows, highs,
+                             {c: sizes[c]["values"] for c in grouped}, {c: sizes[c]["common"] for c in grouped}, levels)
+    clash = prep.feature_table().groupBy("FEATURE").count().where("count > 1").first()
+    if clash:
+        raise ValueError(f"encoded feature names collide ({clash['FEATURE']}); rename the clashing columns")
+    return prep
+
 
+def long_matrix(matrix: DataFrame, prep: FittedPreparation, ids: list[str]) -> DataFrame:
+    """One row per row of ``matrix`` and feature, also for indicators that are 0."""
+    def indicators(group: int, size: int) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda p: p.eqNullSafe(F.get("places", F.lit(group))).cast("double"))
 
-def long_matrix(matrix: DataFrame, names: list[str], ids: list[str]) -> DataFrame:
-    """One row per id row and feature from an array-valued ``features`` column."""
-    zipped = F.arrays_zip(F.array(*[F.lit(n) for n in names]).alias("FEATURE"), F.col("features").alias("VALUE"))
-    return matrix.select(*ids, F.inline(zipped))
+    values = F.concat("features", *(indicators(i, size) for i, size in enumerate(prep.groups.values())))
+    return (matrix.select(*ids, F.posexplode(values).alias("POSITION", "VALUE")).join(prep.feature_table(), "POSITION")
+            .select(*ids, "FEATURE", "VALUE"))
 
 
 def stacked(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
@@ -248,9 +238,7 @@ def stacked(train: DataFrame, test: DataFrame, cols: list[str]) -> DataFrame:
 def binary_codes(train: DataFrame, test: DataFrame) -> DataFrame:
     """(SK_ID_CURR, COLUMN_NAME, CODE) for every applicant and binary string column."""
     binary = binary_levels(train, string_columns(train))
-    enc, cols = Encoding(string_columns(train), binary, {}), list(binary)
-    both = stacked(train, test, cols)
-    return melt(both, [KEY], [(c, enc.binary_code(c)) for c in cols], "COLUMN_NAME", "CODE")
+    return melt(stacked(train, test, list(binary)), [KEY], [(c, binary_code(c, values)) for c, values in binary.items()], "COLUMN_NAME", "CODE")
 
 
 def one_hot_indicators(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -271,17 +259,16 @@ def aligned_columns(spark: SparkSession, train: DataFrame, test: DataFrame) -> D
     binary = binary_levels(train, texts)
     plain = [c for c in train.columns if c not in (KEY, LABEL, "SPLIT") and c in test.columns and (c not in texts or c in binary)]
     grouped = [c for c in texts if c not in binary and c in test.columns]
-    shared = level_table(train, grouped).intersect(level_table(test, grouped))
+    shared = shared_levels(train, test, grouped)
     counts = {r["COLUMN"]: r["count"] for r in shared.groupBy("COLUMN").count().collect()}  # one row per column
     before, total = [], len(plain)
     for c in grouped:
         before.append((c, total))
         total += counts.get(c, 0)
     first = spark.createDataFrame([(c, i + 1) for i, c in enumerate(plain)], "FEATURE string, POSITION long")
-    place = F.row_number().over(Window.partitionBy("COLUMN").orderBy("LEVEL")) + F.col("BEFORE")
     offsets = spark.createDataFrame(before, "COLUMN string, BEFORE long")
     return first.unionByName(shared.join(F.broadcast(offsets), "COLUMN").select(
-        F.concat_ws("_", "COLUMN", "LEVEL").alias("FEATURE"), place.alias("POSITION")))
+        F.concat_ws("_", "COLUMN", "LEVEL").alias("FEATURE"), (F.col("PLACE") + F.col("BEFORE") + 1).alias("POSITION")))
 
 
 def label_and_features(train: DataFrame, cols: tuple[str, ...] = APPLICATION_NUMERIC) -> DataFrame:

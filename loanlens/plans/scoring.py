@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, MultilayerPerceptronClassificationModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.modeling.evaluation import roc_auc_value
 from loanlens.modeling.models import NETWORK_HIDDEN, as_training_rows, class_probability, train_boosted_trees
+from loanlens.modeling.network import Network
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
 from loanlens.modeling.sampling import holdout_split
 from loanlens.modeling.store import latest_saved, mark_saved, timestamped_path
@@ -33,20 +34,15 @@ RUN_PREFIX = "scoring-run"
 
 @dataclass
 class PreparedMatrices:
-    """Model-ready rows (SK_ID_CURR, SPLIT, TARGET, features array) and how they were made."""
+    """Model-ready rows (SK_ID_CURR, SPLIT, TARGET, features, places) and how they were made."""
 
     train: DataFrame
     test: DataFrame
     preparation: FittedPreparation
     path: str
 
-    @property
-    def width(self) -> int:
-        return len(self.preparation.features)
-
     def long(self) -> DataFrame:
-        both = self.train.unionByName(self.test)
-        return long_matrix(both, self.preparation.names, ["SK_ID_CURR", "SPLIT", "TARGET"])
+        return long_matrix(self.train.unionByName(self.test), self.preparation, ["SK_ID_CURR", "SPLIT", "TARGET"])
 
 
 def write_feature_tables(spark: SparkSession, t: Tables, run_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -68,10 +64,11 @@ def prepare_matrices(spark: SparkSession, train: DataFrame, test: DataFrame, run
     """Fit the preparation on ``train``, store it, and write keyed train and test matrices."""
     prep = fit_preparation(train, test, approximate)
     prep.save(spark, f"{run_dir}/preparation")
+    prep = FittedPreparation.load(spark, f"{run_dir}/preparation")
     stacked = stacked_applications(train, test)
     matrix = prep.transform(stacked, ("SK_ID_CURR", "SPLIT", "TARGET"))
     matrix.write.mode("overwrite").partitionBy("SPLIT").parquet(f"{run_dir}/matrix")
-    stored = spark.read.parquet(f"{run_dir}/matrix").select("SK_ID_CURR", "SPLIT", "TARGET", "features")
+    stored = spark.read.parquet(f"{run_dir}/matrix").select("SK_ID_CURR", "SPLIT", "TARGET", "features", "places", "split_places")
     return PreparedMatrices(stored.where(F.col("SPLIT") == "train"), stored.where(F.col("SPLIT") == "test"),
                             prep, f"{run_dir}/matrix")
 
@@ -81,8 +78,16 @@ def model_ready_matrices(spark: SparkSession, t: Tables, run_dir: str) -> Prepar
     return prepare_matrices(spark, train, test, run_dir)
 
 
+def training_rows(prep: FittedPreparation, df: DataFrame) -> DataFrame:
+    return as_training_rows(df, len(prep.plain), tuple(prep.common.values()))
+
+
+def new_network(prep: FittedPreparation, hidden: tuple[int, ...], seed: int) -> Network:
+    return Network.new(len(prep.plain), tuple(prep.groups.values()), hidden, seed)
+
+
 def split_rows(m: PreparedMatrices, seed: int) -> tuple[DataFrame, DataFrame]:
-    rows = as_training_rows(holdout_split(m.train, seed, name="PART"))
+    rows = training_rows(m.preparation, holdout_split(m.train, seed, name="PART"))
     return rows.where(F.col("PART") == "fit"), rows.where(F.col("PART") == "holdout")
 
 
@@ -106,19 +111,19 @@ def boosted_tree_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str,
     mark_saved(spark, saved)
     auc = roc_auc_value(class_probability(model, hold, ["SK_ID_CURR", "TARGET"]), "PROBABILITY", "TARGET")
     _record_auc(spark, f"{run_dir}/metrics/trees", "trees", auc)
-    scores = class_probability(model, as_training_rows(m.test), ["SK_ID_CURR"])
+    scores = class_probability(model, training_rows(m.preparation, m.test), ["SK_ID_CURR"])
     return _write_scores(scores.select("SK_ID_CURR", F.col("PROBABILITY").alias("TARGET")), f"{run_dir}/scores/trees")
 
 
 def _save_network(spark: SparkSession, m: PreparedMatrices, result, models_root: str) -> str:
     """Save model, preparation, history, hard rows and the scores it gives, in one timestamped folder."""
     path = timestamped_path(models_root, "network")
-    result.model.save(f"{path}/model")
+    result.model.save(spark, f"{path}/model")
     m.preparation.save(spark, f"{path}/preparation")
     history_frame(spark, result.history).coalesce(1).write.parquet(f"{path}/history")
     if result.hard_path:
         spark.read.parquet(result.hard_path).write.parquet(f"{path}/hard")
-    scores = class_probability(result.model, as_training_rows(m.test), ["SK_ID_CURR"])
+    scores = class_probability(result.model, training_rows(m.preparation, m.test), ["SK_ID_CURR"])
     scores.select("SK_ID_CURR", F.col("PROBABILITY").alias("TARGET")).write.parquet(f"{path}/scores")
     mark_saved(spark, path)
     return path
@@ -126,11 +131,11 @@ def _save_network(spark: SparkSession, m: PreparedMatrices, result, models_root:
 
 def balanced_network_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int,
                              hidden: tuple[int, ...] = NETWORK_HIDDEN, max_rounds: int = 100,
-                             iterations: int = 10) -> DataFrame:
+                             passes: int = 10) -> DataFrame:
     """Balanced rounds with hard-row replay and early stopping; save the model; score every test applicant."""
     fit, hold = split_rows(m, seed)
-    result = run_balanced_rounds(spark, fit, hold, seed, m.width, f"{run_dir}/rounds", hidden, max_rounds,
-                                 iterations)
+    result = run_balanced_rounds(spark, fit, hold, seed, new_network(m.preparation, hidden, seed), f"{run_dir}/rounds",
+                                 max_rounds, passes)
     history_frame(spark, result.history).coalesce(1).write.mode("overwrite").parquet(f"{run_dir}/history/network")
     _record_auc(spark, f"{run_dir}/metrics/network", "network", result.history[-1][2])
     saved = _save_network(spark, m, result, f"{run_dir}/models")
@@ -154,11 +159,11 @@ def blended_submission(spark: SparkSession, test_ids: DataFrame, network: DataFr
 
 def applicant_default_scoring(spark: SparkSession, t: Tables, run_dir: str, seed: int = 7,
                               hidden: tuple[int, ...] = NETWORK_HIDDEN, tree_rounds: int = 100,
-                              max_rounds: int = 100, iterations: int = 10) -> DataFrame:
+                              max_rounds: int = 100, passes: int = 10) -> DataFrame:
     """Raw tables to the blended default probability of every test applicant, on one seed."""
     m = model_ready_matrices(spark, t, run_dir)
     trees = boosted_tree_scoring(spark, m, run_dir, seed, tree_rounds)
-    network = balanced_network_scoring(spark, m, run_dir, seed, hidden, max_rounds, iterations)
+    network = balanced_network_scoring(spark, m, run_dir, seed, hidden, max_rounds, passes)
     test_ids = t.application_test.select("SK_ID_CURR")
     submission = blended_submission(spark, test_ids, network, trees, f"{run_dir}/submission")
     mark_saved(spark, run_dir)
@@ -175,10 +180,10 @@ def saved_model_scoring(spark: SparkSession, t: Tables, runs_root: str, out_dir:
     run = latest_saved(spark, runs_root, RUN_PREFIX)
     prep = FittedPreparation.load(spark, f"{run}/preparation")
     trees = GBTClassificationModel.load(f"{latest_saved(spark, f'{run}/models', 'trees')}/model")
-    network = MultilayerPerceptronClassificationModel.load(f"{latest_saved(spark, f'{run}/models', 'network')}/model")
+    network = Network.load(spark, f"{latest_saved(spark, f'{run}/models', 'network')}/model")
     batch = applicant_feature_table(t).where(F.col("SPLIT") == "test")
-    rows = as_training_rows(prep.transform(batch, ("SK_ID_CURR",)))
-    scored = class_probability(trees, rows, ["SK_ID_CURR", "vec"]).select("SK_ID_CURR", "vec", F.col("PROBABILITY").alias("TREES"))
+    rows, inputs = training_rows(prep, prep.transform(batch, ("SK_ID_CURR",))), ["SK_ID_CURR", "features", "places"]
+    scored = class_probability(trees, rows, inputs).select(*inputs, F.col("PROBABILITY").alias("TREES"))
     scored = class_probability(network, scored, ["SK_ID_CURR", "TREES"])
     blended = F.lit(weights[0]) * F.col("PROBABILITY") + F.lit(weights[1]) * F.col("TREES")
     return _write_scores(scored.select("SK_ID_CURR", blended.alias("TARGET")), f"{out_dir}/scores")
@@ -186,7 +191,7 @@ def saved_model_scoring(spark: SparkSession, t: Tables, runs_root: str, out_dir:
 
 def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test: DataFrame, models_root: str,
                    run_dir: str, seed: int, mode: str = "score", max_rounds: int = 100,
-                   iterations: int = 10) -> DataFrame:
+                   passes: int = 10) -> DataFrame:
     """Load the newest saved network; score only, or continue its balanced rounds and save again.
 
     Scoring reapplies the stored preparation to the given feature tables, so a
@@ -194,10 +199,10 @@ def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test:
     """
     saved = latest_saved(spark, models_root, "network")
     prep = FittedPreparation.load(spark, f"{saved}/preparation")
-    model = MultilayerPerceptronClassificationModel.load(f"{saved}/model")
+    model = Network.load(spark, f"{saved}/model")
     stacked = stacked_applications(feature_train, feature_test)
     matrix = prep.transform(stacked, ("SK_ID_CURR", "SPLIT", "TARGET"))
-    test_rows = as_training_rows(matrix.where(F.col("SPLIT") == "test"))
+    test_rows = matrix.where(F.col("SPLIT") == "test")
     if mode == "score":
         scores = class_probability(model, test_rows, ["SK_ID_CURR"])
         return scores.select("SK_ID_CURR", F.col("PROBABILITY").alias("TARGET"))
@@ -207,9 +212,7 @@ def resume_network(spark: SparkSession, feature_train: DataFrame, feature_test:
                          saved)
     fit, hold = split_rows(m, seed)
     history = [tuple(r) for r in spark.read.parquet(f"{saved}/history").orderBy("ROUND").collect()]
-    hidden = tuple(model.getLayers()[1:-1])
-    result = run_balanced_rounds(spark, fit, hold, seed, m.width, f"{run_dir}/rounds", hidden, max_rounds,
-                                 iterations, prior_history=history, initial_weights=model.weights,
-                                 hard_path=f"{saved}/hard")
+    result = run_balanced_rounds(spark, fit, hold, seed, model, f"{run_dir}/rounds", max_rounds, passes,
+                                 prior_history=history, hard_path=f"{saved}/hard")
     new_saved = _save_network(spark, m, result, models_root)
     return spark.read.parquet(f"{new_saved}/scores")

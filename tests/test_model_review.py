@@ -18,7 +18,7 @@ def small_run(spark, sf001, tmp_path_factory):
     run_dir, t = f"{tmp_path_factory.mktemp('runs')}/{scoring.RUN_PREFIX}-1", Tables(spark, sf001)
     m = scoring.model_ready_matrices(spark, t, run_dir)
     scoring.boosted_tree_scoring(spark, m, run_dir, SEED, rounds=4)
-    scoring.balanced_network_scoring(spark, m, run_dir, SEED, hidden=(6,), max_rounds=2, iterations=5)
+    scoring.balanced_network_scoring(spark, m, run_dir, SEED, hidden=(6,), max_rounds=2, passes=5)
     auc = {name: spark.read.parquet(f"{run_dir}/metrics/{name}").first()["HOLDOUT_AUC"] for name in ("trees", "network")}
     return t, m, run_dir, auc
 
@@ -26,7 +26,7 @@ def small_run(spark, sf001, tmp_path_factory):
 def test_importance_covers_every_feature(spark, small_run):
     t, m, run_dir, _ = small_run
     rows = {r["FEATURE"]: r for r in model_review.feature_importance(spark, t, m, run_dir).collect()}
-    assert sorted(rows) == sorted(m.preparation.names)
+    assert sorted(rows) == sorted(r["FEATURE"] for r in m.preparation.feature_table().collect())
     assert math.isclose(sum(r["IMPORTANCE"] for r in rows.values()), 1, abs_tol=1e-6)
     assert all(r["RANK"] == 1 + sum(o["IMPORTANCE"] > r["IMPORTANCE"] for o in rows.values()) for r in rows.values())
     assert (rows["PREV_COUNT_x"]["SOURCE"], rows["PREV_COUNT_y"]["SOURCE"], rows["AMT_CREDIT"]["SOURCE"]) == \

@@ -58,9 +58,9 @@ def test_fitted_preparation_round_trips(spark, sf001, tmp_path):
     prep = fit_preparation(t.application_train, t.application_test)
     prep.save(spark, str(tmp_path / "prep"))
     loaded = FittedPreparation.load(spark, str(tmp_path / "prep"))
-    assert loaded.names == prep.names
-    a = {r["SK_ID_CURR"]: r["features"] for r in prep.transform(t.application_test).collect()}
-    b = {r["SK_ID_CURR"]: r["features"] for r in loaded.transform(t.application_test).collect()}
+    assert loaded.feature_table().collect() == prep.feature_table().collect()
+    a = {r["SK_ID_CURR"]: (r["features"], r["places"]) for r in prep.transform(t.application_test).collect()}
+    b = {r["SK_ID_CURR"]: (r["features"], r["places"]) for r in loaded.transform(t.application_test).collect()}
     assert a == b
 
 

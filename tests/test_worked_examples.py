@@ -7,8 +7,8 @@ from loanlens.modeling.sampling import hard_examples
 from loanlens.plans.bureau import bureau_features
 from loanlens.plans.card import card_features
 from loanlens.plans.instalments import instalment_features
-from loanlens.plans.pos import pos_features
-from loanlens.plans.preparation import fit_preparation, imputed_values, min_max_scaled
+from loanlens.plans.pos import pos_features, pos_status_mix
+from loanlens.plans.preparation import fit_preparation, imputed_values, long_matrix, min_max_scaled
 from loanlens.plans.scoring import blend
 
 BUREAU_SCHEMA = ("_seq long, SK_ID_CURR long, SK_ID_BUREAU long, CREDIT_ACTIVE string, CREDIT_TYPE string, "
@@ -43,6 +43,16 @@ def test_bureau_example(spark):
                 else got[applicant][feature] == value, (feature, applicant)
 
 
+def test_applicant_without_latest_rows_has_no_pos_features(spark):
+    """Loan 101 ends under applicant 2, so applicant 1 holds none of its latest rows."""
+    rows = [(101, 1, -3, 12.0, 2.0, "Active", 3, 3), (101, 2, -2, 12.0, 1.0, "Signed", 5, 0)]
+    pos = spark.createDataFrame(rows, "SK_ID_PREV long, SK_ID_CURR long, MONTHS_BALANCE long, CNT_INSTALMENT double, "
+                                      "CNT_INSTALMENT_FUTURE double, NAME_CONTRACT_STATUS string, SK_DPD long, SK_DPD_DEF long")
+    got, mix = by_key(pos_features(pos)), by_key(pos_status_mix(pos))
+    assert set(got) == {2} and (got[2]["PREV_COUNT"], got[2]["SK_DPD_SUM_MEAN"]) == (1, 8)
+    assert {k: (r["NAME_CONTRACT_STATUS_Active_MEAN"], r["NAME_CONTRACT_STATUS_Signed_MEAN"]) for k, r in mix.items()} == {1: (0, 0), 2: (0, 1)}
+
+
 def test_pos_example(spark):
     pos = spark.createDataFrame([
         (101, 1, -3, 12.0, 2.0, "Active", 3, 3), (101, 1, -2, 12.0, 1.0, "Active", 6, 3),
@@ -107,24 +117,28 @@ def test_instalment_example(spark):
             assert got[applicant][feature] == pytest.approx(value, abs=1e-9), (feature, applicant)
 
 
+def names_of(prep):
+    return [r["FEATURE"] for r in prep.feature_table().orderBy("POSITION").collect()]
+
+
 def test_binary_and_one_hot_examples(spark):
     train = spark.createDataFrame([(1, 0, "Y"), (2, 1, "N"), (3, 0, "Y")], "SK_ID_CURR long, TARGET long, C string")
     test = spark.createDataFrame([(9, "N")], "SK_ID_CURR long, C string")
     prep = fit_preparation(train, test)
-    assert prep.encoding.binary == {"C": ["N", "Y"]}
+    assert prep.binary == {"C": ["N", "Y"]}
     codes = {r["SK_ID_CURR"]: r["features"][0] for r in prep.transform(train).collect()}
     assert codes == {1: 1.0, 2: 0.0, 3: 1.0}
     with_null = spark.createDataFrame([(1, 0, "Y"), (2, 1, "N"), (3, 0, None)], "SK_ID_CURR long, TARGET long, C string")
     prep = fit_preparation(with_null, None)
-    assert prep.names == ["C_N", "C_Y"]
-    null_row = [r["features"] for r in prep.transform(with_null).collect() if r["SK_ID_CURR"] == 3][0]
-    assert null_row == [0.0, 0.0]
+    assert names_of(prep) == ["C_N", "C_Y"]
+    rows = long_matrix(prep.transform(with_null), prep, ["SK_ID_CURR"]).collect()
+    assert {(r["SK_ID_CURR"], r["FEATURE"]) for r in rows if r["VALUE"] == 1} == {(1, "C_Y"), (2, "C_N")} and len(rows) == 6
 
 
 def test_alignment_example(spark):
     train = spark.createDataFrame([(1, 0, "a"), (2, 0, "b"), (3, 1, "c")], "SK_ID_CURR long, TARGET long, C string")
     test = spark.createDataFrame([(7, "b"), (8, "c"), (9, "d")], "SK_ID_CURR long, C string")
-    assert fit_preparation(train, test).names == ["C_b", "C_c"]
+    assert names_of(fit_preparation(train, test)) == ["C_b", "C_c"]
 
 
 def test_median_and_scaling_examples(spark):
