@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 SAVED_MARK = "_SAVED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -24,18 +25,18 @@ def timestamped_path(root: str, prefix: str) -> str:
 
 def mark_saved(spark: SparkSession, path: str) -> None:
     """Mark a folder as completely saved; folders without the mark are never read."""
-    fs, p = _fs(spark, f"{path}/{SAVED_MARK}")
+    fs, p = file_system(spark, f"{path}/{SAVED_MARK}")
     fs.create(p, True).close()
 
 
 def list_saved(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Completely saved folders under ``root`` whose names start with ``prefix-``, oldest first."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
     found = [f"{root.rstrip('/')}/{n}" for n in sorted(n for n in names if n.startswith(prefix + "-"))]
-    return [path for path in found if fs.exists(_fs(spark, f"{path}/{SAVED_MARK}")[1])]
+    return [path for path in found if fs.exists(file_system(spark, f"{path}/{SAVED_MARK}")[1])]
 
 
 def latest_saved(spark: SparkSession, root: str, prefix: str) -> str:

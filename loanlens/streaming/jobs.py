@@ -12,35 +12,46 @@ from loanlens.plans.pos import pos_latest_snapshot
 from loanlens.streaming.common import newest_per_key, read_log, run, start_logged
 
 
+def newest_instalments(log: DataFrame) -> DataFrame:
+    """Per loan, the latest payment row logged."""
+    return log.groupBy("SK_ID_PREV").agg(F.max("r").alias("r"), F.max("_batch").alias("_batch"))
+
+
 def instalment_features_stream(payments: DataFrame, checkpoint: str, log_path: str):
     """Per loan, keep the latest payment row (greatest number, then smallest _seq) in streaming state."""
     latest = payments.groupBy("SK_ID_PREV").agg(latest_instalment_struct().alias("r"))
-    return start_logged(latest, checkpoint, log_path)
+    return start_logged(latest, checkpoint, log_path, combine=newest_instalments)
 
 
 def instalment_features_result(spark: SparkSession, log_path: str) -> DataFrame:
     """Instalment features from the logged per-loan state; equal to the batch job over all rows seen."""
-    log = read_log(spark, log_path)
-    state = log.groupBy("SK_ID_PREV").agg(F.max("r").alias("r"))
-    latest = state.select("SK_ID_PREV", F.col("r.SK_ID_CURR").alias("SK_ID_CURR"),
+    latest = newest_instalments(read_log(spark, log_path)).select("SK_ID_PREV", F.col("r.SK_ID_CURR").alias("SK_ID_CURR"),
                           F.col("r.num").alias("LATEST_INSTALMENT_NUMBER"),
                           *[F.col(f"r.{c}").alias(c) for c in LATEST_PAYLOAD])
     return features_from_latest(latest)
 
 
+def newest_statuses(log: DataFrame) -> DataFrame:
+    """Per bureau loan, the newest month and the first-listed row logged."""
+    return log.groupBy("SK_ID_BUREAU").agg(F.max("MONTHS_BALANCE_LATEST").alias("MONTHS_BALANCE_LATEST"),
+                                           F.min("_first").alias("_first"), F.max("_batch").alias("_batch"))
+
+
 def bureau_latest_status_stream(balance: DataFrame, checkpoint: str, log_path: str):
     """Per bureau loan, keep its newest month and its first-listed row (smallest _seq) in streaming state."""
     state = balance.groupBy("SK_ID_BUREAU").agg(
         F.max("MONTHS_BALANCE").alias("MONTHS_BALANCE_LATEST"),
         F.min(F.struct("_seq", "MONTHS_BALANCE", "STATUS")).alias("_first"))
-    return start_logged(state, checkpoint, log_path)
+    return start_logged(state, checkpoint, log_path, combine=newest_statuses)
 
 
 def bureau_latest_status_result(spark: SparkSession, log_path: str) -> DataFrame:
-    log = read_log(spark, log_path)
-    state = log.groupBy("SK_ID_BUREAU").agg(F.max("MONTHS_BALANCE_LATEST").alias("MONTHS_BALANCE_LATEST"),
-                                            F.min("_first").alias("_first"))
-    return state.select(*_latest_status_cols(["SK_ID_BUREAU"]))
+    return newest_statuses(read_log(spark, log_path)).select(*_latest_status_cols(["SK_ID_BUREAU"]))
+
+
+def newest_card_sums(log: DataFrame) -> DataFrame:
+    """Per (applicant, card loan), the sums logged last."""
+    return newest_per_key(log, ["SK_ID_CURR", "SK_ID_PREV"])
 
 
 def card_delinquency_stream(card: DataFrame, checkpoint: str, log_path: str):
@@ -48,12 +59,11 @@ def card_delinquency_stream(card: DataFrame, checkpoint: str, log_path: str):
     state = card.groupBy("SK_ID_CURR", "SK_ID_PREV").agg(
         F.count_if(~F.coalesce(F.col("SK_DPD") == 0, F.lit(False))).alias("late"),
         F.sum("SK_DPD").alias("dpd_sum"), F.count("SK_DPD").alias("dpd_n"))
-    return start_logged(state, checkpoint, log_path)
+    return start_logged(state, checkpoint, log_path, combine=newest_card_sums)
 
 
 def card_delinquency_result(spark: SparkSession, log_path: str) -> DataFrame:
-    loans = newest_per_key(read_log(spark, log_path), ["SK_ID_CURR", "SK_ID_PREV"])
-    return loans.groupBy("SK_ID_CURR").agg(
+    return newest_card_sums(read_log(spark, log_path)).groupBy("SK_ID_CURR").agg(
         (F.sum("late") / F.count(F.lit(1))).alias("DPD_COUNT"),
         F.try_divide(F.sum("dpd_sum"), F.sum("dpd_n")).alias("AVG_DPD"))
 
@@ -67,10 +77,14 @@ def underpayment_alerts_stream(payments: DataFrame, checkpoint: str, out_path: s
             .option("path", out_path).trigger(availableNow=True).start())
 
 
+def newest_months(log: DataFrame) -> DataFrame:
+    """The rows at each loan's newest month; no other row can last."""
+    return latest_rows_by_join(log, "SK_ID_PREV", "MONTHS_BALANCE")
+
+
 def pos_latest_snapshot_stream(pos: DataFrame, checkpoint: str, log_path: str):
-    """Log each micro-batch's rows at their loan's newest month in that batch; no other row can last."""
-    return start_logged(pos, checkpoint, log_path, output_mode="append",
-                        keep=lambda batch: latest_rows_by_join(batch, "SK_ID_PREV", "MONTHS_BALANCE"))
+    """Log each micro-batch's rows at their loan's newest month in that batch."""
+    return start_logged(pos, checkpoint, log_path, output_mode="append", keep=newest_months, combine=newest_months)
 
 
 def pos_latest_snapshot_result(spark: SparkSession, log_path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanlens.plans.bureau import bureau_latest_status
@@ -10,6 +11,7 @@ from loanlens.plans.card import card_applicant_stats
 from loanlens.plans.instalments import instalment_features
 from loanlens.plans.pos import pos_latest_snapshot
 from loanlens.sources.tables import Tables
+from loanlens.streaming import common
 from loanlens.streaming import jobs as streams
 from loanlens.streaming.common import stream_table
 from tests.conftest import rows_of
@@ -22,6 +24,12 @@ def _land(df, folder, parts, order):
     return sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
 
 
+@pytest.fixture(autouse=True, params=[1, 2, 20])
+def snapshots(request, monkeypatch):
+    """Every stream is also tested with a snapshot after each or every second micro-batch."""
+    monkeypatch.setattr(common.log_batches, "__defaults__", (None, None, request.param))
+
+
 def _two_phase(spark, table, name, order, start, result):
     """Stream the first half of the files, stop, add the rest, resume from the same checkpoint."""
     work = tempfile.mkdtemp(prefix="stream-")
@@ -76,3 +84,16 @@ def test_alerts_are_emitted_once(spark, odd):
         "_seq", "SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_NUMBER",
         (F.col("AMT_INSTALMENT") - F.col("AMT_PAYMENT")).alias("SHORTFALL"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_old_batches_are_not_read_again(spark, tmp_path):
+    write = common.log_batches(str(tmp_path), combine=streams.newest_card_sums, every=3)
+    state = lambda loan, late: spark.createDataFrame([(1, loan, late)], "SK_ID_CURR long, SK_ID_PREV long, late long")
+    for batch_id in range(8):
+        write(state(batch_id % 2, batch_id), batch_id)
+    write(state(1, 7), 7)  # a batch is replayed after a restart
+    log = common.read_log(spark, str(tmp_path))
+    assert {f.split("/")[-2] for f in log.inputFiles()} == {"_snapshot=5", "_batch=6", "_batch=7"}
+    assert rows_of(streams.newest_card_sums(log).select("SK_ID_PREV", "late")) == [(0, 6), (1, 7)]
+    (tmp_path / "_snapshot=5" / "_SUCCESS").unlink()  # as if it had not been finished
+    assert "_snapshot=2" in {f.split("/")[-2] for f in common.read_log(spark, str(tmp_path)).inputFiles()}
