@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loanlens.modeling import models, sampling
 from loanlens.modeling.network import Network
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
-from loanlens.plans import (applicant, bureau, card, instalments, model_review, pos, preparation, profiling, quarantine,
+from loanlens.plans import (applicant, as_of, bureau, card, instalments, model_review, pos, preparation, profiling, quarantine, repayment,
                             scoring)
 from loanlens.session import new_run_dir
 from loanlens.sources import csv as csv_io
@@ -197,6 +197,28 @@ def default_rate_by_bureau_status(spark: SparkSession, data_dir: str) -> DataFra
     return profiling.default_rate_by_bureau_status(_t(spark, data_dir))
 
 
+def default_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiling.default_rate_by_segment(_t(spark, data_dir).application_train)
+
+
+def features_as_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return as_of.features_as_of_month(t.pos_cash_balance, t.credit_card_balance, t.installments_payments)
+
+
+def instalment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.instalment_ledger(_t(spark, data_dir).installments_payments)
+
+
+def arrears_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return repayment.arrears_spells(t.pos_cash_balance, t.credit_card_balance)
+
+
+def bureau_status_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.bureau_status_migration(_t(spark, data_dir).bureau_balance)
+
+
 def applicant_history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.applicant_history_counts(_t(spark, data_dir))
 
@@ -394,6 +416,10 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_review.score_calibration(scores, new_run_dir(spark, "calibration-ranks"))
 
 
+def holdout_auc_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model_review.holdout_auc_range(_both_models(spark, data_dir, "auc-range"))
+
+
 # Extracts
 
 def csv_extract_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Ranking metrics and the early-stopping rule.
 
 :func:`roc_auc` is exact (ties count one half) and distributed: scores are
-reduced to (score, positives, negatives), range-bucketed by approximate
-quantiles, and each bucket's running negative count is offset by the totals of
-the buckets below it, so no task ever sorts the whole table.
+reduced to (score, positives, negatives) and laid out in ranges, and each range
+goes on counting where the ranges below it end, so no task ever sorts the whole table.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.ordered import stored
 
 #: Distinct scores that one task ranks, about.
 SCORES_PER_RANGE = 100_000
@@ -26,36 +26,24 @@ def _group_key(by: list[str]):
     return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by]) if by else F.lit("")
 
 
-def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
-    """Exact AUC per group from (group, score, positives, negatives) rows.
+def placed_scores(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Add to each distinct score how many rows of either class score lower in its group: pos_below and neg_below."""
+    ranges = 1 + counts.count() // SCORES_PER_RANGE
+    laid_out = counts.withColumn("_g", _group_key(by)).repartitionByRange(ranges, "_g", "s").withColumn("_range", F.spark_partition_id())
+    kept = stored(laid_out, "score-ranges")
+    earlier = Window.partitionBy("_g").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy("_g", "_range").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    totals = kept.groupBy("_g", "_range").agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    starts = totals.select("_g", "_range", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in "pn"))
+    return kept.join(starts, ["_g", "_range"]).select(
+        *counts.columns, *((F.col(f"_{c[0]}") + F.coalesce(F.sum(c).over(lower), F.lit(0))).alias(f"{c}_below") for c in ("pos", "neg")))
 
-    Distinct scores are cut into ranges of about SCORES_PER_RANGE at approximate
-    quantiles (per group); a window within each range supplies the negatives below a
-    score, and the totals of lower ranges (a table of one number per
-    group and range) supply the rest.
-    """
-    buckets = 2 + counts.count() // SCORES_PER_RANGE
-    probs = [i / buckets for i in range(1, buckets)]
-    keyed = counts.withColumn("_g", _group_key(by))
-    sketch = keyed.groupBy("_g").agg(F.percentile_approx("s", probs, max(10000, 10 * buckets)).alias("_cuts"))
-    # One row per group, fixed once (a sketch may merge differently if recomputed) and broadcast:
-    # bounded by the number of groups times the bucket count.
-    cuts = counts.sparkSession.createDataFrame(sketch.collect(), sketch.schema)
-    bucketed = keyed.join(F.broadcast(cuts), "_g").withColumn(
-        "b", F.size(F.filter(F.array_distinct("_cuts"), lambda c: c <= F.col("s"))))
-    totals = bucketed.groupBy("_g", "b").agg(F.sum("neg").alias("nb")).collect()
-    offsets: list[tuple[str, int, int]] = []
-    running: dict[str, int] = {}
-    for r in sorted(totals, key=lambda r: (r["_g"], r["b"])):
-        offsets.append((r["_g"], r["b"], running.get(r["_g"], 0)))
-        running[r["_g"]] = running.get(r["_g"], 0) + int(r["nb"])
-    # As small as the cuts.
-    bucketed = bucketed.join(F.broadcast(counts.sparkSession.createDataFrame(offsets, "_g string, b int, below long")), ["_g", "b"])
-    w = Window.partitionBy("_g", "b").orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("neg").over(w), F.lit(0)) + F.col("below")
-    contrib = bucketed.select(*by, "pos", "neg", (F.col("pos") * (below + F.lit(0.5) * F.col("neg"))).alias("c"))
-    total = contrib.groupBy(*by).agg(F.sum("pos").cast("long").alias("N_POS"),
-                                     F.sum("neg").cast("long").alias("N_NEG"), F.sum("c").alias("c"))
+
+def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Exact AUC per group from (group, score, positives, negatives) rows."""
+    beaten = F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg"))
+    total = placed_scores(counts, by).groupBy(*by).agg(
+        F.sum("pos").cast("long").alias("N_POS"), F.sum("neg").cast("long").alias("N_NEG"), F.sum(beaten).alias("c"))
     return total.select(
         *by,
         F.when((F.col("N_POS") > 0) & (F.col("N_NEG") > 0),
@@ -63,6 +51,19 @@ def _auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
         "N_POS", "N_NEG")
 
 
+def row_standings(scored: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
+    """Add STANDING to rows labelled 0 or 1: the share of the other class that the score ranks on the right side of the row.
+
+    Ties count half, and the mean over either class is the AUC of the group.
+    """
+    placed = placed_scores(_score_counts(scored, score, label, by), by)
+    totals = placed.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    right = F.when(F.col(label) == 1, (F.col("neg_below") + F.col("neg") / 2) / F.col("N")).otherwise(
+        (F.col("P") - F.col("pos_below") - F.col("pos") / 2) / F.col("P"))
+    rows = scored.where(F.col(label).isin(0, 1)).withColumn("s", F.col(score).cast("double"))
+    return rows.join(placed, [*by, "s"]).join(totals, by).select(*scored.columns, right.alias("STANDING"))
+
+
 def roc_auc(scored: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
     """(by..., AUC, N_POS, N_NEG): exact area under the ROC curve, ties counting one half.
 

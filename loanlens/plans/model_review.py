@@ -8,10 +8,11 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.modeling.evaluation import SCORES_PER_RANGE, roc_auc
+from loanlens.modeling.evaluation import SCORES_PER_RANGE, roc_auc, row_standings
 from loanlens.modeling.models import class_probability
 from loanlens.modeling.network import Network
 from loanlens.modeling.store import latest_saved
+from loanlens.operators.statistics import melt
 from loanlens.plans.applicant import enrich_stages, history_feature_tables, stacked_applications
 from loanlens.plans.scoring import BLEND_WEIGHTS, PreparedMatrices, split_rows
 from loanlens.sources.tables import Tables
@@ -107,3 +108,26 @@ def score_calibration(scores: DataFrame, work_dir: str, weights: tuple[float, fl
         F.sum("n").alias("APPLICANTS"), F.sum("defaults").alias("DEFAULTS"),
         (F.sum(F.col("SCORE") * F.col("n")) / F.sum("n")).alias("MEAN_SCORE"),
         (F.sum("defaults") / F.sum("n")).alias("DEFAULT_RATE"))
+
+
+def holdout_auc_range(scores: DataFrame, weights: tuple[float, float] = BLEND_WEIGHTS) -> DataFrame:
+    """The AUC of network, trees and blend with its 95 % range, and the same for the blend's gain over the trees.
+
+    The range follows from how much the standings of single applicants vary, in each
+    class on its own.  The gain is judged by the differences per applicant, since both
+    models score the same people.  Bounds are NULL with fewer than two applicants in a class.
+    """
+    blended = weights[0] * F.col("NETWORK") + weights[1] * F.col("TREES")
+    models = F.array(*(F.struct(F.lit(m).alias("MODEL"), s.alias("SCORE")) for m, s in (
+        ("network", F.col("NETWORK")), ("trees", F.col("TREES")), ("blend", blended))))
+    standings = row_standings(scores.select("SK_ID_CURR", "TARGET", F.inline(models)), "SCORE", "TARGET", ["MODEL"])
+    of = {m: F.max(F.when(F.col("MODEL") == m, F.col("STANDING"))) for m in ("network", "trees", "blend")}
+    each = standings.groupBy("SK_ID_CURR", "TARGET").agg(*(x.alias(m) for m, x in of.items())).withColumn(
+        "blend_minus_trees", F.col("blend") - F.col("trees"))
+    stacked = melt(each, ["TARGET"], [(m, F.col(m)) for m in (*of, "blend_minus_trees")], "MODEL", "X")
+    positive, negative = F.when(F.col("TARGET") == 1, F.col("X")), F.when(F.col("TARGET") == 0, F.col("X"))
+    spread = F.sqrt(F.var_samp(positive) / F.count(positive) + F.var_samp(negative) / F.count(negative))
+    found = stacked.groupBy("MODEL").agg(F.avg(positive).alias("AUC"), (1.96 * spread).alias("reach"))
+    least = F.when(F.col("MODEL") == "blend_minus_trees", -1.0).otherwise(0.0)
+    bound = lambda x: F.when(F.col("reach").isNotNull(), F.least(F.greatest(x, least), F.lit(1.0)))
+    return found.select("MODEL", "AUC", bound(F.col("AUC") - F.col("reach")).alias("LOWER"), bound(F.col("AUC") + F.col("reach")).alias("UPPER"))

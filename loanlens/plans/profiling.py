@@ -6,6 +6,8 @@ but the report itself is ever collected.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -262,3 +264,26 @@ SELECT f.STATUS_LATEST, count(*) AS APPLICANTS, count(*) FILTER (WHERE a.TARGET
 FROM application_train a LEFT JOIN f ON a.SK_ID_CURR = f.SK_ID_CURR
 GROUP BY f.STATUS_LATEST
 """
+
+
+SEGMENTS = ("NAME_CONTRACT_TYPE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "REGION_RATING_CLIENT")
+
+
+def default_rate_by_segment(train: DataFrame) -> DataFrame:
+    """Applicants and defaults for every combination of SEGMENTS, with all subtotals and the grand total.
+
+    GROUPED_BY names the columns that define a row, so a missing value there is told from a subtotal.
+    """
+    # A column may be missing in its own right, so the names come from the grouping, not from its values.
+    named = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in SEGMENTS))
+    return train.cube(*SEGMENTS).agg(
+        named.alias("GROUPED_BY"), F.count("*").alias("APPLICANTS"), F.count_if(F.col("TARGET") == 1).alias("DEFAULTS")).select(
+        "GROUPED_BY", *SEGMENTS, "APPLICANTS", "DEFAULTS", (F.col("DEFAULTS") / F.col("APPLICANTS")).alias("DEFAULT_RATE"))
+
+
+DEFAULT_RATE_BY_SEGMENT_SQL = " UNION ALL ".join(
+    f"SELECT '{','.join(kept)}' AS GROUPED_BY, " + ", ".join(c if c in kept else f"NULL AS {c}" for c in SEGMENTS)
+    + ", count(*) AS APPLICANTS, count(*) FILTER (WHERE TARGET = 1) AS DEFAULTS, "
+    + "count(*) FILTER (WHERE TARGET = 1) / count(*) AS DEFAULT_RATE FROM application_train"
+    + (f" GROUP BY {', '.join(kept)}" if kept else "")
+    for n in range(len(SEGMENTS) + 1) for kept in combinations(SEGMENTS, n))

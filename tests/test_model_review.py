@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import statistics
 
 import pytest
 
@@ -72,3 +73,21 @@ def test_deciles_equal_counting_lower_scores(spark, tmp_path):
         expected[decile] = n + 1, defaults + y
     found = model_review.score_calibration(scores, str(tmp_path)).collect()
     assert {r["DECILE"]: (r["APPLICANTS"], r["DEFAULTS"]) for r in found} == expected
+
+
+def test_auc_range_equals_comparing_all_pairs(spark):
+    draw = random.Random(4)
+    rows = [(i, int(draw.random() < 0.4), draw.randrange(9) / 9, draw.randrange(20) / 20) for i in range(90)]  # made up, with ties
+    found = {r["MODEL"]: r for r in model_review.holdout_auc_range(
+        spark.createDataFrame(rows, "SK_ID_CURR long, TARGET int, NETWORK double, TREES double")).collect()}
+    scores = {"network": [r[2] for r in rows], "trees": [r[3] for r in rows], "blend": [0.2 * r[2] + 0.8 * r[3] for r in rows]}
+    ones, zeros = [i for i, r in enumerate(rows) if r[1]], [i for i, r in enumerate(rows) if not r[1]]
+    wins = {m: {(i, j): (s[i] > s[j]) + (s[i] == s[j]) / 2 for i in ones for j in zeros} for m, s in scores.items()}
+    wins["blend_minus_trees"] = {p: w - wins["trees"][p] for p, w in wins["blend"].items()}
+    for model, won in wins.items():
+        a, b = [statistics.mean(won[i, j] for j in zeros) for i in ones], [statistics.mean(won[i, j] for i in ones) for j in zeros]
+        reach = 1.96 * math.sqrt(statistics.variance(a) / len(a) + statistics.variance(b) / len(b))
+        auc = statistics.mean(a)
+        assert [found[model][c] for c in ("AUC", "LOWER", "UPPER")] == pytest.approx([auc, auc - reach, auc + reach])
+    few = spark.createDataFrame([(1, 1, 0.5, 0.5), (2, 0, 0.4, 0.6), (3, 0, 0.1, 0.2)], "SK_ID_CURR long, TARGET int, NETWORK double, TREES double")
+    assert {(r["LOWER"], r["UPPER"]) for r in model_review.holdout_auc_range(few).collect()} == {(None, None)}

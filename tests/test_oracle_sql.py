@@ -3,7 +3,7 @@
 import pytest
 
 from loanlens import jobs
-from loanlens.plans import applicant, bureau, card, instalments, pos, preparation, profiling
+from loanlens.plans import applicant, as_of, bureau, card, instalments, pos, preparation, profiling, repayment
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -44,6 +44,11 @@ CASES = [
     ("train_test_feature_drift", profiling.TRAIN_TEST_FEATURE_DRIFT_SQL),
     ("default_rate_by_bureau_status", profiling.DEFAULT_RATE_BY_BUREAU_STATUS_SQL),
     ("applicant_history_counts", profiling.APPLICANT_HISTORY_COUNTS_SQL),
+    ("default_rate_by_segment", profiling.DEFAULT_RATE_BY_SEGMENT_SQL),
+    ("features_as_of_month", as_of.FEATURES_AS_OF_MONTH_SQL),
+    ("instalment_ledger", repayment.INSTALMENT_LEDGER_SQL),
+    ("arrears_spells", repayment.ARREARS_SPELLS_SQL),
+    ("bureau_status_migration", repayment.BUREAU_STATUS_MIGRATION_SQL),
     ("missing_profile", profiling.MISSING_PROFILE_SQL),
     ("split_label", preparation.SPLIT_LABEL_SQL),
     ("median_impute", preparation.MEDIAN_IMPUTE_SQL),
