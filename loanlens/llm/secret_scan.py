@@ -41,10 +41,10 @@ PARTS = (
          signs=(":", "=")),
     Part("access", "identifier", r"AKIA[A-Z0-9]{14,}", signs=("AKIA",)),
     Part("hex", "secret", r"[0-9a-f]{16,}"),
-    Part("blob", "secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,200}[0-9])[A-Za-z0-9+/_-]{24,}+",
+    Part("blob", "secret", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{24,}+",
          needs=("identifier",)),
     Part("login", "identifier",
-         r"""(?i:username|user|login|client_?id)["']?\x20{0,9}[:=]\x20{0,9}["']?[A-Za-z0-9_.@-]{3,}""",
+         r"""(?i:username|user|login|client_?id)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9_.@-]{3,}""",
          needs=("secret", "endpoint"), signs=(":", "=")),
     Part("endpoint", "endpoint",
          r"""(?i:https?|postgres|postgresql|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+""",
@@ -126,24 +126,27 @@ def span_list(spans: Column) -> Column:
 
 
 def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every reported span replaced by ``mark``; keys must name rows uniquely.
+    """``docs`` with every reported span replaced by ``mark``.
 
     Overlapping spans become one mark.  A column n_chars is brought up to date.
+    Rows are told apart by their text as well, so keys may be missing or repeated.
     """
-    found = find_secrets(docs, key, text).where(F.size("spans") > 0)
-    spans = found.select(F.col(f"`{key}`").alias("found_key"), F.inline("spans"))
+    given, body = [F.col(f"`{c}`") for c in docs.columns], F.col(f"`{text}`").cast("string")
+    rows = docs.select(F.struct(*given).alias("doc"), body.alias("body"),
+                       F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(body).alias("hash"), F.hash(body).alias("other_hash")).alias("row_key"))
+    found = find_secrets(rows, "row_key", "body").where(F.size("spans") > 0).groupBy("row_key").agg(F.max("spans").alias("spans"))
+    spans = found.select(F.col("row_key").alias("found_key"), F.inline("spans"))
     before = Window.partitionBy("found_key").orderBy("start", "stop").rowsBetween(Window.unboundedPreceding, -1)
     gaps = (spans.withColumn("covered", F.max("stop").over(before)).where("covered is null or stop > covered")
             .withColumn("joined", F.coalesce(F.col("start") <= F.col("covered"), F.lit(False))))
     cuts = gaps.groupBy("found_key").agg(F.sort_array(F.collect_list(F.struct("start", "stop", "joined"))).alias("cuts"))
     cuts = staged(cuts, "secret-cuts")
-    body = F.col(f"`{text}`")
     pieces = F.transform("cuts", lambda c, i: F.when(c["joined"], F.lit("")).otherwise(F.concat(
-        F.substring(body, F.coalesce(F.get("cuts", i - 1)["stop"], F.lit(0)).cast("int") + 1,
+        F.substring("body", F.coalesce(F.get("cuts", i - 1)["stop"], F.lit(0)).cast("int") + 1,
                     (c["start"] - F.coalesce(F.get("cuts", i - 1)["stop"], F.lit(0))).cast("int")), F.lit(mark))))
-    tail = F.substring(body, F.element_at("cuts", -1)["stop"].cast("int") + 1, F.length(body))
-    clean = F.when(F.col("cuts").isNull(), body).otherwise(F.concat(F.array_join(pieces, ""), tail))
-    joined = docs.join(cuts, F.col(f"`{key}`") == F.col("found_key"), "left").withColumn(text, clean)
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("cuts").isNull(), F.col("n_chars")).otherwise(F.length(body).cast("long")))
-    return joined.select(*(F.col(f"`{c}`") for c in docs.columns))
+    tail = F.substring("body", F.element_at("cuts", -1)["stop"].cast("int") + 1, F.length("body"))
+    joined = rows.join(cuts, F.col("row_key").eqNullSafe(F.col("found_key")), "left").withColumn("clean", F.concat(F.array_join(pieces, ""), tail))
+    changed = {text: F.col("clean"), "n_chars": F.length("clean").cast("long")}
+    return joined.select(*(
+        (F.when(F.col("cuts").isNotNull(), changed[c]).otherwise(F.col("doc")[c]) if c in changed else F.col("doc")[c]).alias(c)
+        for c in docs.columns))
