@@ -108,7 +108,8 @@ def document_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", ca
 
     cuts = docs.select(F.col(f"`{key}`").alias(key), cut(F.col(f"`{text}`").cast("string").cast("binary")).alias("cuts"))
     last = F.element_at("cuts", -1)
-    return cuts.withColumn("doc_tokens", last["start"] + last["length"]).select(key, "doc_tokens", F.inline("cuts"))
+    # Every text has a piece; a plain inline() would have Spark check that first, by tokenising everything twice.
+    return cuts.withColumn("doc_tokens", last["start"] + last["length"]).select(key, "doc_tokens", F.inline_outer("cuts"))
 
 
 def fullest_window(counts: dict[int, int], capacity: int) -> dict[int, int]:
