@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.staging import staged
+from loanlens.llm.staging import named_texts, numbered, staged
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
@@ -59,6 +59,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def without_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns; keys must name rows uniquely."""
-    dropped = exact_duplicates(docs, key, text).where("not kept").select(F.col(f"`{key}`").alias("dropped_key"))
-    return docs.join(staged(dropped, "exact-dedup-dropped"), F.col(f"`{key}`") == F.col("dropped_key"), "left_anti")
+    """One row of each group of equal texts, with all its columns.
+
+    The choice is that of ``exact_duplicates``.  Keys may be missing or repeated: of
+    rows that repeat both key and text one stays, and no other text goes with them.
+    """
+    rows = numbered(docs, "exact-dedup-rows")
+    dropped = exact_duplicates(named_texts(rows, key, text), "name", "body").where("not kept").select("name.row")
+    return rows.join(staged(dropped, "exact-dedup-dropped"), "row", "left_anti").select("doc.*")

@@ -27,12 +27,19 @@ BASE = np.uint64(0x9E3779B97F4A7C55)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
 POWERS = np.multiply.accumulate(np.full(256, BASE, np.uint64)) * UNBASE
 SLOT_BITS = 18
+#: Longer segments are searched for places to cut them.
+SHORT_SEGMENT = 32
 
 
 def characters(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 
 
+def neighbours(letters: np.ndarray) -> np.ndarray:
+    """Each pair of neighbouring characters as one number."""
+    return letters[:-1].astype(np.uint64) << np.uint64(32) | letters[1:]
+
+
 def slots(hashes: np.ndarray) -> np.ndarray:
     """The slot of each hash, for a first look whether a piece can have it."""
     return hashes * BASE >> np.uint64(64 - SLOT_BITS)
@@ -50,8 +57,8 @@ class PieceSampler:
 
     A piece weighs ``1 / (its place in the model's order of scores + 1) ** sharpness``:
     Zipf's law turns the order in which pieces were learned into frequencies.
-    Pieces hold spaces only at their start, so a text is a row of segments with a
-    lattice each.  The lattices of a batch's distinct segments are filtered
+    No piece reaches from one segment of a text into the next, so each has a lattice
+    of its own.  The lattices of a batch's distinct segments are filtered
     together, one character position at a time, and sampled together.
     """
 
@@ -79,6 +86,20 @@ class PieceSampler:
         for taken, (hashes, *_) in zip(self.taken, self.tables):
             taken[slots(hashes)] = True
 
+        #: Neighbouring characters within pieces, as sorted numbers.
+        self.neighbours = np.unique(np.concatenate([neighbours(characters(piece)) for piece in pieces]))
+
+    def segments(self, text: str) -> Iterator[str]:
+        """Parts of a text that no piece reaches beyond: from space to space, and less where no piece has two neighbours."""
+        for part in SEGMENT.findall(text):
+            if len(part) <= SHORT_SEGMENT:
+                yield part
+                continue
+            pairs = neighbours(characters(part))
+            known = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] == pairs
+            cuts = (np.flatnonzero(~known) + 1).tolist()
+            yield from (part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)]))
+
     def lattice(self, letters: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and log weights of the pieces of each length (columns) that end at each position (rows).
 
@@ -114,7 +135,7 @@ class PieceSampler:
     def sample(self, texts: list[str], seeds: list[str]) -> list[np.ndarray]:
         """One drawn path of ids per text."""
         numbers: dict[str, int] = {}
-        rows = [[numbers.setdefault(x, len(numbers)) for x in SEGMENT.findall(text)] for text in texts]
+        rows = [[numbers.setdefault(x, len(numbers)) for x in self.segments(text)] for text in texts]
         per_row = np.array([len(r) for r in rows])
         if not per_row.sum():
             return [np.zeros(0, np.int32)] * len(texts)

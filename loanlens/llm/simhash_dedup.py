@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.llm.components import connected_components
-from loanlens.llm.staging import staged
+from loanlens.llm.staging import named_texts, numbered, staged
 from loanlens.llm.text_columns import in_slices
 
 #: Perfect codes as (length, errors corrected, generator polynomial); their lengths add up to 64.
@@ -144,8 +144,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
                             max_bits: int = 2) -> DataFrame:
-    """The document with the smallest key of each component, with all its columns; keys must be unique."""
-    found = near_duplicates(docs, key, text, shingle_words, max_bits)
-    dropped = staged(found.where(F.col(f"`{key}`") != F.col("component_id"))
-                     .select(F.col(f"`{key}`").alias("dropped_key")), "simhash-dropped")
-    return docs.join(dropped, F.col(f"`{key}`") == F.col("dropped_key"), "left_anti")
+    """The row with the smallest key of each component, with all its columns.
+
+    Keys may be missing or repeated: one row of a component stays in any case, one
+    without a key only if no other has one.
+    """
+    rows = numbered(docs, "simhash-rows")
+    found = near_duplicates(named_texts(rows, key, text), "name", "body", shingle_words, max_bits)
+    dropped = staged(found.where("name != component_id").select("name.row"), "simhash-dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

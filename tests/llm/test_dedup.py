@@ -58,6 +58,16 @@ def test_components_of_chains_stars_and_rings(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)} | {200: 200, 201: 200, 202: 200}
 
 
+@pytest.mark.parametrize("without", [without_exact_duplicates, without_near_duplicates])
+def test_rows_without_a_key_of_their_own(spark, without):
+    texts = ["one two three four", "five six seven eight", "nine ten eleven twelve"]  # made up
+    rows = [(None, texts[0]), (None, texts[0]), (5, texts[1]), (5, texts[1]), (5, texts[2]), (None, texts[2]), (None, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, row string").repartition(3)
+    kept = [(r["doc_id"], r["text"] or "") for r in without(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (5, texts[1]), (5, texts[2]), (None, "")], key=str)
+    assert without(docs).columns == docs.columns
+
+
 def test_only_duplicates_go(spark):
     docs = spark.createDataFrame([(1, "a b", 3), (2, "ab", 2), (3, "c", 1)], "doc_id long, text string, n_chars long")
     assert without_exact_duplicates(docs).orderBy("doc_id").collect() == docs.where("doc_id != 2").collect()

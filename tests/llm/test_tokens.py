@@ -68,6 +68,18 @@ def test_samples_follow_the_path_weights():
     assert all(sampler.decode(p) == t for t, p in zip(made_up(500), sampler.sample(made_up(500), ["0"] * 500)))
 
 
+def test_texts_without_spaces_are_cut_where_no_piece_crosses():
+    draw, sampler = random.Random(6), piece_sampling.PieceSampler(PIECES, 1.0)
+    text = "".join(draw.choice("日本語中文字的是不了人我在有他这為之大來以個们到说") if draw.random() < 0.9 else "word" for _ in range(4000))
+    parts = list(sampler.segments(text))
+    assert "".join(parts) == text and len(parts) > 1000
+    ends = set(np.cumsum([len(p) for p in parts]).tolist())
+    pieces = {piece.decode() for i, piece in sampler.content.items() if i not in set(sampler.bytes.tolist())}
+    crossing = [text[a:b] for a in range(len(text)) for b in range(a + 2, min(a + 17, len(text) + 1))
+                if text[a:b] in pieces and any(c in ends for c in range(a + 1, b))]
+    assert not crossing and sampler.decode(sampler.sample([text], ["1"])[0]) == text
+
+
 def test_word_encoder_equals_the_tokenizer():
     library, encoder = Tokenizer.from_file(WORDS), packing.WordEncoder(WORDS)
     for text in [*made_up(800), "Über straße, don't ÉTÉ 12,5 œuvre"]:
