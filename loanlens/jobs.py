@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from loanlens.modeling import models, sampling
 from loanlens.modeling.network import Network
 from loanlens.modeling.rounds import history_frame, run_balanced_rounds
-from loanlens.plans import (applicant, as_of, bureau, card, instalments, model_review, pos, preparation, profiling, quarantine, repayment,
-                            scoring)
+from loanlens.plans import (applicant, as_of, bureau, card, comparable, cross_validation, instalments, model_review, pos, preparation,
+                            profiling, quarantine, repayment, scoring)
 from loanlens.session import new_run_dir
 from loanlens.sources import csv as csv_io
 from loanlens.sources.schemas import BUREAU
@@ -420,6 +420,16 @@ def holdout_auc_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_review.holdout_auc_range(_both_models(spark, data_dir, "auc-range"))
 
 
+def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_dir, m = _matrices(spark, data_dir, "out-of-fold")
+    return cross_validation.out_of_fold_scores(spark, m, run_dir, SEED)
+
+
+def comparable_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return comparable.comparable_applicants(t.application_train, t.application_test)
+
+
 # Extracts
 
 def csv_extract_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

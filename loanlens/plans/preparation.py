@@ -292,8 +292,8 @@ def imputed_values(train: DataFrame, test: DataFrame, approximate: bool = False)
     return melt(both, [KEY], [(c, F.coalesce(qcol(c).cast("double"), F.lit(medians[c]))) for c in cols])
 
 
-def min_max_scaled(train: DataFrame, test: DataFrame) -> DataFrame:
-    """(SK_ID_CURR, FEATURE, VALUE): imputed values scaled by bounds of truncated training values."""
+def scaled_columns(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[tuple[str, Column]]]:
+    """Both tables stacked, and each numeric column imputed and scaled by bounds of truncated training values."""
     cols, medians = _numeric_fill(train, False)
     filled = {c: F.coalesce(qcol(c).cast("double"), F.lit(medians[c])) for c in cols}
     bounds = train.agg(*[F.min(e.try_cast("long")).alias(f"lo_{i}")
@@ -304,7 +304,13 @@ def min_max_scaled(train: DataFrame, test: DataFrame) -> DataFrame:
         lo, hi = float(bounds[f"lo_{i}"]), float(bounds[f"hi_{i}"])
         span = hi - lo if hi != lo else 1.0
         pairs.append((c, (filled[c] - F.lit(lo)) / F.lit(span)))
-    return melt(stacked(train, test, cols), [KEY], pairs)
+    return stacked(train, test, cols), pairs
+
+
+def min_max_scaled(train: DataFrame, test: DataFrame) -> DataFrame:
+    """(SK_ID_CURR, FEATURE, VALUE): imputed values scaled by bounds of truncated training values."""
+    rows, pairs = scaled_columns(train, test)
+    return melt(rows, [KEY], pairs)
 
 
 # Equivalent SQL (DuckDB) for the application-column jobs over APPLICATION_NUMERIC.

@@ -8,6 +8,8 @@ of inferring types.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -53,7 +55,8 @@ NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
 
 
 def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_dir: str,
-                     na_tokens: tuple[str, ...] = NA_TOKENS, order_column: str = "_seq") -> DataFrame:
+                     na_tokens: tuple[str, ...] = NA_TOKENS, order_column: str = "_seq", line_breaks: bool = True,
+                     damaged_dir: str | None = None) -> DataFrame:
     """Read a delivered CSV extract: NA tokens become NULL, values are cast to ``schema``, and
     ``order_column`` numbers the rows in file order (files by path, then position in the file).
 
@@ -63,17 +66,33 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     the table of splits (one row per split, so it grows with the input size
     divided by the split size, not with the row count).  The tagged rows and
     the offsets are written to ``work_dir`` so every pass sees the same ids.
+
+    A large file is only read by many tasks if the caller says that no text holds
+    ``line_breaks``.  A damaged line fails the job, unless ``damaged_dir`` is
+    given: then such lines are written there in full (LINE) with their REASON,
+    FIELD_COUNT or TYPE, and the rows around them keep their numbers.
     """
     fields = [f for f in schema.fields if f.name != order_column]
     text_schema = StructType([StructField(f.name, StringType(), True) for f in fields])
-    raw = spark.read.options(**_READ).option("mode", "FAILFAST").schema(text_schema).csv(path)
-    typed = [F.when(F.col(f"`{f.name}`").isin(list(na_tokens)), F.lit(None)).otherwise(F.col(f"`{f.name}`"))
-             .cast(f.dataType).alias(f.name) for f in fields]
+    reader = spark.read.options(**_READ).option("multiLine", line_breaks)
+    text = [F.when(F.col(f"`{f.name}`").isin(list(na_tokens)), F.lit(None)).otherwise(F.col(f"`{f.name}`")) for f in fields]
+    if damaged_dir is None:
+        raw = reader.option("mode", "FAILFAST").schema(text_schema).csv(path)
+        typed = [c.cast(f.dataType).alias(f.name) for c, f in zip(text, fields)]
+    else:
+        raw = reader.option("columnNameOfCorruptRecord", "_misfit").schema(text_schema.add("_misfit", StringType())).csv(path)
+        wrong = reduce(lambda a, b: a | b, (c.isNotNull() & c.try_cast(f.dataType).isNull() for c, f in zip(text, fields)))
+        reason = F.when(F.col("_misfit").isNotNull(), "FIELD_COUNT").when(wrong, "TYPE")
+        line = F.coalesce("_misfit", F.to_csv(F.struct(*(F.col(f"`{f.name}`") for f in fields)), {"nullValue": ""}))
+        typed = [*(c.try_cast(f.dataType).alias(f.name) for c, f in zip(text, fields)),
+                 reason.alias("_reason"), F.when(reason.isNotNull(), line).alias("_line")]
     tagged = raw.select(*typed, F.col("_metadata.file_path").alias("_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
                         F.monotonically_increasing_id().alias("_id"))
     tagged.write.mode("overwrite").parquet(f"{work_dir}/tagged")
     stored = spark.read.parquet(f"{work_dir}/tagged")
+    if damaged_dir is not None:
+        stored.where("_reason is not null").select(F.col("_reason").alias("REASON"), F.col("_line").alias("LINE")).write.parquet(damaged_dir)
     splits = stored.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("n"), F.min("_id").alias("first"))
     # Files are offset first, then the splits within each file.
     earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
@@ -83,5 +102,6 @@ def csv_extract_scan(spark: SparkSession, path: str, schema: StructType, work_di
     splits.join(files, "_file").select("_file", "_block", (
         F.col("_before") + F.coalesce(F.sum("n").over(in_file), F.lit(0)) - F.col("first")).alias("_shift")).write.mode("overwrite").parquet(f"{work_dir}/offsets")
     offsets = spark.read.parquet(f"{work_dir}/offsets")
-    ordered = stored.join(offsets, ["_file", "_block"]).withColumn(order_column, F.col("_id") + F.col("_shift"))
+    sound = stored if damaged_dir is None else stored.where("_reason is null")
+    ordered = sound.join(offsets, ["_file", "_block"]).withColumn(order_column, F.col("_id") + F.col("_shift"))
     return ordered.select(*[f.name for f in schema.fields if f.name in ordered.columns])

@@ -63,3 +63,21 @@ def test_features_from_csv_extracts_equal_those_from_parquet(spark, odd, tmp_pat
     features = applicant_feature_table(imported)
     want = applicant_feature_table(stored)
     assert rows_of(features, want.columns) == rows_of(want)
+
+
+def test_damaged_lines_are_set_aside_whole(spark, tmp_path):
+    from loanlens.sources.tables import read_extract
+
+    # Made-up extract with a short line, a long one and a month that is no number.
+    lines = ["SK_ID_BUREAU,MONTHS_BALANCE,STATUS", "1,-1,C", "2,-1", "3,last,0", "4,-2,C,9", "5,-3,X"] + [f"{i},-4,0" for i in range(6, 300)]
+    (tmp_path / "extract.csv").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        rows = read_extract(spark, str(tmp_path / "extract.csv"), "bureau_balance", line_breaks=False, damaged_dir=f"{tmp_path}/damaged")
+        assert spark.read.option("header", True).csv(str(tmp_path / "extract.csv")).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    kept = rows.orderBy("_seq").collect()
+    assert [r["SK_ID_BUREAU"] for r in kept] == [1, *range(5, 300)] and [r["_seq"] for r in kept][:2] == [0, 4]
+    damaged = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/damaged").collect()}
+    assert damaged == {("FIELD_COUNT", "2,-1"), ("TYPE", "3,last,0"), ("FIELD_COUNT", "4,-2,C,9")}

@@ -6,9 +6,10 @@ import random
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.modeling.store import mark_saved
-from loanlens.plans import model_review, scoring
+from loanlens.plans import cross_validation, model_review, scoring
 from loanlens.sources.tables import Tables
 
 SEED = 7
@@ -91,3 +92,21 @@ def test_auc_range_equals_comparing_all_pairs(spark):
         assert [found[model][c] for c in ("AUC", "LOWER", "UPPER")] == pytest.approx([auc, auc - reach, auc + reach])
     few = spark.createDataFrame([(1, 1, 0.5, 0.5), (2, 0, 0.4, 0.6), (3, 0, 0.1, 0.2)], "SK_ID_CURR long, TARGET int, NETWORK double, TREES double")
     assert {(r["LOWER"], r["UPPER"]) for r in model_review.holdout_auc_range(few).collect()} == {(None, None)}
+
+
+def test_no_score_depends_on_labels_of_its_own_fold(spark, small_run, tmp_path):
+    _, m, _, _ = small_run
+    def scores(name, train):
+        changed = scoring.PreparedMatrices(train, m.test, m.preparation, m.path)
+        rows = cross_validation.out_of_fold_scores(spark, changed, f"{tmp_path}/{name}", SEED, rounds=3).collect()
+        assert len(rows) == m.train.count() and all(0 <= r["SCORE"] <= 1 for r in rows)
+        return {r["SK_ID_CURR"]: (r["FOLD"], r["SCORE"]) for r in rows}
+
+    given = scores("given", m.train)
+    flipped = cross_validation.with_fold(m.train, SEED).withColumn(
+        "TARGET", F.when(F.col("FOLD") == 2, 1 - F.col("TARGET")).otherwise(F.col("TARGET"))).drop("FOLD")
+    other = scores("flipped", flipped.repartition(5))
+    share, n = 4 * math.sqrt(0.16 / len(given)), len(given)
+    assert all(abs(sum(f == fold for f, _ in given.values()) / n - 0.2) <= share for fold in range(1, 6))
+    assert {i: s for i, s in given.items() if s[0] == 2} == {i: s for i, s in other.items() if s[0] == 2} and given != other
+    assert spark.read.parquet(f"{tmp_path}/given/metrics/out-of-fold").count() == 5
