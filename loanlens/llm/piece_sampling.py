@@ -89,16 +89,19 @@ class PieceSampler:
         #: Neighbouring characters within pieces, as sorted numbers.
         self.neighbours = np.unique(np.concatenate([neighbours(characters(piece)) for piece in pieces]))
 
-    def segments(self, text: str) -> Iterator[str]:
+    def segments(self, text: str) -> list[str]:
         """Parts of a text that no piece reaches beyond: from space to space, and less where no piece has two neighbours."""
-        for part in SEGMENT.findall(text):
-            if len(part) <= SHORT_SEGMENT:
-                yield part
-                continue
-            pairs = neighbours(characters(part))
-            known = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] == pairs
-            cuts = (np.flatnonzero(~known) + 1).tolist()
-            yield from (part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)]))
+        parts = SEGMENT.findall(text)
+        if max(map(len, parts), default=0) <= SHORT_SEGMENT:
+            return parts
+        return [short for part in parts for short in (self.cut(part) if len(part) > SHORT_SEGMENT else (part,))]
+
+    def cut(self, part: str) -> list[str]:
+        """``part``, cut between all neighbours that no piece holds."""
+        pairs = neighbours(characters(part))
+        known = self.neighbours[np.minimum(np.searchsorted(self.neighbours, pairs), len(self.neighbours) - 1)] == pairs
+        cuts = (np.flatnonzero(~known) + 1).tolist()
+        return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
 
     def lattice(self, letters: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids and log weights of the pieces of each length (columns) that end at each position (rows).
