@@ -8,8 +8,10 @@ by the row's key, so a retried task or a rerun gives the same pieces.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from loanlens.llm.token_counts import SEGMENT, SPACE_MARK
 #: An odd base has an inverse modulo 2**64, so hashes of substrings follow from running sums.
 BASE = np.uint64(0x9E3779B97F4A7C55)
 UNBASE = np.uint64(pow(0x9E3779B97F4A7C55, -1, 1 << 64))
-POWERS = np.multiply.accumulate(np.full(256, BASE, np.uint64)) * UNBASE
+POWERS = np.multiply.accumulate(np.full(256, BASE, np.uint64))
 SLOT_BITS = 18
 #: Longer segments are searched for places to cut them.
 SHORT_SEGMENT = 32
@@ -42,7 +44,7 @@ def neighbours(letters: np.ndarray) -> np.ndarray:
 
 def slots(hashes: np.ndarray) -> np.ndarray:
     """The slot of each hash, for a first look whether a piece can have it."""
-    return hashes * BASE >> np.uint64(64 - SLOT_BITS)
+    return (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
 
 
 def mixed(state: np.ndarray) -> np.ndarray:
@@ -103,85 +105,107 @@ class PieceSampler:
         cuts = (np.flatnonzero(~known) + 1).tolist()
         return [part[a:b] for a, b in zip([0, *cuts], [*cuts, len(part)])]
 
-    def lattice(self, letters: np.ndarray, within: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and log weights of the pieces of each length (columns) that end at each position (rows).
+    def pieces_within(self, letters: np.ndarray, within: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """The pieces of each length, shortest first: length, where they end (each place once), ids and log weights.
 
-        ``within`` is the position's place in its segment, from 1.  A character
+        ``within`` is a character's place in its segment, from 1.  A character
         without a piece is its byte, or minus its code point if it has several.
         """
         n = len(letters)
-        ids, weights = np.full((n, self.longest), -1, np.int32), np.full((n, self.longest), -np.inf, np.float32)
-        places = np.arange(n)
         back = np.multiply.accumulate(np.full(n + 1, UNBASE, np.uint64)) * BASE  # BASE ** -place
         sums = np.concatenate([[np.uint64(0)], np.cumsum(letters.astype(np.uint64) * np.multiply.accumulate(
-            np.full(n, BASE, np.uint64)) * UNBASE, dtype=np.uint64)])
-        for size, (hashes, spelled, piece_ids, piece_weights) in enumerate(self.tables, 1):
+            np.full(n, BASE, np.uint64)), dtype=np.uint64)])
+        found = []
+        for size, (hashes, spelled, piece_ids, piece_weights) in enumerate(self.tables[:within.max()], 1):
             if not len(hashes):
                 continue
-            ends = places[within >= size]
-            starts = ends - size + 1
-            wanted = (sums[ends + 1] - sums[starts]) * back[starts]
-            likely = self.taken[size - 1][slots(wanted)]
-            ends, starts, wanted = ends[likely], starts[likely], wanted[likely]
-            at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-            hit = hashes[at] == wanted
-            ends, starts, at = ends[hit], starts[hit], at[hit]
-            same = np.ones(len(at), bool)
+            wanted = (sums[size:] - sums[:-size]) * back[:n - size + 1]
+            starts = np.flatnonzero(self.taken[size - 1].take(slots(wanted)))
+            starts = starts[within[starts + size - 1] >= size]
+            at = np.minimum(np.searchsorted(hashes, wanted[starts]), len(hashes) - 1)
+            same = hashes[at] == wanted[starts]
             for k in range(size):
                 same &= letters[starts + k] == spelled[at, k]
-            ids[ends[same], size - 1], weights[ends[same], size - 1] = piece_ids[at[same]], piece_weights[at[same]]
-        bare = np.isinf(weights[:, 0]) & ((letters >= 128) | np.isinf(weights).all(axis=1) | (letters < 32))
-        ids[bare, 0] = np.where(letters[bare] < 128, self.bytes[np.minimum(letters[bare], 127)], -letters[bare].astype(np.int64))
-        weights[bare, 0] = -30.0
-        return ids, weights
+            found.append((size, starts[same] + size - 1, piece_ids[at[same]], piece_weights[at[same]]))
+        single, any_piece = np.zeros(n, bool), np.zeros(n, bool)
+        for size, ends, *_ in found:
+            any_piece[ends] = True
+            if size == 1:
+                single[ends] = True
+        bare = np.flatnonzero(~single & ((letters >= 128) | ~any_piece | (letters < 32)))
+        ids = np.where(letters[bare] < 128, self.bytes[np.minimum(letters[bare], 127)], -letters[bare].astype(np.int64))
+        yield 1, bare, ids, np.full(len(bare), -30.0)
+        yield from found
+
+    def lattice(self, letters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pieces that may end at each character of segments of these ``lengths``, and the chance to draw them there.
+
+        Characters are numbered by their place in their segment first, so that all
+        at one place are filtered together.  Gives the number of each character,
+        where its pieces begin in the arrays that follow, and for each piece its id, the
+        number of the character before it (or how many there are, at the start of
+        a segment) and the chance of it or a shorter one.
+        """
+        n, stops = len(letters), np.cumsum(lengths)
+        within = np.arange(1, n + 1) - np.repeat(stops - lengths, lengths)
+        order, number = np.argsort(within, kind="stable"), np.empty(n, np.int64)
+        number[order] = np.arange(n)
+        found, held = list(self.pieces_within(letters, within)), np.zeros(n, np.int64)
+        for _, ends, *_ in found:
+            held[ends] += 1
+        first = np.concatenate([[0], np.cumsum(held[order])])
+        ids, before, weights, free = np.empty(first[-1], np.int32), np.empty(first[-1], np.int64), np.empty(first[-1], np.float32), first[number]
+        for size, ends, piece_ids, piece_weights in found:
+            to = free[ends]
+            ids[to], weights[to] = piece_ids, piece_weights
+            before[to] = np.where(within[ends] > size, number[ends - size], n)
+            free[ends] += 1
+
+        sums, chances, start = np.zeros(n + 1, np.float64), np.empty(first[-1], np.float32), 0
+        for stop in np.cumsum(np.bincount(within)[1:]).tolist():  # all characters at one place in their segment
+            a, b = first[start], first[stop]
+            starts, each = first[start:stop] - a, np.diff(first[start:stop + 1])
+            total = weights[a:b] + sums[before[a:b]]
+            top = np.maximum.reduceat(total, starts)
+            share = np.exp(total - np.repeat(top, each))
+            whole, running = np.add.reduceat(share, starts), np.cumsum(share)
+            sums[start:stop] = top + np.log(whole)
+            chances[a:b] = (running - np.repeat(running[starts] - share[starts], each)) / np.repeat(whole, each)
+            start = stop
+        chances[first[1:] - 1] = 2  # the last piece takes all that rounding leaves
+        return number, first, ids, before, chances
 
     def sample(self, texts: list[str], seeds: list[str]) -> list[np.ndarray]:
         """One drawn path of ids per text."""
-        numbers: dict[str, int] = {}
-        rows = [[numbers.setdefault(x, len(numbers)) for x in self.segments(text)] for text in texts]
+        numbers: dict[str, int] = defaultdict(count().__next__)
+        rows = [np.fromiter(map(numbers.__getitem__, self.segments(text)), np.int64) for text in texts]
         per_row = np.array([len(r) for r in rows])
         if not per_row.sum():
             return [np.zeros(0, np.int32)] * len(texts)
-        segment = np.concatenate([np.array(r, dtype=np.int64) for r in rows])
-        lengths = np.array([len(x) for x in numbers])
-        letters, stops = characters("".join(numbers)), np.cumsum(lengths)
-        within = np.arange(1, len(letters) + 1) - np.repeat(stops - lengths, lengths)
-        ids, table = self.lattice(letters, within)
-
-        sums, order = np.zeros(len(letters), np.float64), np.argsort(within, kind="stable")
-        for now in np.split(order, np.cumsum(np.bincount(within)[1:])[:-1]):  # all positions at one place in their segment
-            place = int(within[now[0]])
-            width = min(place, self.longest)
-            before = sums[np.maximum(now[:, None] - np.arange(1, width + 1), 0)]
-            if place == width:
-                before[:, -1] = 0
-            total = table[now, :width] + before
-            top = total.max(axis=1)
-            share = np.exp(total - top[:, None])
-            whole = share.sum(axis=1)
-            sums[now] = top + np.log(whole)
-            shares = np.cumsum(share, axis=1) / whole[:, None]
-            last = width - 1 - np.argmax(share[:, ::-1] > 0, axis=1)
-            shares[np.arange(width) >= last[:, None]] = 2  # the last possible piece takes all that rounding leaves
-            table[now, :width] = shares
+        segment, lengths = np.concatenate(rows), np.fromiter(map(len, numbers), np.int64)
+        number, first, ids, before, chances = self.lattice(characters("".join(numbers)), lengths)
 
         row_seeds = np.array([xxhash.xxh64_intdigest(x) for x in seeds], dtype=np.uint64)
         nth = np.arange(len(segment)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
         state = np.repeat(row_seeds, per_row) + nth.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        at, left, active, drawn = stops[segment] - 1, lengths[segment], np.arange(len(segment)), []
+        at, active, drawn = number[np.cumsum(lengths) - 1][segment], np.arange(len(segment)), []
         taken = np.zeros(len(segment), np.int64)
         while len(active):
             state = mixed(state + np.uint64(1))
-            size = (table[at] <= ((state >> np.uint64(11)) * 2.0 ** -53)[:, None]).argmin(axis=1)
-            drawn.append((active, taken[active], ids[at, size]))
+            draw, piece = (state >> np.uint64(11)) * 2.0 ** -53, first[at]
+            longer = np.flatnonzero(chances[piece] <= draw)
+            while len(longer):
+                piece[longer] += 1
+                longer = longer[chances[piece[longer]] <= draw[longer]]
+            drawn.append((active, ids[piece]))
             taken[active] += 1
-            at, left = at - size - 1, left - size - 1
-            more = left > 0
-            at, left, active, state = at[more], left[more], active[more], state[more]
+            at = before[piece]
+            more = at < len(number)
+            at, active, state = at[more], active[more], state[more]
         ends = np.cumsum(taken)
         path = np.empty(ends[-1], np.int32)
-        for which, step, found in drawn:  # drawn from the end of each segment
-            path[ends[which] - 1 - step] = found
+        for step, (which, found) in enumerate(drawn, 1):  # drawn from the end of each segment
+            path[ends[which] - step] = found
         return [self.spelled_out(x) for x in np.split(path, ends[np.cumsum(per_row)[:-1] - 1] * (np.cumsum(per_row)[:-1] > 0))]
 
     def spelled_out(self, path: np.ndarray) -> np.ndarray:

@@ -80,6 +80,18 @@ def test_texts_without_spaces_are_cut_where_no_piece_crosses():
     assert not crossing and sampler.decode(sampler.sample([text], ["1"])[0]) == text
 
 
+def test_lattice_holds_only_the_pieces_of_the_text():
+    sampler = piece_sampling.PieceSampler(PIECES, 1.0)
+    text = " there"
+    number, first, ids, before, chances = sampler.lattice(piece_sampling.characters(text), np.array([len(text)]))
+    spelled = {content: i for i, content in reversed(sampler.content.items())}  # pieces come before bytes
+    for end in range(len(text)):
+        pieces = range(first[number[end]], first[number[end] + 1])
+        assert [ids[p] for p in pieces] == [spelled[text[a:end + 1].encode()] for a in range(end, -1, -1) if text[a:end + 1].encode() in spelled]
+        assert (np.diff(chances[pieces.start:pieces.stop]) > 0).all() and len(before) == len(ids) == first[-1]
+
+
+
 def test_word_encoder_equals_the_tokenizer():
     library, encoder = Tokenizer.from_file(WORDS), packing.WordEncoder(WORDS)
     for text in [*made_up(800), "Über straße, don't ÉTÉ 12,5 œuvre"]:
