@@ -2,15 +2,18 @@
 
 A logistic regression over word pairs and triples names the family.  Its
 vocabulary is that of the notices it knows, so other text hardly weighs.  It
-learns from stretches of those notices against ordinary paragraphs of the corpus,
+learns from stretches of those notices against all ordinary paragraphs of the corpus,
 which also set how sure it must be.  It reads every stretch of words, across line
 breaks, that holds most of a notice, so wrapped notices count like others.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -84,9 +87,27 @@ def word_groups(text: Column) -> Column:
     return F.concat(pairs, joined(pairs, 3))
 
 
-def paragraphs(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """The lines of each text: (id, paragraph, body)."""
-    return docs.select(F.col(f"`{key}`").alias("id"), F.posexplode(F.split(F.col(f"`{text}`").cast("string"), "\n")).alias("paragraph", "body"))
+def known_groups(text: Column, vocabulary: list[str]) -> Column:
+    """Per line of a text, the word pairs and triples of ``vocabulary`` in it, sorted; null for a null text."""
+    known = {tuple(term.split()): term for term in vocabulary}
+    pairs, triples = ({words for words in known if len(words) == n} for n in (2, 3))
+    beginnings = {words[:2] for words in triples}
+    either = pairs | beginnings
+
+    def in_line(line: str) -> list[str]:
+        words = re.findall("[a-z0-9]+", line)
+        found = either.intersection(zip(words, words[1:]))
+        if not beginnings.isdisjoint(found):
+            found = found & pairs | triples.intersection(zip(words, words[1:], words[2:]))
+        return sorted(map(known.__getitem__, found))
+
+    @F.arrow_udf("array<array<string>>")
+    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([None if t is None else [in_line(line) for line in t.lower().split("\n")] for t in (x.as_py() for x in texts)],
+                           pa.list_(pa.list_(pa.string())))
+
+    return find(text)
 
 
 @dataclass
@@ -96,14 +117,14 @@ class LicenseModel:
     least: float
 
 
-def fit_license_model(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_rows: int = 2000,
+def fit_license_model(docs: DataFrame, key: str = "doc_id", text: str = "text", ordinary_weight: float = 2000,
                       false_alarms: float = 0.001) -> LicenseModel:
-    """Learn the families of NOTICES against OTHER_NOTICES and about ``sample_rows`` paragraphs of ``docs`` without a known notice.
+    """Learn the families of NOTICES against OTHER_NOTICES and every paragraph of ``docs`` without a known notice.
 
-    The paragraphs are those of the documents whose text hash falls below a share
-    that follows from the number of lines, so the same texts give the same model
-    however they are stored.  ``false_alarms`` is the share of them that may reach
-    the probability asked for.
+    To the model, paragraphs are the word groups of NOTICES in them, so they are
+    counted by these and learned from with their counts.  Together they weigh at most
+    as much as ``ordinary_weight`` stretches of notices, however large the corpus is.
+    ``false_alarms`` is the share of them that may reach the probability asked for.
     """
     spark, body = docs.sparkSession, F.col(f"`{text}`").cast("string")
 
@@ -112,25 +133,25 @@ def fit_license_model(docs: DataFrame, key: str = "doc_id", text: str = "text",
         least = min(len(words), max(4, len(words) * 2 // 3))
         return [(float(label), " ".join(words[a:a + n])) for n in range(least, len(words) + 1) for a in range(len(words) - n + 1)]
 
-    notices = [(n, label) for label, family in enumerate(FAMILIES[1:], 1) for n in NOTICES[family]]
-    known = spark.createDataFrame([x for n, label in notices for x in stretches(n, label)], "label double, body string").withColumn(
+    wordings = [(n, label) for label, family in enumerate(FAMILIES[1:], 1) for n in NOTICES[family]]
+    known = spark.createDataFrame([x for n, label in wordings for x in stretches(n, label)], "label double, body string").withColumn(
         "terms", word_groups(F.col("body")))
     others = spark.createDataFrame([x for n in OTHER_NOTICES for x in stretches(n, 0)], "label double, body string").withColumn(
         "terms", word_groups(F.col("body")))
     vocabulary = sorted(r[0] for r in known.select(F.explode("terms")).distinct().collect())  # of NOTICES alone
     marks = F.array(*(F.lit(t) for t in vocabulary if len(t.split()) == 3))
-    lines = docs.agg(F.sum(1 + F.length(body) - F.length(F.replace(body, F.lit("\n"), F.lit(""))))).first()[0] or 1
-    drawn = docs.where(F.pmod(F.xxhash64(body), F.lit(1 << 32)) < int(min(1, sample_rows / lines) * (1 << 32))).select(body.alias("body")).distinct()
-    ordinary = staged(drawn.select(F.explode(F.split("body", "\n")).alias("body")).distinct().withColumn("terms", word_groups(F.col("body")))
-                      .where(~F.arrays_overlap("terms", marks)).select(F.lit(0.0).alias("label"), "body", "terms")
-                      .repartitionByRange(4, "body").sortWithinPartitions("body"), "license-ordinary")
+    ordinary = staged(docs.select(F.explode(known_groups(body, vocabulary)).alias("terms")).groupBy("terms").count()
+                      .where(~F.arrays_overlap("terms", marks)).repartitionByRange(4, "terms").sortWithinPartitions("terms"), "license-ordinary")
+    each = min(1.0, ordinary_weight / (ordinary.agg(F.sum("count")).first()[0] or 1))
     counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").setBinary(True)
-    rows = counts.transform(known.unionByName(others).unionByName(ordinary))
-    regression = LogisticRegression(maxIter=40, regParam=1e-3, probabilityCol="probability").fit(rows)
+    notices = known.unionByName(others).select("label", "terms", F.lit(1.0).alias("weight"))
+    rows = counts.transform(notices.unionByName(ordinary.select(F.lit(0.0).alias("label"), "terms", (F.col("count") * each).alias("weight"))))
+    regression = LogisticRegression(maxIter=40, regParam=1e-3, probabilityCol="probability", weightCol="weight").fit(rows)
     model = PipelineModel([counts, regression])
-    surest = model.transform(ordinary).select((1 - vector_to_array("probability")[0]).alias("p")).approxQuantile(
-        "p", [1 - false_alarms], 0.0)
-    return LicenseModel(model, max([0.5, *surest]))
+    # No family needs less than one half, so lower chances need not be told apart.
+    surest = model.transform(ordinary).select("count", F.greatest(F.lit(0.5), 1 - vector_to_array("probability")[0]).alias("p")).agg(
+        F.percentile("p", 1 - false_alarms, F.col("count"))).first()[0]
+    return LicenseModel(model, surest or 0.5)
 
 
 def notice_terms(docs: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
@@ -141,7 +162,7 @@ def notice_terms(docs: DataFrame, key: str, text: str, vocabulary: DataFrame) ->
     body = F.col(f"`{text}`").cast("string")
     triples = [r[0] for r in vocabulary.where(F.size(F.split("term", " ")) == 3).collect()]  # of NOTICES alone
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("id"), body.alias("body"))
-    lines = rows.where(F.arrays_overlap(word_groups(F.col("body")), F.array(*map(F.lit, triples)))).select(
+    lines = rows.where(F.size(known_groups(F.replace("body", F.lit("\n"), F.lit(" ")), triples)[0]) > 0).select(
         "row", "id", F.posexplode(F.split("body", "\n")).alias("line", "body"))
     order = Window.partitionBy("row").orderBy("line", "place")
     words = lines.select("row", "id", "line", F.posexplode(words_of(F.col("body"))).alias("place", "word")).select(
