@@ -81,3 +81,27 @@ def test_damaged_lines_are_set_aside_whole(spark, tmp_path):
     assert [r["SK_ID_BUREAU"] for r in kept] == [1, *range(5, 300)] and [r["_seq"] for r in kept][:2] == [0, 4]
     damaged = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/damaged").collect()}
     assert damaged == {("FIELD_COUNT", "2,-1"), ("TYPE", "3,last,0"), ("FIELD_COUNT", "4,-2,C,9")}
+
+
+def test_many_tasks_read_texts_with_line_breaks(spark, tmp_path):
+    from loanlens.sources.csv import csv_records
+    from loanlens.sources.tables import read_extract
+
+    # Made-up statuses with line breaks, quotes and text that looks like lines of the file.
+    texts = ["C", "two\nlines", 'a\n5,-1,C\n\n"b","c"\n', "0", 'say "hi",\nthen go', "back\\\\", "\n", 'x"y', "carriage\r\nreturn"]
+    rows = [(i, -i, texts[i * 7 % len(texts)]) for i in range(400)]
+    quoted = lambda text: '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"' if set(text) & set('\n",\\') and text != 'x"y' else text
+    lines = ["SK_ID_BUREAU,MONTHS_BALANCE,STATUS"] + [f"{a},{b},{quoted(c)}" for a, b, c in rows]
+    lines.insert(200, "7,-1")
+    path = str(tmp_path / "extract.csv")
+    (tmp_path / "extract.csv").write_text("\n".join(lines) + "\n", newline="")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        records = csv_records(spark, path, f"{tmp_path}/work")
+        assert spark.read.parquet(f"{tmp_path}/work/lines").select("_block").distinct().count() > 10
+        got = read_extract(spark, path, "bureau_balance", damaged_dir=f"{tmp_path}/damaged").orderBy("_seq").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["value"] for r in records.orderBy("_record").collect()] == lines[1:]
+    assert [tuple(r)[:3] for r in got] == rows and [r["_seq"] for r in got] == [i + (i >= 199) for i in range(400)]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/damaged").collect()] == [("FIELD_COUNT", "7,-1")]
