@@ -9,11 +9,9 @@ breaks, that holds most of a notice, so wrapped notices count like others.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -89,25 +87,29 @@ def word_groups(text: Column) -> Column:
 
 def known_groups(text: Column, vocabulary: list[str]) -> Column:
     """Per line of a text, the word pairs and triples of ``vocabulary`` in it, sorted; null for a null text."""
-    known = {tuple(term.split()): term for term in vocabulary}
-    pairs, triples = ({words for words in known if len(words) == n} for n in (2, 3))
-    beginnings = {words[:2] for words in triples}
-    either = pairs | beginnings
-
-    def in_line(line: str) -> list[str]:
-        words = re.findall("[a-z0-9]+", line)
-        found = either.intersection(zip(words, words[1:]))
-        if not beginnings.isdisjoint(found):
-            found = found & pairs | triples.intersection(zip(words, words[1:], words[2:]))
-        return sorted(map(known.__getitem__, found))
-
-    @F.arrow_udf("array<array<string>>")
-    def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([None if t is None else [in_line(line) for line in t.lower().split("\n")] for t in (x.as_py() for x in texts)],
-                           pa.list_(pa.list_(pa.string())))
-
-    return find(text)
+    pairs, triples = ({term for term in vocabulary if term.count(" ") == n} for n in (1, 2))
+    beginnings = {term.rpartition(" ")[0] for term in triples}
+    firsts, seconds = (sorted({pair.split()[i] for pair in pairs | beginnings}) for i in (0, 1))
+    blank = F.lit(" ")
+
+    def named(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of a value that is worked out once."""
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def in_words(words: Column) -> Column:
+        # Few words are in any notice, so hardly any pair is put together, and most lines are left after the pairs.
+        pair = lambda a, b: F.concat(a, blank, b)
+        twos = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.when(
+            a.isin(firsts) & b.isin(seconds) & pair(a, b).isin(sorted(pairs | beginnings)), pair(a, b)))
+        threes = lambda found: F.zip_with(found, F.slice(words, 3, F.size(words)), lambda two, c: F.when(two.isin(sorted(beginnings)), pair(two, c)))
+        return named(twos, lambda found: F.when(F.array_max(found).isNotNull(), F.concat(found, threes(found))).otherwise(
+            F.array().cast("array<string>")))
+
+    def in_line(line: Column) -> Column:
+        groups = named(F.split(line, "[^a-z0-9]+"), in_words)
+        return F.sort_array(F.array_distinct(F.filter(groups, lambda group: group.isin(sorted(vocabulary)))))
+
+    return F.transform(F.split(F.lower(text), "\n"), in_line)
 
 
 @dataclass
