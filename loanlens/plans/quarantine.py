@@ -26,11 +26,17 @@ LOAN_AND_PERIOD = {
 }
 
 
+def likely_repeated(rows: DataFrame, content: list[str]) -> DataFrame:
+    """The rows whose ``content`` columns have the same hash as those of another row: all repeated rows, and hardly any other."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*map(qcol, content)))
+    return hashed.join(hashed.groupBy("_hash").count().where("count > 1"), "_hash", "left_semi").drop("_hash")
+
+
 def split_rows(rows: DataFrame, parents: DataFrame, key: str, work_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Write the clean rows as ``clean/<name>.parquet`` and the others, with their REASON, as ``quarantine/<name>.parquet``.
 
-    Copies are found by one aggregate over whole rows; only those of repeated
-    rows are joined back, so no task ever holds all copies of a row.
+    Hashes tell which rows may be repeated; only these are compared whole, by one
+    aggregate, and joined back, so no task ever holds all copies of a row.
     """
     spark = rows.sparkSession
     known = parents.select(F.col(key).alias("_parent")).distinct()
@@ -38,8 +44,9 @@ def split_rows(rows: DataFrame, parents: DataFrame, key: str, work_dir: str, nam
     tagged.write.parquet(f"{work_dir}/tagged/{name}.parquet")  # fixes the row numbers
     tagged = spark.read.parquet(f"{work_dir}/tagged/{name}.parquet")
     place = F.struct(*[qcol(c) for c in ("_seq", "_row") if c in tagged.columns])
-    sound = tagged.where("_parent is not null").withColumn("_place", place).withColumn(
-        "_content", F.struct(*[qcol(c) for c in rows.columns if c != "_seq"]))  # inside a struct, nulls are equal
+    content = [c for c in rows.columns if c != "_seq"]
+    sound = likely_repeated(tagged.where("_parent is not null"), content).withColumn("_place", place).withColumn(
+        "_content", F.struct(*map(qcol, content)))  # inside a struct, nulls are equal
     repeats = sound.groupBy("_content").agg(F.min("_place").alias("_first"), F.count("*").alias("_copies")).where("_copies > 1")
     repeated = sound.join(repeats, "_content").where("_place != _first")
     aside = (tagged.where("_parent is null").select(*map(qcol, rows.columns), "_row", F.lit("orphan").alias("REASON"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from loanlens.plans.quarantine import HISTORY_QUARANTINE_SQL, history_quarantine, split_rows
+from loanlens.plans.quarantine import HISTORY_QUARANTINE_SQL, history_quarantine, likely_repeated, split_rows
 from loanlens.sources.tables import HISTORY_TABLES, Tables
 from tests.conftest import assert_matches_sql
 
@@ -25,3 +25,9 @@ def test_copies_orphans_and_second_cleaning(spark, tmp_path):
     assert sorted(r["_seq"] for r in clean.collect()) == [1, 2]
     assert {(r["_seq"], r["REASON"]) for r in aside.collect()} == {(3, "repeated"), (4, "orphan"), (5, "orphan"), (6, "orphan")}
     assert split_rows(clean, parents, "SK_ID_CURR", str(tmp_path / "second"), "loans")[1].count() == 0
+
+
+def test_only_likely_copies_are_compared_whole(spark):
+    rows = spark.createDataFrame([(1, "a", None), (2, "a", None), (3, "a", 0.5), (4, None, 0.5), (5, "b", 0.0), (6, "b", -0.0)],
+                                 "id long, NOTE string, X double")
+    assert sorted(r["id"] for r in likely_repeated(rows, ["NOTE", "X"]).collect()) == [1, 2, 5, 6]
