@@ -25,6 +25,8 @@ LEARNING_RATE = 0.001
 #: At most so many sums of weights reach the driver.
 SUMS_TO_DRIVER = 16
 ROWS_SCORED_TOGETHER = 5000
+#: Weights changed together, few enough to stay in a processor's cache.
+WEIGHTS_TOGETHER = 20_000
 
 
 @dataclass
@@ -61,26 +63,39 @@ class Network:
 
     def forward(self, values: np.ndarray, selected: np.ndarray, masks: list | None = None) -> list[np.ndarray]:
         """The outputs of each layer; the last ones are the probabilities of both classes."""
-        layers = [self.first_sums(values, selected)]
+        return self.outputs(self.first_sums(values, selected), masks)
+
+    def outputs(self, first_sums: np.ndarray, masks: list | None = None) -> list[np.ndarray]:
+        layers = [first_sums]
         for i in range(1, len(self.weights) // 2):
-            layers[-1] = np.maximum(layers[-1], 0) * (masks[i - 1] if masks else 1)
+            np.maximum(layers[-1], 0, out=layers[-1])
+            if masks:
+                layers[-1] *= masks[i - 1]
             layers.append(layers[-1] @ self.weights[2 * i] + self.weights[2 * i + 1])
         odds = np.exp(layers[-1] - layers[-1].max(axis=1, keepdims=True))
         layers[-1] = odds / odds.sum(axis=1, keepdims=True)
         return layers
 
+    def batch_inputs(self, values: np.ndarray, selected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first-layer inputs that a batch uses, and their values in each row: no more indicators than the batch has text values."""
+        held, at = np.unique(selected, return_inverse=True)
+        indicators = np.zeros((len(values), len(held)))
+        indicators[np.arange(len(values))[:, None], at.reshape(selected.shape)] = 1
+        known = np.searchsorted(held, len(self.weights[0]))  # "none" comes last
+        return np.concatenate([np.arange(self.plain), held[:known]]), np.concatenate([values, indicators[:, :known]], axis=1)
+
     def slopes(self, values: np.ndarray, selected: np.ndarray, labels: np.ndarray, masks: list) -> list[np.ndarray]:
         """How the mean cross-entropy changes with each weight."""
-        layers, slopes = self.forward(values, selected, masks), []
+        used, inputs = self.batch_inputs(values, selected)
+        layers, slopes = self.outputs(inputs @ self.weights[0][used] + self.weights[1], masks), []
         error = (layers[-1] - np.stack([1 - labels, labels], axis=1)) / len(labels)
         for i in range(len(self.weights) // 2 - 1, 0, -1):
             slopes = [layers[i - 1].T @ error, error.sum(axis=0), *slopes]
-            error = error @ self.weights[2 * i].T * (layers[i - 1] > 0) * masks[i - 1]
+            error = error @ self.weights[2 * i].T
+            error *= layers[i - 1] > 0
+            error *= masks[i - 1]
         first = np.zeros_like(self.weights[0])
-        first[:self.plain] = values.T @ error
-        for column in selected.T:
-            known = column < len(first)
-            np.add.at(first, column[known], error[known])
+        first[used] = inputs.T @ error
         return [first, error.sum(axis=0), *slopes]
 
     def train(self, values: np.ndarray, places: np.ndarray, labels: np.ndarray, passes: int, draw: np.random.Generator) -> None:
@@ -92,10 +107,11 @@ class Network:
             for at in range(0, len(order), BATCH_ROWS):
                 rows, step = order[at:at + BATCH_ROWS], step + 1
                 masks = [(draw.random((len(rows), n)) < KEEP) / KEEP for n in self.hidden]
-                for w, g, m, s in zip(self.weights, self.slopes(values[rows], selected[rows], labels[rows], masks), means, squares):
-                    m += 0.1 * (g - m)
-                    s += 0.001 * (g * g - s)
-                    w -= LEARNING_RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.999 ** step)) + 1e-8)
+                slopes = self.slopes(values[rows], selected[rows], labels[rows], masks)
+                for arrays in zip(self.weights, slopes, means, squares):
+                    flat = [a.reshape(-1) for a in arrays]
+                    for start in range(0, len(flat[0]), WEIGHTS_TOGETHER):
+                        adam_step(*(a[start:start + WEIGHTS_TOGETHER] for a in flat), step)
 
     def probability(self) -> Column:
         """The probability of class 1 for rows with ``features`` and ``places``."""
@@ -122,6 +138,22 @@ class Network:
                        [np.array(r["numbers"]).reshape(r["shape"]) for r in sorted(parts, key=lambda r: r["part"])])
 
 
+def adam_step(weights: np.ndarray, slopes: np.ndarray, means: np.ndarray, squares: np.ndarray, step: int) -> None:
+    """Change ``weights`` and both running means in place; ``slopes`` is used up."""
+    means *= 0.9
+    means += 0.1 * slopes
+    squares *= 0.999
+    slopes *= slopes
+    slopes *= 0.001
+    squares += slopes
+    unbiased = np.sqrt(1 - 0.999 ** step)
+    np.sqrt(squares, out=slopes)
+    slopes += 1e-8 * unbiased
+    np.divide(means, slopes, out=slopes)
+    slopes *= LEARNING_RATE * unbiased / (1 - 0.9 ** step)
+    weights -= slopes
+
+
 def row_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """An array of equally long lists as a matrix, with -1 for nulls."""
     return lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False).reshape(len(lists), width)

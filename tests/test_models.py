@@ -59,6 +59,12 @@ def test_network_slopes_equal_small_changes():
             weights[at] = given
 
 
+def test_training_batch_takes_only_the_text_values_it_has():
+    network = Network.new(1, (1000, 2), (4,), seed=1)
+    used, inputs = network.batch_inputs(np.array([[0.5], [0.25]]), network.selected(np.array([[700, -1], [3, 1]])))
+    assert used.tolist() == [0, 4, 701, 1002] and inputs.tolist() == [[0.5, 0, 1, 0], [0.25, 1, 0, 1]]
+
+
 def test_network_learns_and_repeats_whatever_the_layout(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_PARTITION", 700)  # several partitions are averaged
     draw = random.Random(2)
