@@ -43,17 +43,17 @@ def _dpd_from_sums(prefix: str, key: str) -> list[Column]:
 
 
 def _loan_month_sums(pos: DataFrame) -> DataFrame:
-    """Additive partial sums per (loan, month, applicant): the only pass over raw rows."""
-    status = F.col("NAME_CONTRACT_STATUS")
-    return pos.groupBy("SK_ID_PREV", "MONTHS_BALANCE", "SK_ID_CURR").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("SK_ID_PREV").alias("prev_rows"),
+    """Additive partial sums per (loan, month, applicant, status): the only pass over raw rows.
+
+    Most months of a loan have one row, so the status is a key: a counter per status would only make the sums wider.
+    """
+    return pos.groupBy("SK_ID_PREV", "MONTHS_BALANCE", "SK_ID_CURR", "NAME_CONTRACT_STATUS").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.sum("CNT_INSTALMENT").alias("ci_sum"), F.count("CNT_INSTALMENT").alias("ci_n"),
         F.sum("CNT_INSTALMENT_FUTURE").alias("cf_sum"), F.count("CNT_INSTALMENT_FUTURE").alias("cf_n"),
         F.max("SK_DPD").alias("dpd_max"), F.sum("SK_DPD").alias("dpd_sum"), F.count("SK_DPD").alias("dpd_n"),
         F.max("SK_DPD_DEF").alias("def_max"), F.sum("SK_DPD_DEF").alias("def_sum"),
-        F.count("SK_DPD_DEF").alias("def_n"),
-        *[F.count_if(status == F.lit(s)).alias(f"st{i}") for i, s in enumerate(POS_STATUSES)],
-    )
+        F.count("SK_DPD_DEF").alias("def_n"))
 
 
 def pos_loan_delinquency(pos: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def pos_latest_snapshot(pos: DataFrame) -> DataFrame:
 def _latest_row_means(pos: DataFrame) -> DataFrame:
     """The features of pos_features for every SK_ID_CURR, and LATEST_ROWS, the number of rows behind the means (NULL for none)."""
     months = _loan_month_sums(pos)
-    # A loan has few (month, applicant) sums, however many rows it has, so its totals are a window over them.
+    # A loan has few (month, applicant, status) sums, however many rows it has, so its totals are a window over them.
     loan = Window.partitionBy("SK_ID_PREV")
     totals = {"top": F.max("MONTHS_BALANCE"), "SK_DPD_MAX": F.max("dpd_max"), "SK_DPD_SUM": F.sum("dpd_sum"),
               "dpd_all": F.sum("dpd_n"), "SK_DPD_DEF_MAX": F.max("def_max"), "SK_DPD_DEF_SUM": F.sum("def_sum"),
@@ -104,14 +104,14 @@ def _latest_row_means(pos: DataFrame) -> DataFrame:
         return F.try_divide(F.sum(w * F.col(c)), F.sum(F.when(F.col(c).isNotNull(), w)))
 
     return rows.groupBy("SK_ID_CURR").agg(
-        F.coalesce(F.sum("prev_rows"), F.lit(0)).cast("long").alias("PREV_COUNT"),
+        F.coalesce(F.sum(F.when(F.col("SK_ID_PREV").isNotNull(), F.col("rows"))), F.lit(0)).cast("long").alias("PREV_COUNT"),
         F.coalesce(F.try_divide(at_latest("ci_sum"), at_latest("ci_n")), F.lit(0.0)).alias("CNT_INSTALMENT_MEAN"),
         F.coalesce(F.try_divide(at_latest("cf_sum"), at_latest("cf_n")), F.lit(0.0))
         .alias("CNT_INSTALMENT_FUTURE_MEAN"),
         *[weighted_mean(s).alias(f"{s}_MEAN") for s in DPD_STATS],
         F.try_divide(F.sum(w * F.col("top")), F.sum(w)).alias("LATEST_BALANCE_MEAN"), F.sum(w).alias("LATEST_ROWS"),
-        *[F.coalesce(F.try_divide(at_latest(f"st{i}"), F.sum(w)), F.lit(0.0)).alias(status_feature_name(s))
-          for i, s in enumerate(POS_STATUSES)],
+        *[F.coalesce(F.try_divide(F.sum(F.when(F.col("NAME_CONTRACT_STATUS") == s, w)), F.sum(w)), F.lit(0.0)).alias(status_feature_name(s))
+          for s in POS_STATUSES],
     )
 
 

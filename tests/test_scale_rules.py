@@ -37,6 +37,11 @@ def test_tree_scores_do_not_depend_on_the_layout_of_rows(spark):
     assert max(abs(scores[0][k] - scores[1][k]) for k in scores[0]) < 1e-6
 
 
+def test_point_of_sale_sums_are_narrow(spark, sf001):
+    sums = pos._loan_month_sums(Tables(spark, sf001).pos_cash_balance)
+    assert len(sums.columns) < 2 * len(pos.POS_STATUSES)  # a row of sums per loan and month: no room for a counter per status
+
+
 def test_point_of_sale_features_scan_their_table_once(spark, sf001):
     table = Tables(spark, sf001).pos_cash_balance
     for job in (pos.pos_features, pos.pos_loan_delinquency):
