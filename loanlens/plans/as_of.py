@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.plans.card import CARD_FEATURES_SQL, card_features
 from loanlens.plans.instalments import INSTALMENT_FEATURES_SQL, instalment_features
-from loanlens.plans.pos import POS_FEATURES_SQL, pos_features
+from loanlens.plans.pos import POS_FEATURES_SQL, features_from_sums, loan_month_sums
 
 #: Months from the application.
 CUTOFFS = (0, -6, -12, -24)
@@ -23,7 +23,8 @@ def known_at(rows: DataFrame, cutoffs: tuple[int, ...], known: Column) -> DataFr
 def features_as_of_month(pos: DataFrame, card: DataFrame, payments: DataFrame, cutoffs: tuple[int, ...] = CUTOFFS) -> DataFrame:
     """Point-of-sale, card and instalment features per applicant and cut-off with any known row.
 
-    Each history is read once for all cut-offs.  A payment made after a cut-off
+    Each history is read once for all cut-offs, and point-of-sale rows are summed up
+    before they are copied to them.  A payment made after a cut-off
     leaves its instalment known but unpaid there.
     """
     month_known = F.col("MONTHS_BALANCE") <= F.col("CUTOFF")
@@ -32,7 +33,7 @@ def features_as_of_month(pos: DataFrame, card: DataFrame, payments: DataFrame, c
     later = F.coalesce(F.col("DAYS_ENTRY_PAYMENT") > day, F.lit(False))
     instalments = instalments.withColumn("AMT_PAYMENT", F.when(~later, F.col("AMT_PAYMENT"))).withColumn(
         "DAYS_ENTRY_PAYMENT", F.when(~later, F.col("DAYS_ENTRY_PAYMENT")))
-    found = pos_features(known_at(pos, cutoffs, month_known)).withColumnRenamed("PREV_COUNT", "PREV_COUNT_x")
+    found = features_from_sums(known_at(loan_month_sums(pos), cutoffs, month_known)).withColumnRenamed("PREV_COUNT", "PREV_COUNT_x")
     found = found.join(card_features(known_at(card, cutoffs, month_known)), "SK_ID_CURR", "full")
     found = found.join(instalment_features(instalments).withColumnRenamed("PREV_COUNT", "PREV_COUNT_y"), "SK_ID_CURR", "full")
     return found.select(F.col("SK_ID_CURR.id").alias("SK_ID_CURR"), F.col("SK_ID_CURR.CUTOFF").alias("CUTOFF"),

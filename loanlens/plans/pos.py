@@ -42,7 +42,7 @@ def _dpd_from_sums(prefix: str, key: str) -> list[Column]:
             F.try_divide(F.sum(f"{key}_sum"), F.sum(f"{key}_n")).alias(f"{prefix}_MEAN")]
 
 
-def _loan_month_sums(pos: DataFrame) -> DataFrame:
+def loan_month_sums(pos: DataFrame) -> DataFrame:
     """Additive partial sums per (loan, month, applicant, status): the only pass over raw rows.
 
     Most months of a loan have one row, so the status is a key: a counter per status would only make the sums wider.
@@ -80,9 +80,8 @@ def pos_latest_snapshot(pos: DataFrame) -> DataFrame:
                          "CNT_INSTALMENT", "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD", "SK_DPD_DEF")
 
 
-def _latest_row_means(pos: DataFrame) -> DataFrame:
-    """The features of pos_features for every SK_ID_CURR, and LATEST_ROWS, the number of rows behind the means (NULL for none)."""
-    months = _loan_month_sums(pos)
+def _latest_row_means(months: DataFrame) -> DataFrame:
+    """The features of pos_features for every SK_ID_CURR in ``loan_month_sums``, and LATEST_ROWS, the number of rows behind the means (NULL for none)."""
     # A loan has few (month, applicant, status) sums, however many rows it has, so its totals are a window over them.
     loan = Window.partitionBy("SK_ID_PREV")
     totals = {"top": F.max("MONTHS_BALANCE"), "SK_DPD_MAX": F.max("dpd_max"), "SK_DPD_SUM": F.sum("dpd_sum"),
@@ -124,12 +123,17 @@ def pos_features(pos: DataFrame) -> DataFrame:
     twice.  The two instalment-count means are 0 when all their values are
     missing; a status never seen gives 0.
     """
-    return _latest_row_means(pos).where("LATEST_ROWS > 0").drop("LATEST_ROWS")
+    return features_from_sums(loan_month_sums(pos))
+
+
+def features_from_sums(months: DataFrame) -> DataFrame:
+    """The features of pos_features from what ``loan_month_sums`` gives, or from a choice of its months."""
+    return _latest_row_means(months).where("LATEST_ROWS > 0").drop("LATEST_ROWS")
 
 
 def pos_status_mix(pos: DataFrame) -> DataFrame:
     """Per applicant, the share of latest rows in each of the eight statuses; all 0 without any."""
-    return _latest_row_means(pos).select("SK_ID_CURR", *[status_feature_name(s) for s in POS_STATUSES])
+    return _latest_row_means(loan_month_sums(pos)).select("SK_ID_CURR", *[status_feature_name(s) for s in POS_STATUSES])
 
 
 def pos_delinquency_by_month(pos: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.modeling.models import as_training_rows, class_probability, train_boosted_trees
 from loanlens.modeling.store import latest_saved, mark_saved
 from loanlens.operators.statistics import long_medians
-from loanlens.plans import applicant, pos, preparation
+from loanlens.plans import applicant, as_of, pos, preparation
 from loanlens.plans.profiling import approx_feature_quantiles
 from loanlens.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def test_tree_scores_do_not_depend_on_the_layout_of_rows(spark):
 
 
 def test_point_of_sale_sums_are_narrow(spark, sf001):
-    sums = pos._loan_month_sums(Tables(spark, sf001).pos_cash_balance)
+    sums = pos.loan_month_sums(Tables(spark, sf001).pos_cash_balance)
     assert len(sums.columns) < 2 * len(pos.POS_STATUSES)  # a row of sums per loan and month: no room for a counter per status
 
 
@@ -49,6 +49,13 @@ def test_point_of_sale_features_scan_their_table_once(spark, sf001):
         assert plan.count("FileScan") == 1
 
 
+def test_point_of_sale_rows_are_summed_before_they_are_copied_to_cutoffs(spark, sf001):
+    t = Tables(spark, sf001)
+    found = as_of.features_as_of_month(t.pos_cash_balance, t.credit_card_balance, t.installments_payments)
+    above_scan = found._jdf.queryExecution().optimizedPlan().toString().split("Relation")[0]
+    assert above_scan.rindex("Aggregate") > above_scan.rindex("Generate")
+
+
 def test_saved_preparation_fills_numbers_that_were_never_missing(spark, sf001, tmp_path):
     train = Tables(spark, sf001).application_train.select("SK_ID_CURR", "TARGET", "AMT_CREDIT", "DAYS_BIRTH")
     preparation.fit_preparation(train).save(spark, str(tmp_path))
