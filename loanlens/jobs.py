@@ -375,8 +375,7 @@ def balanced_network_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def blended_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     run_dir, m = _matrices(spark, data_dir, "submission")
-    trees = scoring.boosted_tree_scoring(spark, m, run_dir, SEED)
-    network = scoring.balanced_network_scoring(spark, m, run_dir, SEED)
+    network, trees = scoring.both_models_scoring(spark, m, run_dir, SEED)
     test_ids = _t(spark, data_dir).application_test.select("SK_ID_CURR")
     return scoring.blended_submission(spark, test_ids, network, trees, f"{run_dir}/submission")
 
@@ -402,8 +401,7 @@ def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def _both_models(spark: SparkSession, data_dir: str, purpose: str) -> DataFrame:
     """Holdout scores of the network and the trees, both fitted anew."""
     run_dir, m = _matrices(spark, data_dir, purpose)
-    scoring.boosted_tree_scoring(spark, m, run_dir, SEED)
-    scoring.balanced_network_scoring(spark, m, run_dir, SEED)
+    scoring.both_models_scoring(spark, m, run_dir, SEED)
     return model_review.holdout_scores(spark, m, run_dir, SEED)
 
 

@@ -10,7 +10,9 @@ and lineage never grows across stages.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +144,20 @@ def balanced_network_scoring(spark: SparkSession, m: PreparedMatrices, run_dir:
     return _write_scores(spark.read.parquet(f"{saved}/scores"), f"{run_dir}/scores/network")
 
 
+def both_models_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str, seed: int,
+                        hidden: tuple[int, ...] = NETWORK_HIDDEN, tree_rounds: int = 100,
+                        max_rounds: int = 100, passes: int = 10) -> tuple[DataFrame, DataFrame]:
+    """The test scores of network and trees, which are fitted at the same time.
+
+    Neither needs the other.  The trees take many short jobs and the network a few long tasks, so
+    each alone leaves most of a cluster idle.
+    """
+    with ThreadPool(1) as pool:
+        trees = pool.apply_async(inheritable_thread_target(spark)(boosted_tree_scoring), (spark, m, run_dir, seed, tree_rounds))
+        network = balanced_network_scoring(spark, m, run_dir, seed, hidden, max_rounds, passes)
+        return network, trees.get()
+
+
 def blend(test_ids: DataFrame, network: DataFrame, trees: DataFrame,
           weights: tuple[float, float] = BLEND_WEIGHTS) -> DataFrame:
     """TARGET = w_net * network + w_trees * trees per test applicant, paired by key; a missing score fails."""
@@ -162,8 +178,7 @@ def applicant_default_scoring(spark: SparkSession, t: Tables, run_dir: str, seed
                               max_rounds: int = 100, passes: int = 10) -> DataFrame:
     """Raw tables to the blended default probability of every test applicant, on one seed."""
     m = model_ready_matrices(spark, t, run_dir)
-    trees = boosted_tree_scoring(spark, m, run_dir, seed, tree_rounds)
-    network = balanced_network_scoring(spark, m, run_dir, seed, hidden, max_rounds, passes)
+    network, trees = both_models_scoring(spark, m, run_dir, seed, hidden, tree_rounds, max_rounds, passes)
     test_ids = t.application_test.select("SK_ID_CURR")
     submission = blended_submission(spark, test_ids, network, trees, f"{run_dir}/submission")
     mark_saved(spark, run_dir)

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import statistics
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,13 @@ def test_stored_models_score_a_later_batch_alike(spark, small_run, tmp_path):
     assert len(again) == len(given) and all(math.isclose(given[r[0]], r[1], abs_tol=1e-9) for r in again)
 
 
+def test_both_models_are_fitted_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=20)  # breaks if one fit waits for the other to end
+    monkeypatch.setattr(scoring, "boosted_tree_scoring", lambda *_: both.wait() >= 0 and "trees")
+    monkeypatch.setattr(scoring, "balanced_network_scoring", lambda *_: both.wait() >= 0 and "network")
+    assert scoring.both_models_scoring(spark, None, "", SEED) == ("network", "trees")
+
+
 def test_deciles_equal_counting_lower_scores(spark, tmp_path):
     draw = random.Random(1)
     rows = [(int(draw.random() < 0.3), draw.randrange(40) / 40) for _ in range(300)]  # made up, with many ties
