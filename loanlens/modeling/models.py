@@ -7,6 +7,7 @@ MLlib's and read them as one vector.  The rows never leave the executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -50,11 +51,15 @@ def train_boosted_trees(rows: DataFrame, seed: int, rounds: int = 100, step: flo
     are laid out by ``key`` first: the model does not depend on how they arrive.
     """
     parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
-    rows = rows.repartition(parts, key).sortWithinPartitions(key)
+    # The fit reads its rows several times, and would lay them out anew for some of them.
+    rows = rows.select(key, "vec", "label").repartition(parts, key).sortWithinPartitions(key).persist(StorageLevel.DISK_ONLY)
     gbt = GBTClassifier(featuresCol="vec", labelCol="label", maxIter=rounds, stepSize=step, maxDepth=depth,
                         minInstancesPerNode=min_rows_per_leaf, lossType="logistic", seed=seed,
                         checkpointInterval=10, cacheNodeIds=False)
-    return gbt.fit(rows)
+    try:
+        return gbt.fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def train_network(rows: DataFrame, start: Network, seed: int, passes: int = 10, key: str = "SK_ID_CURR") -> Network:

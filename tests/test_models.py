@@ -27,6 +27,19 @@ def test_trees_score_in_range_and_reload_identically(spark, sf001, tmp_path):
                       for r in models.class_probability(again, test_rows, ["SK_ID_CURR"]).collect()}
 
 
+def test_trees_make_their_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def number(i):
+        made.add(1)
+        return [float(i % 7)]
+
+    rows = spark.range(200).select(F.col("id").alias("SK_ID_CURR"), (F.col("id") % 2).alias("TARGET"),
+                                   F.udf(number, "array<double>").asNondeterministic()("id").alias("features"))
+    models.train_boosted_trees(models.as_training_rows(rows), seed=1, rounds=1)
+    assert made.value == 200
+
+
 def test_balanced_rounds_history_is_consistent(spark, sf001, tmp_path):
     fit, hold, _, width = jobs._numeric_rows(spark, sf001, scaled=True)
     result = run_balanced_rounds(spark, fit, hold, 5, Network.new(width, (), (8,), 5), str(tmp_path), max_rounds=6, passes=5)
