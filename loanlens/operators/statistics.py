@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.expressions import qcol
+from loanlens.operators.ordered import stored
 
 
 def to_long(df: DataFrame, ids: list[str], cols: Iterable[str], feature: str = "FEATURE",
@@ -50,11 +51,13 @@ def _median_pass(vals: DataFrame, keys: list[str], accuracy: int, margin: float)
     found = sketch.collect()
     band = vals.sparkSession.createDataFrame(found, sketch.schema)
     tagged = vals.join(F.broadcast(band), keys)
-    below = tagged.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    # One pass over the values counts each one inside the band, and all below it together as NULL.
+    counted = stored(tagged.where(F.col("_v") <= F.col("_hi"))
+                     .groupBy(*keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v"))
+                     .agg(F.count(F.lit(1)).alias("_c")), "median-bands")
+    below = counted.groupBy(*keys).agg(F.sum(F.when(F.col("_v").isNull(), F.col("_c")).otherwise(0)).alias("_below"))
     info = below.join(band, keys)
-    inside = (tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .join(F.broadcast(info), keys))
+    inside = counted.where(F.col("_v").isNotNull()).join(F.broadcast(info), keys)
     k1 = F.floor((F.col("_n") - 1) / 2)
     k2 = F.floor(F.col("_n") / 2)
     # Only the cells holding a middle rank are ranked value by value.

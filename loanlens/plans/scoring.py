@@ -111,7 +111,8 @@ def boosted_tree_scoring(spark: SparkSession, m: PreparedMatrices, run_dir: str,
     saved = timestamped_path(f"{run_dir}/models", "trees")
     model.save(f"{saved}/model")
     mark_saved(spark, saved)
-    auc = roc_auc_value(class_probability(model, hold, ["SK_ID_CURR", "TARGET"]), "PROBABILITY", "TARGET")
+    held = _write_scores(class_probability(model, hold, ["SK_ID_CURR", "TARGET"]), f"{run_dir}/scores/trees-holdout")
+    auc = roc_auc_value(held, "PROBABILITY", "TARGET")
     _record_auc(spark, f"{run_dir}/metrics/trees", "trees", auc)
     scores = class_probability(model, training_rows(m.preparation, m.test), ["SK_ID_CURR"])
     return _write_scores(scores.select("SK_ID_CURR", F.col("PROBABILITY").alias("TARGET")), f"{run_dir}/scores/trees")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loanlens import jobs
 from loanlens.modeling import evaluation, sampling
 from loanlens.operators.ordered import rank_within_group
-from loanlens.operators.statistics import exact_medians, long_median_frame, to_long
+from loanlens.operators.statistics import exact_medians, long_median_frame, long_medians, to_long
 from loanlens.plans.bureau import bureau_features
 from loanlens.plans.instalments import instalment_features
 from loanlens.plans.pos import pos_features
@@ -54,6 +54,17 @@ def test_rank_within_group_matches_a_plain_window(spark):
     assert {r["_seq"]: (r["RANK"], r["GAP"]) for r in got.collect()} == expected
 
 
+def test_medians_read_the_values_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def value(i):
+        read.add(1)
+        return float(i)
+
+    rows = spark.range(101).select(F.lit("a").alias("FEATURE"), F.udf(value, "double").asNondeterministic()("id").alias("VALUE"))
+    assert long_medians(rows) == {"a": 50.0} and read.value == 2 * 101  # for the sketch, and to count its band
+
+
 def test_exact_medians_match_sorting(spark):
     random.seed(5)
     values = [random.choice([None, round(random.gauss(0, 10), 1)]) for _ in range(2001)]
