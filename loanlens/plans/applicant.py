@@ -21,13 +21,16 @@ from loanlens.sources.tables import Tables
 STAGES = ("application", "bureau", "pos", "card", "instalments")
 
 
-def history_feature_tables(t: Tables) -> dict[str, DataFrame]:
-    """The four per-applicant history feature tables, in join order."""
+def history_feature_tables(t: Tables, applicants: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four per-applicant history feature tables, in join order; of ``applicants`` (SK_ID_CURR) alone if given."""
+    def histories(rows: DataFrame) -> DataFrame:
+        return rows if applicants is None else rows.join(applicants, "SK_ID_CURR", "left_semi")
+
     return {
-        "bureau": bureau_features(t.bureau, t.bureau_balance),
-        "pos": pos_features(t.pos_cash_balance),
-        "card": card_features(t.credit_card_balance),
-        "instalments": instalment_features(t.installments_payments),
+        "bureau": bureau_features(histories(t.bureau), t.bureau_balance),
+        "pos": pos_features(histories(t.pos_cash_balance)),
+        "card": card_features(histories(t.credit_card_balance)),
+        "instalments": instalment_features(histories(t.installments_payments)),
     }
 
 
@@ -64,6 +67,12 @@ def applicant_feature_table(t: Tables) -> DataFrame:
     return stacked.select("SK_ID_CURR", "SPLIT", *[c for c in stacked.columns if c not in ("SK_ID_CURR", "SPLIT")])
 
 
+def scored_applicants(t: Tables) -> DataFrame:
+    """The test applicants with all application and feature columns, built from their histories alone."""
+    histories = history_feature_tables(t, t.application_test.select("SK_ID_CURR"))
+    return enrich_stages(t.application_test, histories)["instalments"]
+
+
 def shape_audit(t: Tables) -> DataFrame:
     """Rows and columns of the train and test tables after each stage of the feature build.
 

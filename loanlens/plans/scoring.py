@@ -24,7 +24,7 @@ from loanlens.modeling.rounds import history_frame, run_balanced_rounds
 from loanlens.modeling.sampling import holdout_split
 from loanlens.modeling.store import latest_saved, mark_saved, timestamped_path
 from loanlens.operators.relational import attach_scores
-from loanlens.plans.applicant import applicant_feature_table, stacked_applications
+from loanlens.plans.applicant import applicant_feature_table, scored_applicants, stacked_applications
 from loanlens.plans.preparation import FittedPreparation, fit_preparation, long_matrix
 from loanlens.sources.tables import Tables
 
@@ -197,7 +197,7 @@ def saved_model_scoring(spark: SparkSession, t: Tables, runs_root: str, out_dir:
     prep = FittedPreparation.load(spark, f"{run}/preparation")
     trees = GBTClassificationModel.load(f"{latest_saved(spark, f'{run}/models', 'trees')}/model")
     network = Network.load(spark, f"{latest_saved(spark, f'{run}/models', 'network')}/model")
-    batch = applicant_feature_table(t).where(F.col("SPLIT") == "test")
+    batch = scored_applicants(t)
     rows, inputs = training_rows(prep, prep.transform(batch, ("SK_ID_CURR",))), ["SK_ID_CURR", "features", "places"]
     scored = class_probability(trees, rows, inputs).select(*inputs, F.col("PROBABILITY").alias("TREES"))
     scored = class_probability(network, scored, ["SK_ID_CURR", "TREES"])

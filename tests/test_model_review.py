@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.modeling.store import mark_saved
+from loanlens.plans.applicant import applicant_feature_table, history_feature_tables, scored_applicants
 from loanlens.plans import cross_validation, model_review, scoring
 from loanlens.sources.tables import Tables
+from tests.conftest import rows_of
 
 SEED = 7
 
@@ -70,6 +72,15 @@ def test_both_models_are_fitted_at_the_same_time(spark, monkeypatch):
     assert scoring.both_models_scoring(spark, None, "", SEED) == ("network", "trees")
 
 
+def test_scored_applicants_equal_their_rows_in_the_whole_table(spark, sf001):
+    t = Tables(spark, sf001)
+    found, whole = scored_applicants(t), applicant_feature_table(t).where("SPLIT = 'test'")
+    assert rows_of(found) == rows_of(whole, found.columns)
+    ids = t.application_test.select("SK_ID_CURR")
+    for table in history_feature_tables(t, ids).values():  # no work for others
+        assert table.join(ids, "SK_ID_CURR", "left_anti").isEmpty()
+
+
 def test_deciles_equal_counting_lower_scores(spark, tmp_path):
     draw = random.Random(1)
     rows = [(int(draw.random() < 0.3), draw.randrange(40) / 40) for _ in range(300)]  # made up, with many ties
