Reduce loan histories before copying them to the cut-off months

Symptom: features_as_of_month copied nearly every payment and monthly balance to up to four cut-offs, then sorted the copies, which spilled.
Evidence: with pos, card and payment tables at 40 times sf0.1 (26 million rows, 2 GB heap, 6 cores) tasks spilled 3130 MB to disk, 1962 MB of it for picking each loan's latest payment; 2299 MB were shuffled, 622 CPU seconds used, and a task held up to 445 MB.
Fix: first pick the latest payment due since the cut-off before, and merge the months that are a loan's latest at no cut-off; copy only what remains.
Effect: at 1 GB of input CPU 1328 -> 522 s, shuffle 4.96 -> 3.26 GB, spill 1.40 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 32 -> 8 s, peak JVM execution memory of a task 906 -> 604 MB; at 6 GB of input CPU 6908 -> 2614 s, shuffle 29.76 -> 19.80 GB, spill 13.75 -> 2.86 GB, read 3.84 -> 3.84 GB, longest task 55 -> 32 s, peak JVM execution memory of a task 1544 -> 906 MB; with hot keys, at 1 GB of input CPU 1356 -> 795 s, shuffle 4.83 -> 3.59 GB, spill 2.18 -> 0.07 GB, read 0.67 -> 0.67 GB, longest task 35 -> 12 s, peak JVM execution memory of a task 1107 -> 906 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.plans.card import CARD_FEATURES_SQL, card_features
-from loanlens.plans.instalments import INSTALMENT_FEATURES_SQL, instalment_features
+from loanlens.plans.instalments import INSTALMENT_FEATURES_SQL, LATEST_PAYLOAD, instalment_features, latest_instalment_struct
 from loanlens.plans.pos import POS_FEATURES_SQL, features_from_sums, loan_month_sums
 
 #: Months from the application.
@@ -20,20 +20,48 @@ def known_at(rows: DataFrame, cutoffs: tuple[int, ...], known: Column) -> DataFr
     return dated.withColumns({c: F.when(F.col(c).isNotNull(), F.struct("CUTOFF", F.col(c).alias("id"))) for c in ("SK_ID_CURR", "SK_ID_PREV")})
 
 
+def first_cutoff(cutoffs: tuple[int, ...], time: str, per_month: int = 1) -> Column:
+    """The earliest cut-off not before the row's ``time``, NULL if there is none."""
+    return F.array_min(F.array(*(F.when(F.col(time) <= c * per_month, F.lit(c)) for c in cutoffs)))
+
+
+def latest_payments(payments: DataFrame, cutoffs: tuple[int, ...]) -> DataFrame:
+    """The payment rows that can be their loan's latest at a cut-off: of those due since the cut-off before, one per loan."""
+    dated = payments.withColumn("_known", first_cutoff(cutoffs, "DAYS_INSTALMENT", DAYS_PER_MONTH)).where("_known is not null")
+    picked = dated.groupBy("SK_ID_PREV", "_known").agg(latest_instalment_struct().alias("r"))
+    return picked.select("SK_ID_PREV", "r.SK_ID_CURR", F.col("r.num").alias("NUM_INSTALMENT_NUMBER"), (-F.col("r.neg_seq")).alias("_seq"),
+                         *[f"r.{c}" for c in LATEST_PAYLOAD])
+
+
+def months_to_copy(months: DataFrame, cutoffs: tuple[int, ...]) -> DataFrame:
+    """Fewer sums of a loan, for the same features at every cut-off, from what ``loan_month_sums`` gives.
+
+    Of the months between two cut-offs only the last can be a loan's latest. The others
+    only add to totals, so an applicant's sums of them are merged, under the first of these months.
+    """
+    keys = ["SK_ID_PREV", "_known", "MONTHS_BALANCE", "SK_ID_CURR", "NAME_CONTRACT_STATUS"]
+    dated = months.withColumn("_known", first_cutoff(cutoffs, "MONTHS_BALANCE")).where("_known is not null and SK_ID_PREV is not null")
+    between = Window.partitionBy("SK_ID_PREV", "_known")
+    placed = dated.withColumns({"_first": F.min("MONTHS_BALANCE").over(between), "_last": F.max("MONTHS_BALANCE").over(between)})
+    merged = placed.withColumns({"MONTHS_BALANCE": F.expr("if(MONTHS_BALANCE = _last, MONTHS_BALANCE, _first)"),
+                                 "NAME_CONTRACT_STATUS": F.expr("if(MONTHS_BALANCE = _last, NAME_CONTRACT_STATUS, null)")})
+    return merged.groupBy(*keys).agg(*((F.max if c.endswith("_max") else F.sum)(c).alias(c) for c in months.columns if c not in keys)).drop("_known")
+
+
 def features_as_of_month(pos: DataFrame, card: DataFrame, payments: DataFrame, cutoffs: tuple[int, ...] = CUTOFFS) -> DataFrame:
     """Point-of-sale, card and instalment features per applicant and cut-off with any known row.
 
-    Each history is read once for all cut-offs, and point-of-sale rows are summed up
-    before they are copied to them.  A payment made after a cut-off
-    leaves its instalment known but unpaid there.
+    Each history is read once for all cut-offs.  What is no loan's latest at any of them
+    is summed up or left out before rows are copied to the cut-offs.  A payment made after
+    a cut-off leaves its instalment known but unpaid there.
     """
     month_known = F.col("MONTHS_BALANCE") <= F.col("CUTOFF")
     day = DAYS_PER_MONTH * F.col("CUTOFF")
-    instalments = known_at(payments, cutoffs, F.col("DAYS_INSTALMENT") <= day)
+    instalments = known_at(latest_payments(payments, cutoffs), cutoffs, F.col("DAYS_INSTALMENT") <= day)
     later = F.coalesce(F.col("DAYS_ENTRY_PAYMENT") > day, F.lit(False))
     instalments = instalments.withColumn("AMT_PAYMENT", F.when(~later, F.col("AMT_PAYMENT"))).withColumn(
         "DAYS_ENTRY_PAYMENT", F.when(~later, F.col("DAYS_ENTRY_PAYMENT")))
-    found = features_from_sums(known_at(loan_month_sums(pos), cutoffs, month_known)).withColumnRenamed("PREV_COUNT", "PREV_COUNT_x")
+    found = features_from_sums(known_at(months_to_copy(loan_month_sums(pos), cutoffs), cutoffs, month_known)).withColumnRenamed("PREV_COUNT", "PREV_COUNT_x")
     found = found.join(card_features(known_at(card, cutoffs, month_known)), "SK_ID_CURR", "full")
     found = found.join(instalment_features(instalments).withColumnRenamed("PREV_COUNT", "PREV_COUNT_y"), "SK_ID_CURR", "full")
     return found.select(F.col("SK_ID_CURR.id").alias("SK_ID_CURR"), F.col("SK_ID_CURR.CUTOFF").alias("CUTOFF"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlens.modeling.models import as_training_rows, class_probability, train_boosted_trees
 from loanlens.modeling.store import latest_saved, mark_saved
 from loanlens.operators.statistics import long_medians
-from loanlens.plans import applicant, as_of, pos, preparation
+from loanlens.plans import applicant, as_of, instalments, pos, preparation
 from loanlens.plans.profiling import approx_feature_quantiles
 from loanlens.sources.tables import Tables
 
@@ -56,6 +56,32 @@ def test_point_of_sale_rows_are_summed_before_they_are_copied_to_cutoffs(spark,
     assert above_scan.rindex("Aggregate") > above_scan.rindex("Generate")
 
 
+def test_few_rows_of_a_loan_are_copied_to_cutoffs_for_the_same_features(spark):
+    def rows_of(df):
+        return sorted(map(repr, df.collect()))
+
+    months = [(1, 10, -m, 12.0, float(m) if m % 5 else None, "Active" if m % 2 else None, m % 3, 0) for m in range(40)]
+    odd = [(1, 10, -6, None, 3.0, "Signed", 9, None), (1, 11, -6, 2.0, None, "Active", None, 1), (1, 11, -9, 2.0, 2.0, "Active", 4, 1),
+           (None, 10, -1, 1.0, 1.0, "Active", 1, 1), (None, 12, -1, 1.0, 1.0, "Active", 1, 1), (2, None, -7, 1.0, 1.0, "Active", 1, 1),
+           (2, None, -30, 1.0, 1.0, "Active", 5, 1), (3, 13, None, 1.0, 1.0, "Active", 1, 1), (3, 13, 4, 1.0, 1.0, "Active", 1, 1)]
+    sums = pos.loan_month_sums(spark.createDataFrame(months + odd + odd[:3], "SK_ID_PREV long, SK_ID_CURR long, MONTHS_BALANCE long, CNT_INSTALMENT double, "
+                                                     "CNT_INSTALMENT_FUTURE double, NAME_CONTRACT_STATUS string, SK_DPD long, SK_DPD_DEF long"))
+    fewer, known = as_of.months_to_copy(sums, as_of.CUTOFFS), F.col("MONTHS_BALANCE") <= F.col("CUTOFF")
+    assert fewer.where("SK_ID_PREV = 1 and SK_ID_CURR = 10").count() <= 3 * len(as_of.CUTOFFS)
+    assert rows_of(pos.features_from_sums(as_of.known_at(fewer, as_of.CUTOFFS, known))) == rows_of(
+        pos.features_from_sums(as_of.known_at(sums, as_of.CUTOFFS, known)))
+
+    paid = [(n, 1, 10, 1.0, n // 2, -30.0 * (40 - n), None if n % 7 == 0 else -30.0 * (40 - n) + 100, 5.0, 4.0) for n in range(41)]
+    odd = [(50, None, 10, 1.0, 3, -400.0, -400.0, 5.0, 5.0), (51, None, 12, 1.0, 3, -10.0, -10.0, 5.0, 5.0), (52, 2, None, 1.0, 1, -200.0, None, 5.0, None),
+           (53, 2, 14, None, None, -10.0, -10.0, 5.0, 5.0), (54, 3, 13, 1.0, None, -900.0, -10.0, 5.0, 5.0), (55, 3, 13, 1.0, 2, None, -10.0, 5.0, 5.0)]
+    payments = spark.createDataFrame(paid + odd + odd[:3], "_seq long, SK_ID_PREV long, SK_ID_CURR long, NUM_INSTALMENT_VERSION double, "
+                                     "NUM_INSTALMENT_NUMBER long, DAYS_INSTALMENT double, DAYS_ENTRY_PAYMENT double, AMT_INSTALMENT double, AMT_PAYMENT double")
+    fewer, due = as_of.latest_payments(payments, as_of.CUTOFFS), F.col("DAYS_INSTALMENT") <= as_of.DAYS_PER_MONTH * F.col("CUTOFF")
+    assert fewer.where("SK_ID_PREV = 1").count() == len(as_of.CUTOFFS)
+    assert rows_of(instalments.instalment_features(as_of.known_at(fewer, as_of.CUTOFFS, due))) == rows_of(
+        instalments.instalment_features(as_of.known_at(payments, as_of.CUTOFFS, due)))
+
+
 def test_saved_preparation_fills_numbers_that_were_never_missing(spark, sf001, tmp_path):
     train = Tables(spark, sf001).application_train.select("SK_ID_CURR", "TARGET", "AMT_CREDIT", "DAYS_BIRTH")
     preparation.fit_preparation(train).save(spark, str(tmp_path))
