@@ -94,10 +94,20 @@ def inverse_covariance(moments: Column) -> Column:
     return invert(moments)
 
 
+def unpacked(estimates: DataFrame) -> DataFrame:
+    """Each number of ``centre`` and ``precision`` in a column of its own, as ``distance`` takes them.
+
+    Reading that many array elements for every document makes methods of over
+    8,000 bytes, which the JVM interprets instead of compiling them.
+    """
+    numbers = [F.col(name)[i].alias(f"{name}_{i}") for name, n in (("centre", SIZE), ("precision", SIZE * SIZE)) for i in range(n)]
+    return estimates.select("*", *numbers).drop("centre", "precision")
+
+
 def distance(values: list[Column]) -> Column:
-    """Squared Mahalanobis distance of the row's statistics from its group's centre."""
-    off = [v - F.col("centre")[i] for i, v in enumerate(values)]
-    return sum(off[i] * off[j] * F.col("precision")[i * len(off) + j] for i in range(len(off)) for j in range(len(off)))
+    """Squared Mahalanobis distance of the row's statistics from its group's centre, for rows joined with ``unpacked`` estimates."""
+    off = [v - F.col(f"centre_{i}") for i, v in enumerate(values)]
+    return sum(off[i] * off[j] * F.col(f"precision_{i * len(off) + j}") for i in range(len(off)) for j in range(len(off)))
 
 
 def blended(found: DataFrame) -> DataFrame:
@@ -122,7 +132,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     estimates = staged(first.select("level", F.slice("values", 1, SIZE).alias("centre"), scales.alias("precision")), "rules-estimates")
 
     def placed() -> DataFrame:
-        return rows.join(estimates, "level").select("level", "parent", *values, distance(values).alias("d"))
+        return rows.join(unpacked(estimates), "level").select("level", "parent", *values, distance(values).alias("d"))
 
     def limits(core: bool = False) -> DataFrame:
         quartiles = F.transform(F.percentile_approx("d", [0.25, CORE], 1000), lambda q: F.log(F.greatest(q, F.lit(0.01))))
@@ -160,6 +170,6 @@ def judged_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     nearest = staged(pairs.join(estimates, "level").groupBy("lang", "source")
                      .agg(F.min_by(F.struct("centre", "precision", "edge"), "at").alias("e")).select("lang", "source", "e.*"), "rules-groups")
     far = distance([F.col(f"v{i}") for i in range(SIZE)])
-    return rows.join(nearest, ["lang", "source"], "left").select(
+    return rows.join(unpacked(nearest), ["lang", "source"], "left").select(
         F.col("id").alias(key), *COUNTS, "base_failed", far.alias("distance"),
         (~F.col("base_failed") & F.coalesce(far <= F.col("edge"), F.lit(True))).alias("kept"))

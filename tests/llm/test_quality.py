@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm import queries
 from loanlens.llm.quality_classifier import chunked, fit_network, with_quality_score
-from loanlens.llm.quality_rules import judged_documents, repeated_words, text_counts
+from loanlens.llm.quality_rules import SIZE, distance, judged_documents, repeated_words, text_counts, unpacked
 
 
 def test_chunks_cover_every_byte():
@@ -55,3 +56,14 @@ def test_symbols_stand_out_and_clean_documents_stay(spark, sf001):
     sound = found.where("not base_failed").select("kept", "quality", (F.col("n_symbols") >= 0.05 * F.col("word_chars")).alias("littered")).collect()
     assert any(r["littered"] for r in sound) and not any(r["kept"] for r in sound if r["littered"])
     assert any(r["quality"] == 1 for r in sound) and all(r["kept"] for r in sound if r["quality"] == 1)
+
+
+def test_distances_are_compiled_and_null_without_an_estimate(spark):
+    numbers = [float(i % (SIZE + 1) == 0) for i in range(SIZE * SIZE)]
+    estimates = spark.createDataFrame([("a", [1.0] * SIZE, numbers)], "level string, centre array<double>, precision array<double>")
+    rows = spark.createDataFrame([("a", 3.0), ("b", 3.0), (None, 3.0)], "level string, v double")
+    found = rows.join(F.broadcast(unpacked(estimates)), "level", "left").select("level", distance([F.col("v")] * SIZE).alias("d"))
+    assert {r["level"]: r["d"] for r in found.collect()} == {"a": 4.0 * SIZE, "b": None, None: None}
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", found._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) < 8000  # the JVM only interprets longer methods
